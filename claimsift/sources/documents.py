@@ -1,0 +1,16 @@
+"""Small JSON documents, such as a model's description, on any file system that Spark can reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
+    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
+    line.write.mode("overwrite").text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(spark.read.text(path).first()[0])
