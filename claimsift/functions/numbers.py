@@ -16,7 +16,12 @@ def flag(condition: Column) -> Column:
 
 def number(name: str) -> Column:
     """A numeric column as a double with NaN made null; Spark ranks NaN above every number."""
-    return F.nanvl(name, F.lit(None).cast("double"))
+    return F.nanvl(name, constant(None))
+
+
+def constant(value: float | None) -> Column:
+    """A literal that is a double even when it is null."""
+    return F.lit(value).cast("double")
 
 
 def offset_ratio(dividend: Column, divisor: Column) -> Column:

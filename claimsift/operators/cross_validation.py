@@ -6,8 +6,6 @@ from functools import partial, reduce
 from statistics import fmean
 from typing import Self
 
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from claimsift.operators.learners import Setting, TrainingSet, with_score
 from claimsift.operators.metrics import scorecards
 from claimsift.operators.ordering import with_rank
 from claimsift.session import run_concurrently
-from claimsift.settings import FOLDS, REVIEW_CAPACITY, SEED, RunSettings
-from claimsift.sources.scratch import materialize
+from claimsift.settings import FOLDS, SEED, RunSettings
+from claimsift.sources.scratch import materialize, never_broadcast
 
 _LABELLED = ("claim_id", "is_denied")
 
@@ -120,27 +118,11 @@ class CrossValidation:
         ]
 
 
-class RecallAtCapacity(Evaluator):
-    """Recall at review capacity for Spark ML's own ``CrossValidator`` and its kin.
-
-    The predictions need ``claim_id``, ``is_denied`` and the ``probability`` vector.
-    """
-
-    def __init__(self, capacity: float = REVIEW_CAPACITY) -> None:
-        super().__init__()
-        self.capacity = capacity
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        scored = materialize(dataset.select(*_LABELLED, score))
-        return scorecards(scored, [], self.capacity).first().recall_at_k or 0.0
-
-
 def _for_each_fold(
     rows: DataFrame, settings: RunSettings, build: Callable[[int, DataFrame, DataFrame], Fold]
 ) -> list[Fold]:
     assigned = stratified_folds(rows, settings.folds, settings.seed).select("claim_id", "fold")
-    numbered = materialize(rows.join(assigned, "claim_id"))
+    numbered = materialize(never_broadcast(rows).join(assigned, "claim_id"))
 
     def fold(number: int) -> Fold:
         is_own = F.col("fold") == number

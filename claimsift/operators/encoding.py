@@ -5,12 +5,16 @@ so the number of categories is not limited by the memory of one machine.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.numbers import constant
 from claimsift.operators.ordering import with_rank
 from claimsift.operators.tallies import overall_rate, roll_up, stack_columns, tally
+from claimsift.sources.scratch import as_lookup
 
 # How many rows at the overall rate are added to each category.
 SMOOTHING = 10.0
@@ -52,35 +56,39 @@ def target_encoding(categories: DataFrame, smoothing: float = SMOOTHING) -> Data
     )
 
 
-def encoding_table(categories: DataFrame, global_rate: float) -> DataFrame:
-    """Each category's ``code`` and ``target_rate`` side by side, for ``with_encodings``."""
-    category = F.col("category")
-    rate = F.when(category.isNotNull(), _smoothed_rate(F.lit(global_rate), SMOOTHING))
-    named = categories.groupBy("column_name", _or_null_category(category).alias("category"))
-    return _with_code(named.agg(F.max(rate).alias("target_rate")))
-
-
-def with_encodings(
-    claims: DataFrame, encodings: DataFrame, global_rate: float, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``<column>_code`` and ``te_<column>``. Unseen values get 0 and the global rate."""
-    for column in columns:
-        value = F.col(column).cast("string")
-        known = encodings.where(F.col("column_name") == column).selectExpr(
-            "category AS _category", "code AS _code", "target_rate AS _rate"
-        )
-        own_rate = F.when(value.isNotNull(), F.col("_rate"))
-        claims = (
-            claims.join(known, _or_null_category(value) == F.col("_category"), "left")
-            .withColumns(
-                {
-                    code_column(column): F.zeroifnull("_code"),
-                    rate_column(column): F.coalesce(own_rate, F.lit(global_rate)),
-                }
+@dataclass(frozen=True)
+class CategoryEncoder:
+    """Both encodings of ``columns``: ``table`` has each category's ``code`` and ``target_rate``."""
+
+    table: DataFrame
+    global_rate: float | None
+    columns: tuple[str, ...]
+
+    @classmethod
+    def fit(cls, categories: DataFrame, columns: Sequence[str]) -> Self:
+        """Learn from ``category_tallies``."""
+        global_rate = overall_rate(categories).first()[0]
+        category = F.col("category")
+        rate = F.when(category.isNotNull(), _smoothed_rate(constant(global_rate), SMOOTHING))
+        named = categories.groupBy("column_name", _or_null_category(category).alias("category"))
+        table = _with_code(named.agg(F.max(rate).alias("target_rate")))
+        return cls(as_lookup(table), global_rate, tuple(columns))
+
+    def transform(self, claims: DataFrame) -> DataFrame:
+        """Add ``<column>_code`` and ``te_<column>``. Unseen values get 0 and the global rate."""
+        for column in self.columns:
+            value = F.col(column).cast("string")
+            known = self.table.where(F.col("column_name") == column).selectExpr(
+                "category AS _category", "code AS _code", "target_rate AS _rate"
             )
-            .drop(*known.columns)
-        )
-    return claims
+            own_rate = F.when(value.isNotNull(), F.col("_rate"))
+            encoded = {
+                code_column(column): F.zeroifnull("_code"),
+                rate_column(column): F.coalesce(own_rate, constant(self.global_rate)),
+            }
+            matched = claims.join(known, _or_null_category(value) == F.col("_category"), "left")
+            claims = matched.withColumns(encoded).drop(*known.columns)
+        return claims
 
 
 def _or_null_category(value: Column) -> Column:

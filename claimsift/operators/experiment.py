@@ -37,7 +37,8 @@ class Experiment:
     def prepare(cls, history: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> Self:
         train = history.where(F.col("split") == TRAIN)
         features = FeatureModel.fit(train, settings.roles)
-        return cls(history, features, materialize(features.examples(train, _LABELLED)), settings)
+        examples = materialize(features.examples(spread(train), _LABELLED))
+        return cls(history, features, examples, settings)
 
     def summary(self) -> DataFrame:
         """Rows, denials and the number of features in each split."""

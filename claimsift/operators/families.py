@@ -60,7 +60,7 @@ _BOOSTING = {
     "learning_rate": log_uniform(0.01, 0.3),
     "row_share": uniform(0.5, 1.0),
     "feature_share": uniform(0.4, 1.0),
-    "min_gain": log_uniform(0.002, 0.02),
+    "min_gain": log_uniform(0.005, 0.05),
     **_LEAF_BUDGET,
 }
 

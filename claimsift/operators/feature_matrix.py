@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from claimsift.operators import encoding, payers
-from claimsift.operators.row_features import with_row_features
-from claimsift.operators.tallies import overall_rate
+from claimsift.operators.encoding import CategoryEncoder
+from claimsift.operators.row_features import with_gap_flags, with_row_features
 from claimsift.schema import SchemaError
 from claimsift.session import run_concurrently
 from claimsift.settings import DEFAULT_ROLES, ColumnRoles
@@ -46,37 +46,37 @@ class FeatureModel:
 
     payer_statistics: DataFrame
     cell_rates: DataFrame
-    encodings: DataFrame
-    global_rate: float
-    categorical: tuple[str, ...]
+    encoder: CategoryEncoder
     names: tuple[str, ...]
 
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> Self:
         """Learn from labelled claims, in two aggregating passes over them."""
         spark = train.sparkSession
-        statistics, tallies = run_concurrently(
-            spark,
-            [
-                lambda: as_lookup(payers.payer_statistics(train)),
-                lambda: materialize(payers.gap_tallies(train, roles.categorical)),
-            ],
-        )
-        global_rate = overall_rate(tallies).first()[0] or 0.0
-        categories = encoding.roll_up_categories(tallies, roles.categorical)
-        cells, encodings = run_concurrently(
-            spark,
-            [
-                lambda: as_lookup(payers.cell_rates(tallies)),
-                lambda: as_lookup(encoding.encoding_table(categories, global_rate)),
-            ],
+
+        def learn_statistics() -> tuple[DataFrame, tuple[str, ...]]:
+            statistics = as_lookup(payers.payer_statistics(train))
+            return statistics, _feature_order(train, statistics, roles)
+
+        def learn_rates() -> list:
+            tallies = materialize(payers.gap_tallies(train, roles.categorical))
+            categories = encoding.roll_up_categories(tallies, roles.categorical)
+            return run_concurrently(
+                spark,
+                [
+                    lambda: as_lookup(payers.cell_rates(tallies)),
+                    lambda: CategoryEncoder.fit(categories, roles.categorical),
+                ],
+            )
+
+        (statistics, names), (cells, encoder) = run_concurrently(
+            spark, [learn_statistics, learn_rates]
         )
-        names = _feature_order(train, statistics, roles)
-        return cls(statistics, cells, encodings, global_rate, roles.categorical, names)
+        return cls(statistics, cells, encoder, names)
 
     @property
     def spark(self) -> SparkSession:
-        return self.encodings.sparkSession
+        return self.cell_rates.sparkSession
 
     def transform(
         self, claims: DataFrame, keep: Sequence[str] = ("claim_id",), batch_profile: bool = False
@@ -87,9 +87,10 @@ class FeatureModel:
         rather than on train, so a claim's features depend on the batch that it is in.
         """
         statistics = self._statistics_within(claims) if batch_profile else self.payer_statistics
-        rows = with_row_features(claims).join(statistics, "payer_id", "left")
-        rows = payers.with_importances(rows, self.cell_rates)
-        rows = encoding.with_encodings(rows, self.encodings, self.global_rate, self.categorical)
+        # The joins come first, while the rows are still narrow.
+        rows = self.encoder.transform(claims)
+        rows = payers.with_importances(with_gap_flags(rows), self.cell_rates)
+        rows = with_row_features(rows.join(statistics, "payer_id", "left"))
         present = set(rows.columns)
         values = [
             f"coalesce(nanvl(double(`{name}`), 0D), 0D) AS `{name}`"
@@ -106,12 +107,17 @@ class FeatureModel:
         matrix = self.transform(claims, keep, batch_profile)
         return matrix.selectExpr(*keep, f"array(`{'`, `'.join(self.names)}`) AS features")
 
+    def of_known_payers(self, claims: DataFrame) -> DataFrame:
+        """Only the claims whose payer occurs in train, for teams that would not score others."""
+        return claims.join(self.payer_statistics, "payer_id", "left_semi").select(claims.columns)
+
     def save(self, path: str) -> None:
-        for name in _LOOKUPS:
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
+        tables = (self.payer_statistics, self.cell_rates, self.encoder.table)
+        for name, table in zip(_LOOKUPS, tables, strict=True):
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
         description = {
-            "global_rate": self.global_rate,
-            "categorical": self.categorical,
+            "global_rate": self.encoder.global_rate,
+            "categorical": self.encoder.columns,
             "features": self.names,
         }
         write_document(self.spark, description, f"{path}/description")
@@ -119,12 +125,12 @@ class FeatureModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         description = read_document(spark, f"{path}/description")
-        return cls(
-            *(broadcast_if_small(spark.read.parquet(f"{path}/{name}")) for name in _LOOKUPS),
-            global_rate=description["global_rate"],
-            categorical=tuple(description["categorical"]),
-            names=tuple(description["features"]),
+        statistics, cells, encodings = (
+            broadcast_if_small(spark.read.parquet(f"{path}/{name}")) for name in _LOOKUPS
         )
+        columns = tuple(description["categorical"])
+        encoder = CategoryEncoder(encodings, description["global_rate"], columns)
+        return cls(statistics, cells, encoder, tuple(description["features"]))
 
     def _statistics_within(self, batch: DataFrame) -> DataFrame:
         own = payers.unlabelled_profile(batch)

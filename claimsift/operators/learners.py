@@ -237,7 +237,6 @@ class BoostSetting(TreeSetting):
             maxIter=self.rounds,
             stepSize=self.learning_rate,
             featureSubsetStrategy=str(float(self.feature_share)),
-            checkpointInterval=5,
             **self._tree_options(self.row_share, seed),
         )
         rows = train.weighted(1.0, float(self.denial_weight or train.class_ratio))

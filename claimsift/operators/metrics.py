@@ -1,7 +1,8 @@
 """How well scores rank denials, for any number of models, splits, folds or payers at once.
 
 Each operator takes labelled scores, with ``claim_id``, ``score`` and ``is_denied``, and the columns
-to group them by. Claims are ranked by score downward, and equal scores by claim id.
+to group them by. Claims are ranked by score downward, and equal scores by claim id. Operators that
+rank read their input several times, so it should be a stored or materialized table.
 """
 
 from collections.abc import Sequence
@@ -36,7 +37,7 @@ def label_scores(
     in_splits = history.where(F.col("split").isin(*splits))
     labels = in_splits.select("claim_id", "split", "is_denied", *columns).distinct()
     logged = scores.select("claim_id", "model_name", "score").distinct()
-    return materialize(logged.join(labels, "claim_id"))
+    return logged.join(labels, "claim_id")
 
 
 def top_fraction(

@@ -23,6 +23,8 @@ from claimsift.sources.scratch import materialize
 KEYS_PER_SLICE = 50_000
 MAX_SLICES = 65_535
 
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def with_running_totals(
     rows: DataFrame,
@@ -34,8 +36,7 @@ def with_running_totals(
 
     ``order`` must tell apart the rows of a group.
     """
-    sliced = _with_slice(rows, order, by)
-    return _accumulate(sliced, _slice_totals(sliced, amounts), order, amounts)
+    return _accumulate(_with_slice_totals(rows, order, amounts, by), order, amounts)
 
 
 def with_rank(
@@ -54,11 +55,10 @@ def first_share(
     rows: DataFrame, order: Sequence[Column], share: float, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The first ``share`` of each group, ranked as ``name``. Later slices are never sorted."""
-    sliced = _with_slice(rows, order, by)
     count = {name: F.lit(1)}
     wanted = share_of(F.col(f"{name}_total"), share)
-    early_slices = _slice_totals(sliced, count).where(F.col(f"{name}_before") < wanted)
-    ranked = _accumulate(sliced, early_slices, order, count)
+    sliced = _with_slice_totals(rows, order, count, by)
+    ranked = _accumulate(sliced.where(F.col(f"{name}_before") < wanted), order, count)
     return ranked.where(F.col(name) <= wanted).drop(f"{name}_total")
 
 
@@ -81,9 +81,8 @@ def exact_quantiles(
     positions = {name: (F.col("_seen_total") - 1) * float(level) for name, level in levels.items()}
     touches = [(at > before - 1) & (at < before + within) for at in positions.values()]
 
-    sliced = _with_slice(counts, [value], by)
-    wanted_slices = _slice_totals(sliced, ties).where(reduce(or_, touches))
-    located = _accumulate(sliced, wanted_slices, [value], ties)
+    sliced = _with_slice_totals(counts, [value], ties, by)
+    located = _accumulate(sliced.where(reduce(or_, touches)), [value], ties)
 
     def interpolated(at: Column) -> Column:
         below = F.min(F.when(F.col("_seen") > F.floor(at), value))
@@ -93,24 +92,26 @@ def exact_quantiles(
     return located.groupBy(*by).agg(*(interpolated(at).alias(n) for n, at in positions.items()))
 
 
-def _with_slice(rows: DataFrame, order: Sequence[Column], by: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: the row's group and how many cuts lie at or before the row.
-
-    It is a struct because structs are equal on null fields, so a null group joins like any other.
-    """
+def _with_slice_totals(
+    rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    """Add ``_slice``, and each amount's sum ``_within`` it, ``_before`` it and in ``_total``."""
     parts = [*map(F.col, by), *order]
     keyed = rows.withColumn("_key", F.struct(*(p.alias(f"k{n}") for n, p in enumerate(parts))))
     cuts, cut_count = _sample_cuts(keyed.select("_key"))
-
-    # A binary search through the cuts, one projection per step.
-    passed = F.col("_passed")
-    keyed = keyed.withColumn("_passed", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        further = passed + (1 << power)
-        reached = F.get(cuts, further - 1) <= F.col("_key")
-        keyed = keyed.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    slice_key = F.struct(F.struct(*by).alias("group"), passed.alias("no"))
-    return keyed.select(*rows.columns, slice_key.alias("_slice"))
+    # Structs are equal on null fields, so a null group is joined like any other.
+    slice_key = F.struct(F.struct(*by).alias("group"), F.col("_passed").alias("no")).alias("_slice")
+    sliced = _with_cuts_passed(keyed, cuts, cut_count).select(*rows.columns, slice_key)
+    if cut_count > 1:
+        return sliced.join(_slice_totals(sliced, amounts), "_slice")
+
+    # Nothing was sampled, so the table is small and each group is a single slice.
+    group = Window.partitionBy("_slice").orderBy(*order).rowsBetween(*_WHOLE)
+    columns = {}
+    for name, amount in amounts.items():
+        total = F.sum(amount).over(group)
+        columns |= {f"{name}_within": total, f"{name}_before": F.lit(0), f"{name}_total": total}
+    return sliced.withColumns(columns)
 
 
 def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
@@ -124,29 +125,35 @@ def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(cuts), len(documents)
 
 
+def _with_cuts_passed(keyed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Count the cuts at or before each row's key by binary search, one projection per step."""
+    passed = F.col("_passed")
+    keyed = keyed.withColumn("_passed", F.lit(0))
+    for power in reversed(range(cut_count.bit_length())):
+        further = passed + (1 << power)
+        reached = F.get(cuts, further - 1) <= F.col("_key")
+        keyed = keyed.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    return keyed
+
+
 def _slice_totals(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Per slice, each amount's sum ``_within`` it and ``_before`` it, and the group's ``_total``."""
     sums = sliced.groupBy("_slice").agg(
         *(F.sum(amount).alias(f"{name}_within") for name, amount in amounts.items())
     )
     # A group has at most MAX_SLICES rows here.
     group = Window.partitionBy("_slice.group").orderBy("_slice.no")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
     for name in amounts:
         columns[f"{name}_before"] = F.zeroifnull(F.sum(f"{name}_within").over(earlier))
-        columns[f"{name}_total"] = F.sum(f"{name}_within").over(whole)
+        columns[f"{name}_total"] = F.sum(f"{name}_within").over(group.rowsBetween(*_WHOLE))
     return sums.withColumns(columns)
 
 
 def _accumulate(
-    sliced: DataFrame, totals: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]
+    sliced: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.col(f"{name}_before") + F.sum(amount).over(so_far)).alias(name)
-        for name, amount in amounts.items()
-    ]
-    kept = [name for name in sliced.columns if name != "_slice"]
-    return sliced.join(totals, "_slice").select(*kept, *running, *(f"{n}_total" for n in amounts))
+    running = {n: F.col(f"{n}_before") + F.sum(a).over(so_far) for n, a in amounts.items()}
+    spent = [f"{name}_{part}" for name in amounts for part in ("within", "before")]
+    return sliced.withColumns(running).drop("_slice", *spent)

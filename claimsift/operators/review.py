@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.numbers import number
+from claimsift.functions.numbers import constant, number
 from claimsift.functions.risk import risk_tier
 from claimsift.operators.estimates import THRESHOLD_RANK_ERROR, approx_quantiles
 from claimsift.operators.metrics import review_thresholds
@@ -13,6 +13,8 @@ from claimsift.sources.scratch import materialize
 
 PROBABILITY = "denial_probability"
 SCORED_COLUMNS = (PROBABILITY, "predicted_denial", "risk_tier")
+# The most claims that are numbered within one task.
+MAX_SHORTLIST = 10_000
 
 
 def with_logged_scores(claims: DataFrame, scores: DataFrame, model_name: str) -> DataFrame:
@@ -39,7 +41,7 @@ def with_flag_and_tier(batch: DataFrame, threshold: float | None) -> DataFrame:
     The flag means "review this", not "more likely denied than not"; the tier is independent of it.
     """
     probability = F.col(PROBABILITY)
-    flagged = probability >= F.lit(threshold).cast("double")
+    flagged = probability >= constant(threshold)
     return batch.withColumns(
         {"predicted_denial": flagged.cast("int"), "risk_tier": risk_tier(probability)}
     )
@@ -61,14 +63,19 @@ def with_queue_rank(batch: DataFrame) -> DataFrame:
 
 
 def queue_head(batch: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` claims of the queue with ``queue_rank``, without sorting the rest."""
+    """The first ``count`` claims of the queue with ``queue_rank``. A few need no full sort."""
+    if count > MAX_SHORTLIST:
+        return with_queue_rank(batch).where(F.col("queue_rank") <= count)
     return _first_in(batch, _queue_order(), count)
 
 
 def queue_tail(batch: DataFrame, count: int) -> DataFrame:
-    """The last ``count`` claims of the queue with ``queue_rank``, without sorting the rest."""
+    """The last ``count`` claims of the queue with ``queue_rank``. A few need no full sort."""
+    size = batch.count()
+    if count > MAX_SHORTLIST:
+        return with_queue_rank(batch).where(F.col("queue_rank") > size - count)
     from_the_end = _first_in(batch, [key.desc() for key in _queue_order()], count)
-    return from_the_end.withColumn("queue_rank", batch.count() + 1 - F.col("queue_rank"))
+    return from_the_end.withColumn("queue_rank", size + 1 - F.col("queue_rank"))
 
 
 def workload(flagged: DataFrame, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ def top_fraction_claims(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Exactly the test claims that each model would have had reviewed, in its order."""
-    top = metrics.top_fraction(_scores(spark, data_dir, TEST), PER_MODEL, capacity)
+    top = metrics.top_fraction(_stored_scores(spark, data_dir, TEST), PER_MODEL, capacity)
     return top.select("model_name", "claim_id", "score", "score_rank", "is_denied")
 
 
@@ -40,21 +40,21 @@ def model_scorecards(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Every model's scorecard on test."""
-    return metrics.scorecards(_scores(spark, data_dir, TEST), PER_MODEL, capacity)
+    return metrics.scorecards(_stored_scores(spark, data_dir, TEST), PER_MODEL, capacity)
 
 
 def payer_scorecards(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Every model's test metrics within each payer, to find the payers that it ranks badly."""
-    scored = _scores(spark, data_dir, TEST, columns=["payer_id"]).dropna(subset="payer_id")
+    scored = _stored_scores(spark, data_dir, TEST, columns=["payer_id"]).dropna(subset="payer_id")
     cards = metrics.scorecards(scored, [*PER_MODEL, "payer_id"], capacity)
     return cards.drop("precision_at_k", "lift_at_k", "average_precision")
 
 
 def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model would capture on test at capacities from 5% to 100%, for staffing."""
-    return metrics.capacity_curve(_scores(spark, data_dir, TEST), PER_MODEL)
+    return metrics.capacity_curve(_stored_scores(spark, data_dir, TEST), PER_MODEL)
 
 
 def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def classification_reports(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Each model's per-class test report, with claims flagged at its validation threshold."""
-    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS)
+    scored = _stored_scores(spark, data_dir, *HELD_OUT_SPLITS)
     flagged = selection.flag_at_validation_threshold(scored, capacity)
     return metrics.classification_report(flagged, PER_MODEL)
 
@@ -80,7 +80,7 @@ def monthly_capture_trend(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """What each model flags and captures on test at its validation threshold, month by month."""
-    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS, columns=["service_month"])
+    scored = _stored_scores(spark, data_dir, *HELD_OUT_SPLITS, columns=["service_month"])
     flagged = selection.flag_at_validation_threshold(scored, capacity)
     period = service_period().alias("service_period")
     return error_analysis.capture_breakdown(flagged, *PER_MODEL, period)
@@ -90,7 +90,7 @@ def validation_leaderboard(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """All models ranked by their recall at capacity on validation."""
-    return selection.leaderboard(_scores(spark, data_dir, VALIDATION), capacity)
+    return selection.leaderboard(_stored_scores(spark, data_dir, VALIDATION), capacity)
 
 
 def best_variant_per_family(
@@ -104,7 +104,7 @@ def family_finalist_champion(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Each family's best variant on validation, and which of them captures most on test."""
-    return selection.contest_of_finalists(_scores(spark, data_dir, *HELD_OUT_SPLITS), capacity)
+    return selection.contest_of_finalists(_stored_scores(spark, data_dir, *HELD_OUT_SPLITS), capacity)
 
 
 def select_champion(
@@ -116,7 +116,7 @@ def select_champion(
     judging_split: str = TEST,
 ) -> DataFrame:
     """The pool's capture rates, with the champion marked and its reports written."""
-    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS, judging_split, models=pool)
+    scored = _pool_scores(spark, data_dir, pool, judging_split)
     contest = selection.hold_contest(scored, pool, capacity, judging_split)
     write_champion_reports(contest, scored, capacity, OutputFolder(spark, output_dir))
     return contest.standings
@@ -174,25 +174,30 @@ def approx_ranking_metrics(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Each model's recall at capacity, ROC-AUC and average precision per split, within 0.005."""
-    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS)
+    scored = _stored_scores(spark, data_dir, *HELD_OUT_SPLITS)
     return estimates.ranking_metrics(scored, PER_MODEL_AND_SPLIT, capacity)
 
 
 def _scores(
-    spark: SparkSession,
-    data_dir: str,
-    *splits: str,
-    columns: Sequence[str] = (),
-    models: Sequence[str] | None = None,
+    spark: SparkSession, data_dir: str, *splits: str, columns: Sequence[str] = ()
 ) -> DataFrame:
     tables = Tables(spark, data_dir)
-    logged = tables.scores()
-    if models is not None:
-        logged = logged.where(F.col("model_name").isin(list(models)))
-    return metrics.label_scores(logged, tables.history(), splits, columns)
+    return metrics.label_scores(tables.scores(), tables.history(), splits, columns)
+
+
+def _stored_scores(
+    spark: SparkSession, data_dir: str, *splits: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    return materialize(_scores(spark, data_dir, *splits, columns=columns))
+
+
+def _pool_scores(
+    spark: SparkSession, data_dir: str, pool: Sequence[str], judging_split: str
+) -> DataFrame:
+    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS, judging_split)
+    return materialize(scored.where(F.col("model_name").isin(list(pool))))
 
 
 def _champion_denials(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scores(spark, data_dir, *HELD_OUT_SPLITS, models=DEFAULT_POOL)
-    flagged = selection.hold_contest(scored).flagged
-    return error_analysis.describe_denials(flagged, Tables(spark, data_dir).history())
+    contest = selection.hold_contest(_pool_scores(spark, data_dir, DEFAULT_POOL, TEST))
+    return error_analysis.describe_denials(contest.flagged, Tables(spark, data_dir).history())

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from claimsift.operators import encoding, payers, row_features
 from claimsift.operators.coverage import audit_unseen
 from claimsift.operators.feature_matrix import FeatureModel
-from claimsift.operators.tallies import overall_rate
 from claimsift.schema import CATEGORY_COLUMNS, CURRENT, HELD_OUT_SPLITS, HISTORY_SPLITS
 from claimsift.settings import DEFAULT_ROLES, ColumnRoles
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import as_lookup, materialize
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import Tables
 
 
@@ -61,7 +60,7 @@ def importance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_label_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Integer codes for the categories in train, saved as ``label_codes``."""
-    codes = encoding.label_codes(materialize(_train_categories(spark, data_dir)))
+    codes = encoding.label_codes(_train_categories(spark, data_dir))
     return OutputFolder(spark, output_dir).write_table(codes, "label_codes")
 
 
@@ -75,11 +74,8 @@ def fit_target_encoding(
 
 def encode_current_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claims' category codes and rates, as learned from train."""
-    categories = materialize(_train_categories(spark, data_dir))
-    global_rate = overall_rate(categories).first()[0]
-    encodings = as_lookup(encoding.encoding_table(categories, global_rate))
-    current = Tables(spark, data_dir).current()
-    return encoding.with_encodings(current, encodings, global_rate, CATEGORY_COLUMNS).select(
+    encoder = encoding.CategoryEncoder.fit(_train_categories(spark, data_dir), CATEGORY_COLUMNS)
+    return encoder.transform(Tables(spark, data_dir).current()).select(
         "claim_id",
         *map(encoding.code_column, CATEGORY_COLUMNS),
         *map(encoding.rate_column, CATEGORY_COLUMNS),
@@ -112,7 +108,7 @@ def _added_by(step: Callable[[DataFrame], DataFrame], claims: DataFrame) -> Data
 
 
 def _train_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.category_tallies(Tables(spark, data_dir).train(), CATEGORY_COLUMNS)
+    return materialize(encoding.category_tallies(Tables(spark, data_dir).train(), CATEGORY_COLUMNS))
 
 
 def _as_split(current: DataFrame) -> DataFrame:

@@ -79,11 +79,12 @@ def stream_realized_capture(
     capacity: float = REVIEW_CAPACITY,
 ) -> DataFrame:
     """How many real denials the review queue caught, as decisions and appeals arrive."""
-    batch = logged_batch(spark, data_dir).select("claim_id", PROBABILITY)
+    tables = Tables(spark, data_dir)
+    batch = logged_batch(tables).select("claim_id", PROBABILITY)
     folder = OutputFolder(spark, output_dir).folder("realized_capture")
     report = RealizedCapture(folder, review.flag_to_capacity(batch, capacity))
-    path = Tables(spark, data_dir).path("claim_decisions")
-    return report.catch_up(read_table_stream(spark, path, DECISION_SCHEMA))
+    decisions = read_table_stream(spark, tables.path("claim_decisions"), DECISION_SCHEMA)
+    return report.catch_up(decisions)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

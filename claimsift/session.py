@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and running independent Spark jobs side by side."""
+"""Session options, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,13 +11,25 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
-SESSION_DEFAULTS = {
+# Options that can only be chosen when a session starts.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Options that the jobs rely on to scale. None of them changes a result.
+SCALE_OPTIONS = {
+    # Split a join's hot keys even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, as the widest projections here would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every version that they have seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,7 +40,16 @@ def build_session(
     builder = SparkSession.builder.appName("claimsift")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
+    apply_scale_options(spark)
+    return spark
+
+
+def apply_scale_options(spark: SparkSession) -> None:
+    """Set those of ``SCALE_OPTIONS`` on which the session's owner has made no choice."""
+    for option, value in SCALE_OPTIONS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -68,11 +68,10 @@ def parse_claims(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The problem is the first of ``shape`` (bad quoting, no header or the wrong number of fields),
     ``number`` (a numeric field that is not a plain number of its type) and ``no_id``.
     """
-    texts = _data_lines(lines, headers).select(
-        *LINE_SCHEMA.names,
-        "fits_header",
-        *(_field_named(name).alias(name) for name in HISTORY_COLUMNS),
-    )
+    places = F.transform(F.lit([*HISTORY_COLUMNS]), lambda name: F.array_position("header", name))
+    located = _data_lines(lines, headers.withColumn("places", places.cast("array<int>")))
+    fields = [f"get(fields, places[{n}] - 1) AS {name}" for n, name in enumerate(HISTORY_COLUMNS)]
+    texts = located.selectExpr(*LINE_SCHEMA.names, "fits_header", *fields)
     texts = texts.withColumns({name: _unless_null_marker(name) for name in HISTORY_COLUMNS})
     typed = texts.withColumn("claim", F.struct(*map(_typed, HISTORY_SCHEMA)))
     lost_value = " OR ".join(f"({n} IS NOT NULL AND claim.{n} IS NULL)" for n in HISTORY_COLUMNS)
@@ -146,10 +145,6 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return split.withColumn("fits_header", fits)
 
 
-def _field_named(name: str) -> Column:
-    return F.expr(f"get(fields, int(array_position(header, '{name}')) - 1)")
-
-
 def _unless_null_marker(name: str) -> Column:
     return F.expr(f"if({name} IN {NULL_MARKERS}, NULL, {name})")
 

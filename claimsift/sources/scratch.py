@@ -42,6 +42,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have a table of vectors joined by a shuffle: Spark underestimates the size of arrays."""
+    return table.hint("merge")
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined onto claims, without shuffling them if it is small."""
     return broadcast_if_small(materialize(table))

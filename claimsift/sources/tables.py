@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift import schema
+from claimsift.session import apply_scale_options
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder holding one ``<name>.parquet`` file or directory per table."""
+    """A folder holding one ``<name>.parquet`` file or directory per table.
+
+    Every job starts here, so this is also where a caller's own session gets the scale options.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_scale_options(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
