@@ -25,7 +25,7 @@ NEGLIGIBLE = 1e-9
 TIE_TOLERANCE = 1e-12
 
 # Leaves and claims are handled in tiles that fit a processor's cache.
-_LEAVES_PER_TILE = 32
+_LEAVES_PER_TILE = 16
 _CLAIMS_PER_TILE = 512
 
 
@@ -171,14 +171,15 @@ def _add_shapley_values(tile: _LeafTile, columns: np.ndarray, totals: np.ndarray
     astray = share * (1 - known)
     following = astray + known
     log_all_astray, log_gain = np.log(astray).sum(axis=2, keepdims=True), np.log(following / astray)
+    effect_if_astray = (worth * (0 - share) / astray).transpose(0, 2, 1).copy()
     effect_if_following = (worth * (1 - share) / following).transpose(0, 2, 1).copy()
-    effect_if_astray = (-worth / (1 - known)).transpose(0, 2, 1)
+    gain_by_following = effect_if_following - effect_if_astray
     to_features = np.eye(len(totals))[:, tile.feature.ravel()]
 
     for start in range(0, totals.shape[1], _CLAIMS_PER_TILE):
         claims = slice(start, start + _CLAIMS_PER_TILE)
         values = columns[tile.feature, claims]
-        follows = (values > tile.low[..., None]) & (values <= tile.high[..., None])
-        chance = np.exp(log_all_astray + log_gain @ follows.astype(float))
-        effects = np.where(follows, effect_if_following @ chance, effect_if_astray @ chance)
+        follows = ((values > tile.low[..., None]) & (values <= tile.high[..., None])).astype(float)
+        chance = np.exp(log_all_astray + log_gain @ follows)
+        effects = effect_if_astray @ chance + follows * (gain_by_following @ chance)
         totals[:, claims] += to_features @ effects.reshape(tile.feature.size, -1)

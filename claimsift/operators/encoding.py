@@ -77,7 +77,7 @@ class CategoryEncoder:
     def transform(self, claims: DataFrame) -> DataFrame:
         """Add ``<column>_code`` and ``te_<column>``. Unseen values get 0 and the global rate."""
         for column in self.columns:
-            value = F.col(column).cast("string")
+            value = (F.col(column) if column in claims.columns else F.lit(None)).cast("string")
             known = self.table.where(F.col("column_name") == column).selectExpr(
                 "category AS _category", "code AS _code", "target_rate AS _rate"
             )

@@ -18,6 +18,13 @@ FEED_ORDER = ("changed_at", "feed_id")
 DECISION_ORDER = ("decided_at", "decision_id")
 
 
+def once_per_claim(rows: DataFrame) -> DataFrame:
+    """One of each claim's identical rows. On wide rows this is cheaper than ``dropDuplicates``."""
+    others = F.struct(*(name for name in rows.columns if name != "claim_id"))
+    chosen = rows.groupBy("claim_id").agg(F.any_value(others).alias("copy"))
+    return chosen.select("claim_id", "copy.*")
+
+
 def latest_per_claim(changes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each claim's newest row. Each task passes on one row per claim, however many it has read."""
     others = [name for name in changes.columns if name != "claim_id"]
@@ -57,7 +64,7 @@ def merge_decisions(target: DataFrame, current: DataFrame, decisions: DataFrame)
 
 def history_as_target(history: DataFrame) -> DataFrame:
     """Start a merged history, in which the copies of a claim have become one row."""
-    return as_merge_target(history.dropDuplicates(["claim_id"]), DECISION_ORDER)
+    return as_merge_target(once_per_claim(history), DECISION_ORDER)
 
 
 def unmatched_decisions(decisions: DataFrame, *claim_tables: DataFrame) -> DataFrame:

@@ -96,12 +96,11 @@ def _with_slice_totals(
     rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], by: Sequence[str]
 ) -> DataFrame:
     """Add ``_slice``, and each amount's sum ``_within`` it, ``_before`` it and in ``_total``."""
-    parts = [*map(F.col, by), *order]
-    keyed = rows.withColumn("_key", F.struct(*(p.alias(f"k{n}") for n, p in enumerate(parts))))
-    cuts, cut_count = _sample_cuts(keyed.select("_key"))
+    key = F.struct(*(part.alias(f"k{n}") for n, part in enumerate([*map(F.col, by), *order])))
+    cuts, cut_count = _sample_cuts(rows.select(key.alias("_key")))
     # Structs are equal on null fields, so a null group is joined like any other.
-    slice_key = F.struct(F.struct(*by).alias("group"), F.col("_passed").alias("no")).alias("_slice")
-    sliced = _with_cuts_passed(keyed, cuts, cut_count).select(*rows.columns, slice_key)
+    number = _cuts_passed(key, cuts, cut_count).alias("no")
+    sliced = rows.withColumn("_slice", F.struct(F.struct(*by).alias("group"), number))
     if cut_count > 1:
         return sliced.join(_slice_totals(sliced, amounts), "_slice")
 
@@ -125,15 +124,14 @@ def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(cuts), len(documents)
 
 
-def _with_cuts_passed(keyed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row's key by binary search, one projection per step."""
-    passed = F.col("_passed")
-    keyed = keyed.withColumn("_passed", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        further = passed + (1 << power)
-        reached = F.get(cuts, further - 1) <= F.col("_key")
-        keyed = keyed.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    return keyed
+def _cuts_passed(key: Column, cuts: Column, cut_count: int) -> Column:
+    """How many cuts lie at or before a key, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in reversed(range(cut_count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _slice_totals(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:

@@ -39,11 +39,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in texts)))
     row_bytes = text_bytes + _BYTES_PER_FIELD * len(table.columns)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else never_broadcast(table)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Have a table of vectors joined by a shuffle: Spark underestimates the size of arrays."""
+    """Have a table joined by a shuffle. Spark's own estimate is far too low for long arrays."""
     return table.hint("merge")
 
 

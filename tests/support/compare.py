@@ -26,7 +26,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
 
-    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
