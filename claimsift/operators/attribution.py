@@ -1,9 +1,9 @@
 """Split each claim's model output into exact Shapley values, one per feature.
 
-For trees the game is the path-dependent one of Lundberg, Erion and Lee (2018): a split on an unknown
-feature is worth its children's mean, weighted by cover. One leaf's part in that game is a product
-over the features on its path, so its Shapley values are integrals of a polynomial (Owen, 1972),
-which Gauss-Legendre quadrature gives exactly. Claims are independent and nothing is shuffled.
+For trees the game is the path-dependent one of Lundberg, Erion and Lee (2018): a split on an
+unknown feature is worth its children's mean, weighted by cover. A leaf's part in that game is a
+product over the features on its path, so its Shapley values are integrals of a polynomial (Owen,
+1972), which Gauss-Legendre quadrature gives exactly. Claims are independent: nothing is shuffled.
 """
 
 from collections import defaultdict
@@ -67,7 +67,7 @@ class Explainer:
         return cls(tuple(coefficients), base_value, parts)
 
     def attribute(self, matrix: DataFrame, keep: Sequence[str] = ("claim_id",)) -> DataFrame:
-        """One row per matrix row, with ``feature``, ``feature_value`` and ``attribution`` arrays."""
+        """Per matrix row, the arrays ``feature``, ``feature_value`` and ``attribution``."""
         return matrix.select(
             *keep,
             F.lit(list(self.features)).cast("array<string>").alias("feature"),

@@ -13,6 +13,12 @@ from claimsift.operators.tallies import stack_columns
 from claimsift.schema import CATEGORY_COLUMNS
 from claimsift.sources.scratch import as_lookup, materialize
 
+UNSEEN_COUNTS = {
+    "payer_id": "unseen_payer",
+    "payer_type": "unseen_payer_type",
+    "visit_type": "unseen_visit_type",
+}
+
 
 def audit_unseen(claims: DataFrame, train: DataFrame, splits: Sequence[str]) -> DataFrame:
     """For each of ``splits``, count its rows with an unseen or null category or no importances."""
@@ -22,12 +28,10 @@ def audit_unseen(claims: DataFrame, train: DataFrame, splits: Sequence[str]) ->
     rows = with_gap_flags(claims.where(F.col("split").isin(*splits)))
     rows = payers.with_importances(rows, as_lookup(payers.cell_rates(tallies)))
     conditions = {"row_count": F.lit(True)}
-    for name in CATEGORY_COLUMNS:
+    for name, count in UNSEEN_COUNTS.items():
         known = seen.where(F.col("column") == name).select(F.col("value").alias(f"seen_{name}"))
         rows = rows.join(known, F.col(name) == F.col(f"seen_{name}"), "left")
-        conditions[f"unseen_{name.removesuffix('_id')}"] = F.isnotnull(name) & F.isnull(
-            f"seen_{name}"
-        )
+        conditions[count] = F.isnotnull(name) & F.isnull(f"seen_{name}")
     conditions["null_category"] = reduce(or_, map(F.isnull, CATEGORY_COLUMNS))
     conditions["no_importances"] = F.isnull(payers.IMPORTANCE_COLUMNS[0])
 

@@ -101,6 +101,7 @@ class CrossValidation:
         scored = run_concurrently(
             self.folds[0].held_out.sparkSession,
             [partial(fold.score, candidates[place], self.settings.seed) for place, fold in fits],
+            self.folds[0].train.fits_at_once,
         )
         tagged = [
             rows.withColumn("candidate", F.lit(place))

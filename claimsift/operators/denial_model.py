@@ -14,7 +14,6 @@ from claimsift.operators.learners import Classifier, with_score
 from claimsift.operators.review import PROBABILITY
 from claimsift.operators.trees import TreeEnsemble, Vote
 from claimsift.schema import CLAIM_SCHEMA, check_schema
-from claimsift.sources.documents import read_document, write_document
 from claimsift.sources.outputs import OutputFolder
 
 
@@ -36,17 +35,22 @@ class DenialModel:
 
     def save(self, path: str) -> None:
         """Write the model beneath ``path``, replacing one that was saved there before."""
-        self.features.save(f"{path}/features")
-        PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
-        write_document(self.features.spark, {"name": self.name}, f"{path}/description")
+        folder = OutputFolder(self.features.spark, path)
+        # Marked as unfinished first, so that old and new parts are never loaded together.
+        folder.write_document({"name": self.name, "complete": False}, "description")
+        self.features.save(folder.path("features"))
+        PipelineModel([self.classifier]).write().overwrite().save(folder.reserve("classifier"))
+        folder.write_document({"name": self.name, "complete": True}, "description")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(
-            read_document(spark, f"{path}/description")["name"],
-            FeatureModel.load(spark, f"{path}/features"),
-            PipelineModel.load(f"{path}/classifier").stages[0],
-        )
+        folder = OutputFolder(spark, path)
+        description = folder.read_document("description")
+        if not description["complete"]:
+            raise ValueError(f"saving the model at {path} was never finished")
+        [classifier] = PipelineModel.load(folder.path("classifier")).stages
+        features = FeatureModel.load(spark, folder.path("features"))
+        return cls(description["name"], features, classifier)
 
     def coefficients(self) -> dict[str, float]:
         """A linear model's weight for each unscaled feature."""

@@ -54,7 +54,8 @@ class Experiment:
         def fit_one(name: str) -> DenialModel:
             return DenialModel(name, self.features, named[name].fit(train, self.settings.seed))
 
-        return run_concurrently(self.features.spark, [partial(fit_one, name) for name in named])
+        fits = [partial(fit_one, name) for name in named]
+        return run_concurrently(self.features.spark, fits, train.fits_at_once)
 
     def fit_baselines(self, families: Sequence[Family]) -> list[DenialModel]:
         named = {f"{family.name}_{BASE}": family.baseline for family in families}

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from claimsift.operators import encoding, payers
@@ -14,7 +13,7 @@ from claimsift.operators.row_features import with_gap_flags, with_row_features
 from claimsift.schema import SchemaError
 from claimsift.session import run_concurrently
 from claimsift.settings import DEFAULT_ROLES, ColumnRoles
-from claimsift.sources.documents import read_document, write_document
+from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.scratch import as_lookup, broadcast_if_small, materialize
 
 NEVER_FEATURES = ("claim_id", "split", "is_denied", "denial_reason")
@@ -33,8 +32,6 @@ UNUSED_FEATURES = (
     "triple_risk",
 )
 
-_LOOKUPS = ("payer_statistics", "cell_rates", "encodings")
-
 
 @dataclass(frozen=True)
 class FeatureModel:
@@ -112,25 +109,32 @@ class FeatureModel:
         return claims.join(self.payer_statistics, "payer_id", "left_semi").select(claims.columns)
 
     def save(self, path: str) -> None:
-        tables = (self.payer_statistics, self.cell_rates, self.encoder.table)
-        for name, table in zip(_LOOKUPS, tables, strict=True):
-            table.write.mode("overwrite").parquet(f"{path}/{name}")
+        folder = OutputFolder(self.spark, path)
+        folder.write_tables(
+            {
+                "payer_statistics": lambda: self.payer_statistics,
+                "cell_rates": lambda: self.cell_rates,
+                "encodings": lambda: self.encoder.table,
+            }
+        )
         description = {
             "global_rate": self.encoder.global_rate,
             "categorical": self.encoder.columns,
             "features": self.names,
         }
-        write_document(self.spark, description, f"{path}/description")
+        folder.write_document(description, "description")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        description = read_document(spark, f"{path}/description")
-        statistics, cells, encodings = (
-            broadcast_if_small(spark.read.parquet(f"{path}/{name}")) for name in _LOOKUPS
-        )
-        columns = tuple(description["categorical"])
-        encoder = CategoryEncoder(encodings, description["global_rate"], columns)
-        return cls(statistics, cells, encoder, tuple(description["features"]))
+        folder = OutputFolder(spark, path)
+
+        def lookup(name: str) -> DataFrame:
+            return broadcast_if_small(spark.read.parquet(folder.path(name)))
+
+        description = folder.read_document("description")
+        columns, names = tuple(description["categorical"]), tuple(description["features"])
+        encoder = CategoryEncoder(lookup("encodings"), description["global_rate"], columns)
+        return cls(lookup("payer_statistics"), lookup("cell_rates"), encoder, names)
 
     def _statistics_within(self, batch: DataFrame) -> DataFrame:
         own = payers.unlabelled_profile(batch)

@@ -1,6 +1,7 @@
 """The three kinds of classifier, each a setting that fits itself with Spark ML's own learner."""
 
 import json
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from claimsift.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 Classifier = ProbabilisticClassificationModel
 
 MAX_TREE_DEPTH = 30
@@ -27,6 +30,7 @@ FEATURE_RULES = ("sqrt", "log2", "all")
 # A fit is thousands of short jobs, so partitions must be neither tiny nor too large to cache.
 MIN_ROWS_PER_PARTITION = 10_000
 MAX_ROWS_PER_PARTITION = 250_000
+ROWS_PER_LINEAR_TASK = 75_000
 
 
 class UnsupportedSettingError(ValueError):
@@ -72,6 +76,16 @@ class TrainingSet:
         dealt = examples.select("is_denied", "features").repartition(partitions)
         return cls(materialize(dealt.sortWithinPartitions("features", label)), accepted, denied)
 
+    @property
+    def size(self) -> int:
+        return self.accepted + self.denied
+
+    @property
+    def fits_at_once(self) -> int:
+        """Each fit caches its own copy of the rows, so only small sets are fitted side by side."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(cores * MAX_ROWS_PER_PARTITION / self.size)
+
     @property
     def class_ratio(self) -> float:
         return self.accepted / self.denied
@@ -86,7 +100,7 @@ class TrainingSet:
 
     def balanced(self) -> DataFrame:
         """``weighted`` so that each class weighs half the number of rows."""
-        half = (self.accepted + self.denied) / 2
+        half = self.size / 2
         return self.weighted(half / self.accepted, half / self.denied)
 
 
@@ -130,11 +144,12 @@ class LogisticSetting(Setting):
 
     def fit(self, train: TrainingSet, seed: int) -> Classifier:
         # Spark ML averages the loss over the weights, which add up to the number of rows.
-        penalty = 1 / (self.c_value * (train.accepted + train.denied))
+        penalty = 1 / (self.c_value * train.size)
         learner = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=self.max_iterations
         )
-        return learner.fit(train.balanced())
+        # A row costs so little here that more partitions than needed would only add latency.
+        return learner.fit(train.balanced().coalesce(math.ceil(train.size / ROWS_PER_LINEAR_TASK)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -245,7 +260,9 @@ class BoostSetting(TreeSetting):
         # Spark ML watches the loss of marked rows only, so every row is also passed as one.
         watched = rows.withColumn("watched", F.explode(F.lit([False, True])))
         learner.setMinInfoGain(self.min_gain).setValidationIndicatorCol("watched")
-        return learner.fit(watched, {learner.validationTol: 1e-9})
+        model = learner.fit(watched, {learner.validationTol: 1e-9})
+        logger.info("boosting kept %d of at most %d trees", model.getNumTrees, self.rounds)
+        return model
 
 
 def with_score(classifier: Classifier, examples: DataFrame, name: str = "score") -> DataFrame:

@@ -43,7 +43,7 @@ def label_scores(
 def top_fraction(
     scored: DataFrame, by: Sequence[str], capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
-    """Exactly as many of each group's best-scored claims as fit the capacity, with ``score_rank``."""
+    """Each group's best-scored claims, exactly as many as fit the capacity, with their rank."""
     return first_share(scored, _best_first(), check_capacity(capacity), "score_rank", by)
 
 

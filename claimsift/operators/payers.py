@@ -97,6 +97,7 @@ def cell_rates(tallies: DataFrame) -> DataFrame:
         return F.expr(f"{denials} / {rows}")
 
     def rate_across(segment: str) -> Column:
+        # The window sees one row per cell, not per claim.
         siblings = Window.partitionBy("payer_id", segment)
         return F.sum("denials").over(siblings) / F.sum("row_count").over(siblings)
 

@@ -77,7 +77,7 @@ def with_financial_features(claims: DataFrame) -> DataFrame:
 
 
 def with_timeliness_features(claims: DataFrame) -> DataFrame:
-    """Add the filing delay on a log scale, the lateness flags, and the month and year of service."""
+    """Add the filing delay on a log scale, lateness flags, and the month and year of service."""
     days = F.col("days_to_submit")
     return claims.withColumns(
         {

@@ -45,6 +45,7 @@ class Contest:
 def leaderboard(scored: DataFrame, capacity: float = REVIEW_CAPACITY) -> DataFrame:
     """Rank models by the share of validation denials that they put within capacity."""
     cards = metrics.scorecards(_in_split(scored, VALIDATION), ["split", "model_name"], capacity)
+    # The window sees one row per model.
     best_first = Window.partitionBy("split").orderBy(F.desc("recall_at_k"), "model_name")
     rank = F.row_number().over(best_first).alias("model_rank")
     return cards.select("model_name", "claims", "recall_at_k", "roc_auc", rank)

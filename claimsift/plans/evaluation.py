@@ -104,7 +104,8 @@ def family_finalist_champion(
     spark: SparkSession, data_dir: str, capacity: float = REVIEW_CAPACITY
 ) -> DataFrame:
     """Each family's best variant on validation, and which of them captures most on test."""
-    return selection.contest_of_finalists(_stored_scores(spark, data_dir, *HELD_OUT_SPLITS), capacity)
+    scored = _stored_scores(spark, data_dir, *HELD_OUT_SPLITS)
+    return selection.contest_of_finalists(scored, capacity)
 
 
 def select_champion(

@@ -41,7 +41,8 @@ def scorecards(scores: str, by: str) -> str:
 
 def short_scorecards(scores: str, by: str) -> str:
     return f"""
-    SELECT * EXCLUDE (precision_at_k, lift_at_k, average_precision) FROM ({scorecards(scores, by)})"""
+    SELECT * EXCLUDE (precision_at_k, lift_at_k, average_precision)
+    FROM ({scorecards(scores, by)})"""
 
 
 _TEST, _VALIDATION = labelled_scores("test"), labelled_scores("validation")

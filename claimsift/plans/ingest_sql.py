@@ -27,6 +27,8 @@ def _is_bad(name: str, kind: str) -> str:
     return f"NOT (regexp_full_match({name}, {_WHOLE}) AND {fits})"
 
 
+_BAD_NUMBER = " OR ".join(_is_bad(n, kind) for n, kind in HISTORY_TYPES.items() if kind != "string")
+
 PARSED_LINES = f"""
 WITH {_SPLIT_LINES},
 shaped AS (
@@ -39,8 +41,7 @@ named AS (
 judged AS (
     SELECT *, CASE
         WHEN NOT fits THEN 'shape'
-        WHEN {" OR ".join(_is_bad(n, kind) for n, kind in HISTORY_TYPES.items() if kind != "string")}
-            THEN 'number'
+        WHEN {_BAD_NUMBER} THEN 'number'
         WHEN claim_id IS NULL THEN 'no_id' END AS problem
     FROM named)
 SELECT file_name, line_no, problem,

@@ -52,4 +52,4 @@ def merge_decisions_into_history(
 
 
 def _latest_or(stored: VersionedTable, start: DataFrame) -> DataFrame:
-    return stored.read_latest() if stored.versions() else start
+    return stored.read_latest() if stored.exists() else start

@@ -43,6 +43,8 @@ SELECT count(DISTINCT claim_id) AS train_claims, {count_where("is_denied = 1")}
     avg(is_denied) FILTER {NETWORK_GAP} AS rate_out_of_network
 FROM train"""
 
+PREVIEW = "SELECT DISTINCT * FROM claims_history ORDER BY claim_id LIMIT 5"
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {place} AS column_no,
         '{kind}' AS data_type, count(*) AS row_count, count({name}) AS non_null FROM {rows}"""

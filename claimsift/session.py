@@ -52,12 +52,14 @@ def apply_scale_options(spark: SparkSession) -> None:
             spark.conf.set(option, value)
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Submit independent jobs together, so that small stages share the cluster.
 
     Results come back in the order of ``jobs``. The first failure is raised, and jobs that have not
     started by then are dropped.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         tagged = [inheritable_thread_target(spark)(job) for job in jobs]
         return list(pool.map(lambda job: job(), tagged))

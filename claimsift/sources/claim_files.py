@@ -43,7 +43,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header``, null if it is unreadable, ready to be joined onto the file's lines."""
+    """Each file's ``header``, null if it is unreadable, ready to be joined onto its lines."""
     first_lines = _with_fields(lines.where(F.col("line_no") == 1))
     return as_lookup(first_lines.select("file_name", F.col("fields").alias("header")))
 
@@ -123,7 +123,7 @@ def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and add the unquoted ``fields`` of the rest, null where quoting is broken."""
+    """Drop empty lines and add the others' unquoted ``fields``, null where quoting is broken."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -155,5 +155,6 @@ def _typed(field: StructField) -> Column:
     if field.dataType == DoubleType():
         value = F.when(value.rlike(_DECIMAL), value).try_cast("double")
     elif field.dataType == IntegerType():
-        value = F.when(value.rlike(_WHOLE_DECIMAL), F.substring_index(value, ".", 1)).try_cast("int")
+        digits = F.substring_index(value, ".", 1)
+        value = F.when(value.rlike(_WHOLE_DECIMAL), digits).try_cast("int")
     return value.alias(field.name)

@@ -1,6 +1,6 @@
 """CSV for analysts: written so that every value survives, and read by the names in the header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -18,17 +18,17 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write part files with headers; sorted rows stay sorted across the files in name order.
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of part files with headers; sorted rows stay sorted across the files by name.
 
     Null, NaN and empty text all become empty fields.
     """
     fields = [number(name).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
-    rows.select(fields).write.mode("overwrite").csv(path, lineSep="\n", emptyValue="", **_DIALECT)
+    return rows.select(fields).write.format("csv").options(lineSep="\n", emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote, failing on a header or field that does not fit."""
+    """Read back what ``csv_writer`` wrote, failing on a header or field that does not fit."""
     return spark.read.csv(
         path, schema, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
@@ -50,7 +50,8 @@ def read_claims(
     text = spark.read.csv(path, **options)
     types = {field.name: field for field in expected}
     if not types.keys() >= set(text.columns):
-        types = {f.name: f for f in spark.read.csv(path, inferSchema=True, **options).schema} | types
+        inferred = spark.read.csv(path, inferSchema=True, **options).schema
+        types = {field.name: field for field in inferred} | types
     return check_schema(text.select([_typed(types[name]) for name in text.columns]), expected, path)
 
 

@@ -1,20 +1,25 @@
 """The folder to which a job writes its reports, tables and models."""
 
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.session import run_concurrently
-from claimsift.sources.csv_files import write_csv
+from claimsift.sources.csv_files import csv_writer
+from claimsift.sources.filesystem import StoredPath
 from claimsift.sources.scratch import shared_folder
 
 
 class OutputFolder:
-    """Named outputs beneath one root. Writing a name again replaces that output and nothing else.
+    """Named outputs beneath one root; without a root, a new folder beneath the shared one.
 
-    Without a root, a new folder is made beneath the cluster's shared folder.
+    Writing a name again replaces that output. Anything else in the folder is left alone, even if
+    it has an output's name.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -27,9 +32,18 @@ class OutputFolder:
     def folder(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, self.path(name))
 
+    def reserve(self, name: str) -> str:
+        """The path of an output that may be written: one that is free, or was reserved before."""
+        marker = StoredPath(self.spark, self.path(f"_outputs/{name}"))
+        if not marker.exists():
+            if StoredPath(self.spark, self.path(name)).exists():
+                raise FileExistsError(f"{self.path(name)} exists and is not an earlier output")
+            marker.touch()
+        return self.path(name)
+
     def write_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Write Parquet and return the written table, so that ``rows`` are computed only once."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.reserve(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -43,5 +57,13 @@ class OutputFolder:
 
     def write_csv(self, rows: DataFrame, name: str) -> str:
         """Write CSV part files and return their folder."""
-        write_csv(rows, self.path(name))
+        csv_writer(rows).mode("overwrite").save(self.reserve(name))
         return self.path(name)
+
+    def write_document(self, document: dict[str, Any], name: str) -> None:
+        """Write a small JSON document, such as a model's description."""
+        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
+        line.write.mode("overwrite").text(self.reserve(name))
+
+    def read_document(self, name: str) -> dict[str, Any]:
+        return json.loads(self.spark.read.text(self.path(name)).first()[0])

@@ -1,12 +1,16 @@
 """Parquet tables that change over time, kept as numbered folders that are never edited."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimsift.sources.filesystem import StoredPath
+
 _PREFIX = "version-"
-_COMMIT_MARKER = "_SUCCESS"
+_DONE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -21,41 +25,38 @@ class VersionedTable:
     path: str
     schema: StructType
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in ascending order, optionally only those before a given one."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(root):
-            return []
-        names = [status.getPath().getName() for status in files.listStatus(root)]
+    def versions(self, before: int | None = None) -> Iterator[int]:
+        """The complete versions, newest first; optionally only those before a given one."""
+        names = StoredPath(self.spark, self.path).child_names()
         started = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        return sorted(
-            version
-            for version in started
-            if (before is None or version < before)
-            and files.exists(hadoop_path(self._folder(version), _COMMIT_MARKER))
-        )
+        for version in sorted(started, reverse=True):
+            is_early = before is None or version < before
+            if is_early and StoredPath(self.spark, f"{self._folder(version)}/{_DONE}").exists():
+                yield version
+
+    def exists(self) -> bool:
+        return next(self.versions(), None) is not None
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write the next version, or a given one again, as when a micro-batch is replayed."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = next(self.versions(), -1) + 1
         rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(version))
         return self.read([version])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The newest snapshot; empty if there is none."""
-        return self.read(self.versions(before)[-1:])
+        return self.read(islice(self.versions(before), 1))
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together."""
         return self.read(self.versions())
 
-    def read(self, versions: list[int]) -> DataFrame:
-        if not versions:
+    def read(self, versions: Iterable[int]) -> DataFrame:
+        folders = [self._folder(version) for version in versions]
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"

@@ -100,6 +100,9 @@ class ClaimLog:
         return latest_per_claim(rows, self.order)
 
     def _since_snapshot(self, before: int | None = None) -> list[int]:
-        versions = self.table.versions(before)
-        snapshot = max((v for v in versions if v % BATCHES_PER_SNAPSHOT == 0), default=0)
-        return [version for version in versions if version >= snapshot]
+        needed = []
+        for version in self.table.versions(before):
+            needed.append(version)
+            if version % BATCHES_PER_SNAPSHOT == 0:
+                break
+        return needed

@@ -106,7 +106,7 @@ class RealizedCapture(RevisedTotals):
         keys = {"risk_tier": "string", "predicted_denial": "int"}
         super().__init__(folder, DECISION_ORDER, keys, {"decided": "long", "denials": "long"})
         stored = self.table("queue", "claim_id string, risk_tier string, predicted_denial int")
-        self.queue = stored.read_latest() if stored.versions() else stored.write(queue)
+        self.queue = stored.read_latest() if stored.exists() else stored.write(queue)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset="is_denied").select("claim_id", "is_denied", *DECISION_ORDER)

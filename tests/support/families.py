@@ -4,7 +4,9 @@ from claimsift.operators.families import Family, log_uniform, whole
 from claimsift.operators.learners import BoostSetting, ForestSetting, LogisticSetting
 
 QUICK_LINEAR = Family("linear", LogisticSetting(max_iterations=8), {"c_value": log_uniform(0.1, 9)})
-QUICK_FOREST = Family("forest", ForestSetting(tree_count=6, max_depth=3), {"max_depth": whole(2, 4)})
+QUICK_FOREST = Family(
+    "forest", ForestSetting(tree_count=6, max_depth=3), {"max_depth": whole(2, 4)}
+)
 QUICK_LEAFBOOST = Family(
     "leafboost",
     BoostSetting(rounds=3, max_depth=2, row_share=1.0),

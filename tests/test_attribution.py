@@ -80,13 +80,13 @@ def test_random_trees_against_every_subset(spark, depths):
 
 
 def test_a_model_that_cannot_be_applied_is_refused(spark):
-    nodes = list(random_trees([2]).values())
+    nodes, vote = frame(spark, list(random_trees([2]).values()), TREE_SCHEMA), Vote.SUM_OF_LOG_ODDS
     with pytest.raises(SchemaError, match="unknown features"):
-        TreeEnsemble.load(frame(spark, nodes, TREE_SCHEMA), "m", Vote.SUM_OF_LOG_ODDS, ["z"])
+        TreeEnsemble.load(nodes, "m", vote, ["z"])
     with pytest.raises(ValueError, match="not stored"):
-        TreeEnsemble.load(frame(spark, nodes[:-1], TREE_SCHEMA), "m", Vote.SUM_OF_LOG_ODDS, FEATURES)
+        TreeEnsemble.load(nodes.where("node_id != 2"), "m", vote, FEATURES)
     with pytest.raises(ValueError, match="between 1 and"):
-        TreeEnsemble.load(frame(spark, nodes, TREE_SCHEMA), "other", Vote.SUM_OF_LOG_ODDS, FEATURES)
+        TreeEnsemble.load(nodes, "other", vote, FEATURES)
 
 
 def test_attributions_add_up_to_the_log_odds(attributions, scores):
@@ -128,7 +128,8 @@ def test_near_ties_go_to_the_smaller_name_and_tiny_risks_are_left_out(spark):
 
 
 def test_global_importance_is_the_mean_of_the_written_details(spark, tables, tmp_path):
-    ranking = stored_models.global_feature_importance(spark, tables.folder, str(tmp_path)).toPandas()
+    job = stored_models.global_feature_importance
+    ranking = job(spark, tables.folder, str(tmp_path)).toPandas()
     validation_rows = tables.history().where("split = 'validation'").count()
 
     assert set(ranking.model_name) == {"saved_boost", "saved_forest"}

@@ -32,7 +32,8 @@ def assert_explains(rows: dict, expected: list[dict]) -> None:
         assert all(row[name] == entry[name] for name in row.keys() & entry.keys())
         reason, action, disclaimer = re.split(r"(?<=\.) ", row["explanation"])
         percent = f"{100 * entry['denial_probability']:.0f}%"
-        assert all(fact in reason for fact in (entry["claim_id"], percent, entry["top_risk_factors"]))
+        facts = (entry["claim_id"], percent, entry["top_risk_factors"])
+        assert all(fact in reason for fact in facts)
         assert ("clean" in reason) == ("as usual" in action) == (entry["driver_count"] == 0)
         assert disclaimer == DISCLAIMER
 

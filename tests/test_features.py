@@ -84,7 +84,7 @@ def test_unknown_payers_are_kept_unless_asked_otherwise(spark, experiment):
     claims = [claim("known"), claim("new", payer_id="NEW"), claim("none", payer_id=None)]
     batch = frame(spark, claims, HISTORY_SCHEMA)
     assert experiment.features.transform(batch).count() == 3
-    assert [row.claim_id for row in experiment.features.of_known_payers(batch).collect()] == ["known"]
+    assert list(rows_by(experiment.features.of_known_payers(batch), "claim_id")) == ["known"]
 
 
 def test_encodings_are_saved_for_later_batches(spark, small_dir, tmp_path):

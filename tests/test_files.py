@@ -36,9 +36,8 @@ def test_every_line_ends_in_one_table_also_after_a_rerun(spark, awkward_dir, tmp
     written, quarantine = Tables(spark, str(tmp_path)), read_parquet(tmp_path / "quarantine")
 
     assert written.history().count() + written.current().count() + len(quarantine) == loaded.count()
-    assert {"raw_line": "1,J,1e3,1,,", "problem": "number"}.items() <= next(
-        line for line in quarantine if (line["file_name"], line["line_no"]) == ("history/odd.csv", 13)
-    ).items()
+    bad_number = ("history/odd.csv", 13, "1,J,1e3,1,,", "number")
+    assert bad_number in [tuple(line.values()) for line in quarantine]
     headers = {row["file_name"]: row for row in read_parquet(tmp_path / "header_check")}
     assert headers["history/odd.csv"]["unknown_columns"] == ["note"]
     assert "split" in headers["history/odd.csv"]["missing_columns"]
@@ -84,7 +83,7 @@ def test_a_batch_of_another_type_is_not_scored(spark, tmp_path):
         stored_models.score_current_claims(spark, str(tmp_path))
 
 
-def test_prediction_files_are_sorted_and_replaced_by_a_rerun(spark, small_dir, awkward_dir, tmp_path):
+def test_prediction_files_are_sorted_and_replaced(spark, small_dir, awkward_dir, tmp_path):
     queue.review_queue(spark, awkward_dir, str(tmp_path))
     queue.export_scored_claims(spark, awkward_dir, str(tmp_path))
     scored = stored_models.score_current_claims(spark, small_dir, str(tmp_path)).collect()
@@ -95,3 +94,10 @@ def test_prediction_files_are_sorted_and_replaced_by_a_rerun(spark, small_dir, a
         records = read_csv_parts(tmp_path / name)
         assert [record["claim_id"] for record in records] == in_order
         assert list(records[0]) == [*raw, *added]
+
+
+def test_a_file_that_is_not_an_earlier_output_is_never_replaced(spark, small_dir, tmp_path):
+    (tmp_path / "predictions").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="predictions"):
+        queue.review_queue(spark, small_dir, str(tmp_path))
+    assert (tmp_path / "predictions").read_text() == "someone else's"

@@ -18,7 +18,7 @@ MERGES = [
 ]
 
 
-@pytest.mark.parametrize(("job", "changes", "stored", "statement"), MERGES, ids=["feed", "decisions"])
+@pytest.mark.parametrize(("job", "changes", "stored", "statement"), MERGES, ids=["feed", "labels"])
 def test_late_repeated_and_interrupted_merges_end_the_same(
     spark, awkward_dir, tmp_path, job, changes, stored, statement
 ):
@@ -43,9 +43,9 @@ def test_changes_that_match_no_claim_are_set_aside(spark, awkward_dir, tmp_path)
     merges.merge_claim_corrections(spark, awkward_dir, str(tmp_path))
     merges.merge_decisions_into_history(spark, awkward_dir, str(tmp_path))
 
-    nameless = run_sql("SELECT DISTINCT feed_id FROM claim_feed WHERE claim_id IS NULL", awkward_dir)
+    nameless = "SELECT DISTINCT feed_id FROM claim_feed WHERE claim_id IS NULL"
     set_aside = [row["feed_id"] for row in read_parquet(tmp_path / "versions_without_claim_id")]
-    assert sorted(set_aside) == sorted(nameless["feed_id"].to_pylist())
+    assert sorted(set_aside) == sorted(run_sql(nameless, awkward_dir)["feed_id"].to_pylist())
     unknown = """SELECT DISTINCT decision_id FROM claim_decisions
         ANTI JOIN claims_history USING (claim_id) ANTI JOIN current_claims USING (claim_id)"""
     set_aside = [r["decision_id"] for r in read_parquet(tmp_path / "decisions_on_unknown_claims")]
