@@ -19,7 +19,6 @@ from claimsift.session import build_session
 from claimsift.settings import ColumnRoles
 from claimsift.sources.claim_files import read_delivery
 from claimsift.sources.csv_files import read_claims
-from claimsift.sources.hosted_model import HostedModel
 from claimsift.sources.outputs import OutputFolder
 
 
@@ -51,7 +50,7 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
         roles=ColumnRoles(tuple(options.categorical), tuple(options.exclude)),
         pool=options.pool,
         judging_split=options.judging_split,
-        writer=_writer(spark),
+        writer=TextWriter.hosted(spark),
     )
     run_triage(spark, options.history, options.current, options.output, settings)
 
@@ -60,7 +59,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = DenialModel.load(spark, options.model)
     claims = read_claims(spark, options.current, CLAIM_SCHEMA)
     outputs = OutputFolder(spark, options.output)
-    triage_batch(model, claims, outputs, options.capacity, _writer(spark))
+    triage_batch(model, claims, outputs, options.capacity, TextWriter.hosted(spark))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,11 +74,6 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     OutputFolder(spark, options.output).write_table(result, options.job).show()
 
 
-def _writer(spark: SparkSession) -> TextWriter | None:
-    model = HostedModel.from_session(spark)
-    return TextWriter(model) if model else None
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimsift", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import payers
 from claimsift.operators.row_features import with_gap_flags
-from claimsift.operators.tallies import stack_columns
+from claimsift.operators.tallies import stack_columns, with_every_key
 from claimsift.schema import CATEGORY_COLUMNS
 from claimsift.sources.scratch import as_lookup, materialize
 
@@ -36,5 +36,4 @@ def audit_unseen(claims: DataFrame, train: DataFrame, splits: Sequence[str]) ->
     conditions["no_importances"] = F.isnull(payers.IMPORTANCE_COLUMNS[0])
 
     counts = rows.groupBy("split").agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
-    all_splits = claims.sparkSession.tvf.explode(F.lit([*splits])).toDF("split")
-    return all_splits.join(counts, "split", "left").fillna(0)
+    return with_every_key(counts, "split", splits, zeros=list(conditions))

@@ -4,8 +4,9 @@ The encodings are tables with one row per ``column_name`` and ``category`` and a
 so the number of categories is not limited by the memory of one machine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from claimsift.functions.numbers import constant
 from claimsift.operators.ordering import with_rank
 from claimsift.operators.tallies import overall_rate, roll_up, stack_columns, tally
-from claimsift.sources.scratch import as_lookup
+from claimsift.session import run_concurrently
+from claimsift.sources.scratch import broadcast_if_small, materialize
 
 # How many rows at the overall rate are added to each category.
 SMOOTHING = 10.0
@@ -58,11 +60,15 @@ def target_encoding(categories: DataFrame, smoothing: float = SMOOTHING) -> Data
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """Both encodings of ``columns``: ``table`` has each category's ``code`` and ``target_rate``."""
+    """Both encodings: ``table`` has each category's ``code`` and ``target_rate``.
+
+    ``lookups`` holds each column's part of it, measured alone, so that one column with very many
+    categories does not keep the others from being broadcast.
+    """
 
     table: DataFrame
     global_rate: float | None
-    columns: tuple[str, ...]
+    lookups: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, categories: DataFrame, columns: Sequence[str]) -> Self:
@@ -72,15 +78,21 @@ class CategoryEncoder:
         rate = F.when(category.isNotNull(), _smoothed_rate(constant(global_rate), SMOOTHING))
         named = categories.groupBy("column_name", _or_null_category(category).alias("category"))
         table = _with_code(named.agg(F.max(rate).alias("target_rate")))
-        return cls(as_lookup(table), global_rate, tuple(columns))
+        return cls.of(materialize(table), global_rate, columns)
+
+    @classmethod
+    def of(cls, table: DataFrame, global_rate: float | None, columns: Sequence[str]) -> Self:
+        """An encoder over a stored ``table``."""
+        renamed = ("category AS _category", "code AS _code", "target_rate AS _rate")
+        parts = [table.where(F.col("column_name") == name).selectExpr(*renamed) for name in columns]
+        measure = [partial(broadcast_if_small, part) for part in parts]
+        lookups = run_concurrently(table.sparkSession, measure)
+        return cls(table, global_rate, dict(zip(columns, lookups, strict=True)))
 
     def transform(self, claims: DataFrame) -> DataFrame:
         """Add ``<column>_code`` and ``te_<column>``. Unseen values get 0 and the global rate."""
-        for column in self.columns:
+        for column, known in self.lookups.items():
             value = (F.col(column) if column in claims.columns else F.lit(None)).cast("string")
-            known = self.table.where(F.col("column_name") == column).selectExpr(
-                "category AS _category", "code AS _code", "target_rate AS _rate"
-            )
             own_rate = F.when(value.isNotNull(), F.col("_rate"))
             encoded = {
                 code_column(column): F.zeroifnull("_code"),

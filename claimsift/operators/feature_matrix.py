@@ -20,16 +20,16 @@ NEVER_FEATURES = ("claim_id", "split", "is_denied", "denial_reason")
 
 # Derived columns that reports show but models do not get: too rare, redundant or tied to a period.
 UNUSED_FEATURES = (
-    "auth_extreme_late",
-    "auth_late",
     "cf_all4",
+    "triple_risk",
+    "auth_extreme_late",
+    "svc_year",
     "late_60",
-    "miss_extreme_late",
-    "num_procedures_min_accepted",
     "num_procedures_min_rejected",
+    "num_procedures_min_accepted",
     "overutilization_risk",
-    "svc_year",
-    "triple_risk",
+    "auth_late",
+    "miss_extreme_late",
 )
 
 
@@ -119,7 +119,7 @@ class FeatureModel:
         )
         description = {
             "global_rate": self.encoder.global_rate,
-            "categorical": self.encoder.columns,
+            "categorical": list(self.encoder.lookups),
             "features": self.names,
         }
         folder.write_document(description, "description")
@@ -132,8 +132,8 @@ class FeatureModel:
             return broadcast_if_small(spark.read.parquet(folder.path(name)))
 
         description = folder.read_document("description")
-        columns, names = tuple(description["categorical"]), tuple(description["features"])
-        encoder = CategoryEncoder(lookup("encodings"), description["global_rate"], columns)
+        columns, names = description["categorical"], tuple(description["features"])
+        encoder = CategoryEncoder.of(lookup("encodings"), description["global_rate"], columns)
         return cls(lookup("payer_statistics"), lookup("cell_rates"), encoder, names)
 
     def _statistics_within(self, batch: DataFrame) -> DataFrame:

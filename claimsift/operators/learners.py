@@ -27,10 +27,12 @@ Classifier = ProbabilisticClassificationModel
 MAX_TREE_DEPTH = 30
 FEATURE_RULES = ("sqrt", "log2", "all")
 
-# A fit is thousands of short jobs, so partitions must be neither tiny nor too large to cache.
-MIN_ROWS_PER_PARTITION = 10_000
-MAX_ROWS_PER_PARTITION = 250_000
-ROWS_PER_LINEAR_TASK = 75_000
+MAX_ROWS_PER_TASK = 250_000
+# A fit is many short jobs, so a task needs enough rows to be worth starting. That takes fewest in
+# a forest, where one pass sends each row down hundreds of trees.
+FOREST_ROWS_PER_TASK = 2_000
+BOOST_ROWS_PER_TASK = 20_000
+LINEAR_ROWS_PER_TASK = 75_000
 
 
 class UnsupportedSettingError(ValueError):
@@ -70,8 +72,8 @@ class TrainingSet:
             raise ValueError(f"training needs both labels: {accepted} accepted, {denied} denied")
         total, cores = accepted + denied, examples.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            math.ceil(total / MAX_ROWS_PER_PARTITION),
-            min(cores, math.ceil(total / MIN_ROWS_PER_PARTITION)),
+            math.ceil(total / MAX_ROWS_PER_TASK),
+            min(cores, math.ceil(total / FOREST_ROWS_PER_TASK)),
         )
         dealt = examples.select("is_denied", "features").repartition(partitions)
         return cls(materialize(dealt.sortWithinPartitions("features", label)), accepted, denied)
@@ -84,24 +86,24 @@ class TrainingSet:
     def fits_at_once(self) -> int:
         """Each fit caches its own copy of the rows, so only small sets are fitted side by side."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(cores * MAX_ROWS_PER_PARTITION / self.size)
+        return math.ceil(cores * MAX_ROWS_PER_TASK / self.size)
 
     @property
     def class_ratio(self) -> float:
         return self.accepted / self.denied
 
-    def weighted(self, accepted: float, denied: float) -> DataFrame:
+    def weighted(self, accepted: float, denied: float, rows_per_task: int) -> DataFrame:
         """The rows under Spark ML's column names, with one weight for each class."""
-        return self.rows.select(
+        return self.rows.coalesce(math.ceil(self.size / rows_per_task)).select(
             array_to_vector(F.col("features")).alias("features"),
             F.col("is_denied").alias("label"),
             F.when(F.col("is_denied") == 1, denied).otherwise(accepted).alias("weight"),
         )
 
-    def balanced(self) -> DataFrame:
+    def balanced(self, rows_per_task: int) -> DataFrame:
         """``weighted`` so that each class weighs half the number of rows."""
         half = self.size / 2
-        return self.weighted(half / self.accepted, half / self.denied)
+        return self.weighted(half / self.accepted, half / self.denied, rows_per_task)
 
 
 @dataclass(frozen=True)
@@ -134,22 +136,32 @@ class Setting(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class LogisticSetting(Setting):
-    """Class-balanced logistic regression with an L2 penalty of 1 / ``c_value`` on raw features."""
+    """Class-balanced logistic regression with an L2 penalty of 1 / ``c_value`` on raw features.
+
+    The fit has converged when the objective stops falling by more than the relative ``tolerance``.
+    """
 
     c_value: float = 1.0
     max_iterations: int = 1000
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
-        self._require(c_value=self.c_value > 0, max_iterations=self.max_iterations >= 1)
+        self._require(
+            c_value=self.c_value > 0,
+            max_iterations=self.max_iterations >= 1,
+            tolerance=self.tolerance >= 0,
+        )
 
     def fit(self, train: TrainingSet, seed: int) -> Classifier:
         # Spark ML averages the loss over the weights, which add up to the number of rows.
-        penalty = 1 / (self.c_value * train.size)
         learner = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=self.max_iterations
+            weightCol="weight",
+            regParam=1 / (self.c_value * train.size),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
-        # A row costs so little here that more partitions than needed would only add latency.
-        return learner.fit(train.balanced().coalesce(math.ceil(train.size / ROWS_PER_LINEAR_TASK)))
+        return learner.fit(train.balanced(LINEAR_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -211,7 +223,7 @@ class ForestSetting(TreeSetting):
             cacheNodeIds=True,
             **self._tree_options(1.0, seed),
         )
-        return learner.fit(train.balanced())
+        return learner.fit(train.balanced(FOREST_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -254,7 +266,8 @@ class BoostSetting(TreeSetting):
             featureSubsetStrategy=str(float(self.feature_share)),
             **self._tree_options(self.row_share, seed),
         )
-        rows = train.weighted(1.0, float(self.denial_weight or train.class_ratio))
+        denial_weight = float(self.denial_weight or train.class_ratio)
+        rows = train.weighted(1.0, denial_weight, BOOST_ROWS_PER_TASK)
         if self.min_gain is None:
             return learner.fit(rows)
         # Spark ML watches the loss of marked rows only, so every row is also passed as one.

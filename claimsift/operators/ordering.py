@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType
 from claimsift.functions.numbers import uniform_draw
 from claimsift.sources.scratch import materialize
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
 KEYS_PER_SLICE = 50_000
 MAX_SLICES = 65_535
 

@@ -1,6 +1,6 @@
 """From a batch of claims with a ``denial_probability`` to the queue that the review team works."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import constant, number
@@ -13,7 +13,7 @@ from claimsift.sources.scratch import materialize
 
 PROBABILITY = "denial_probability"
 SCORED_COLUMNS = (PROBABILITY, "predicted_denial", "risk_tier")
-# The most claims that are numbered within one task.
+# A limit gathers its rows in one task, so longer lists are cut from the whole ranking instead.
 MAX_SHORTLIST = 10_000
 
 
@@ -64,18 +64,16 @@ def with_queue_rank(batch: DataFrame) -> DataFrame:
 
 def queue_head(batch: DataFrame, count: int) -> DataFrame:
     """The first ``count`` claims of the queue with ``queue_rank``. A few need no full sort."""
-    if count > MAX_SHORTLIST:
-        return with_queue_rank(batch).where(F.col("queue_rank") <= count)
-    return _first_in(batch, _queue_order(), count)
+    candidates = _shortlist(batch, _queue_order(), count)
+    return with_queue_rank(candidates).where(F.col("queue_rank") <= count)
 
 
 def queue_tail(batch: DataFrame, count: int) -> DataFrame:
     """The last ``count`` claims of the queue with ``queue_rank``. A few need no full sort."""
-    size = batch.count()
-    if count > MAX_SHORTLIST:
-        return with_queue_rank(batch).where(F.col("queue_rank") > size - count)
-    from_the_end = _first_in(batch, [key.desc() for key in _queue_order()], count)
-    return from_the_end.withColumn("queue_rank", size + 1 - F.col("queue_rank"))
+    candidates = _shortlist(batch, [key.desc() for key in _queue_order()], count)
+    behind = F.col("queue_rank_total") - F.col("queue_rank")
+    last = with_rank(candidates, _queue_order(), "queue_rank").where(behind < count)
+    return last.withColumn("queue_rank", batch.count() - behind).drop("queue_rank_total")
 
 
 def workload(flagged: DataFrame, *keys: str) -> DataFrame:
@@ -93,7 +91,5 @@ def _queue_order() -> list[Column]:
     return [-F.col(PROBABILITY), F.col("claim_id")]
 
 
-def _first_in(batch: DataFrame, order: list[Column], count: int) -> DataFrame:
-    # The window sees only the rows that the limit has left.
-    place = F.row_number().over(Window.orderBy(order)).cast("long")
-    return batch.orderBy(order).limit(count).withColumn("queue_rank", place)
+def _shortlist(batch: DataFrame, order: list[Column], count: int) -> DataFrame:
+    return materialize(batch.orderBy(order).limit(count)) if count <= MAX_SHORTLIST else batch

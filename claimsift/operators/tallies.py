@@ -39,3 +39,11 @@ def stack_columns(
     """
     pairs = [F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias(value)) for c in columns]
     return rows.select(F.inline(F.array(*pairs)), *keep)
+
+
+def with_every_key(
+    summary: DataFrame, key: str, values: Sequence[str], zeros: Sequence[str]
+) -> DataFrame:
+    """Give a summary a row for each of a few key values; ``zeros`` are 0 where it had none."""
+    keys = summary.sparkSession.tvf.explode(F.lit(list(values))).toDF(key)
+    return keys.join(summary, key, "left").fillna(0, list(zeros))

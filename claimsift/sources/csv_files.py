@@ -6,6 +6,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimsift.functions.numbers import number
 from claimsift.schema import check_schema
+from claimsift.sources.scratch import materialize, spread
+
+CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 # Field texts that senders use for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -34,25 +37,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_claims(
-    spark: SparkSession, path: str, expected: StructType, multiline: bool = True
-) -> DataFrame:
-    """Read a table of claims: CSV if the path ends in ``.csv``, otherwise Parquet.
+def read_claims(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    """Read a table of claims: CSV if the path ends in one of ``CSV_SUFFIXES``, otherwise Parquet.
 
-    CSV columns may come in any order, and the types of further ones are inferred. A field that
-    does not fit its type fails the job; ``claim_files`` is for deliveries that need a quarantine.
-    Turn ``multiline`` off if no field holds a line break, so that Spark can split large files.
+    CSV is parsed once and stored. Its columns may come in any order, and the types of further ones
+    are inferred. A field that does not fit its type fails the job. Since a field may hold line
+    breaks, each file is read by one task; ``claim_files`` is for large or untidy deliveries.
     """
-    if not path.rstrip("/").lower().endswith(".csv"):
+    if not path.rstrip("/").lower().endswith(CSV_SUFFIXES):
         return check_schema(spark.read.parquet(path), expected, path)
 
-    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     text = spark.read.csv(path, **options)
     types = {field.name: field for field in expected}
     if not types.keys() >= set(text.columns):
         inferred = spark.read.csv(path, inferSchema=True, **options).schema
         types = {field.name: field for field in inferred} | types
-    return check_schema(text.select([_typed(types[name]) for name in text.columns]), expected, path)
+    typed = text.select([_typed(types[name]) for name in text.columns])
+    return materialize(spread(check_schema(typed, expected, path)))
 
 
 def _typed(field: StructField) -> Column:

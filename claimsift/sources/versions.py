@@ -10,14 +10,13 @@ from pyspark.sql.types import StructType
 from claimsift.sources.filesystem import StoredPath
 
 _PREFIX = "version-"
-_DONE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered writes beneath one path: either whole snapshots or successive additions.
 
-    A version counts only once Spark has marked its write as complete, so a stopped run leaves the
+    A version counts only once it is marked as complete, after its rows, so a stopped run leaves the
     table as it was. Old versions are left for the storage's own retention rules.
     """
 
@@ -30,8 +29,7 @@ class VersionedTable:
         names = StoredPath(self.spark, self.path).child_names()
         started = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         for version in sorted(started, reverse=True):
-            is_early = before is None or version < before
-            if is_early and StoredPath(self.spark, f"{self._folder(version)}/{_DONE}").exists():
+            if (before is None or version < before) and self._marker(version).exists():
                 yield version
 
     def exists(self) -> bool:
@@ -42,6 +40,7 @@ class VersionedTable:
         if version is None:
             version = next(self.versions(), -1) + 1
         rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(version))
+        self._marker(version).touch()
         return self.read([version])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
@@ -60,3 +59,6 @@ class VersionedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
+
+    def _marker(self, version: int) -> StoredPath:
+        return StoredPath(self.spark, f"{self._folder(version)}/_COMPLETE")

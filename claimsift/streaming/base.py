@@ -21,9 +21,9 @@ def read_table_stream(
     spark: SparkSession, path: str, schema: StructType, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a Parquet file, or a folder that files arrive in, in micro-batches of bounded size."""
-    parent, _, name = path.rstrip("/").rpartition("/")
+    parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source refuses a plain file, but takes a pattern that matches one.
-    pattern = f"{parent}/{{{name}}}"
+    pattern = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 

@@ -7,7 +7,6 @@ from claimsift.functions import gaps
 from claimsift.operators import encoding
 from claimsift.schema import CATEGORY_COLUMNS, TRAIN
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import materialize
 from claimsift.streaming.base import StreamJob
 
 LATE_AFTER_HOURS = 24
@@ -65,17 +64,16 @@ class LiveTargetEncoding(StreamJob):
 
     def __init__(self, folder: OutputFolder) -> None:
         super().__init__(folder)
-        self.encodings = self.table(
-            "encodings",
-            "column_name string, category string, row_count long, denials long,"
-            " global_rate double, target_rate double",
-        )
+        tally = "column_name string, category string, row_count long, denials long"
+        self.tallies = self.table("tallies", tally)
+        self.encodings = self.table("encodings", f"{tally}, global_rate double, target_rate double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return encoding.category_tallies(stream.where(F.col("split") == TRAIN), CATEGORY_COLUMNS)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.encodings.write(encoding.target_encoding(materialize(batch)), batch_id)
+        tallies = self.tallies.write(batch, batch_id)
+        self.encodings.write(encoding.target_encoding(tallies), batch_id)
 
     def read(self) -> DataFrame:
         return self.encodings.read_latest()

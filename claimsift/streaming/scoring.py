@@ -9,7 +9,6 @@ from claimsift.operators.review import PROBABILITY
 from claimsift.operators.trees import TreeEnsemble
 from claimsift.schema import FEED_SCHEMA
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import materialize
 from claimsift.streaming.base import StreamJob
 
 
@@ -29,6 +28,7 @@ class FeedScorer(StreamJob):
     ) -> None:
         super().__init__(folder)
         self.features, self.probability, self.threshold = features, model.probability(), threshold
+        self.versions = self.table("versions", FEED_SCHEMA)
         self.rejected = self.table("without_claim_id", FEED_SCHEMA)
         self.scores = self.table(
             "scores",
@@ -40,7 +40,8 @@ class FeedScorer(StreamJob):
         return stream.dropDuplicates(["feed_id"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        versions, has_claim = materialize(batch), F.col("claim_id").isNotNull()
+        # Read back from a table, the rows get adaptive execution, which a stateful stream lacks.
+        versions, has_claim = self.versions.write(batch, batch_id), F.col("claim_id").isNotNull()
         self.rejected.write(versions.where(~has_claim), batch_id)
         matrix = self.features.transform(versions.where(has_claim), ["feed_id", "claim_id"])
         probability = F.col(PROBABILITY)

@@ -124,6 +124,16 @@ def test_without_a_hosted_model_the_offline_wording_says_so(spark, awkward_dir,
     assert {row.written_by for row in rows.values()} == {"offline"}
 
 
+def test_executors_call_the_hosted_model_for_every_claim(spark, small_dir):
+    # The address holds its own made-up answer, so nothing leaves the machine.
+    answer = json.dumps({"choices": [{"message": {"content": "Fine."}}]})
+    session = spark.newSession()
+    session.conf.set(hosted_model.URL_SETTING, f"data:application/json,{answer}")
+    session.conf.set(hosted_model.NAME_SETTING, "test-model")
+    explained = queue.hosted_model_explanations(session, small_dir)
+    assert set(explained.select("explanation", "written_by").collect()) == {("Fine.", "hosted")}
+
+
 def test_the_hosted_model_request(spark, monkeypatch):
     # The address, the key and the answer are made up for the test; nothing is sent.
     session, requests = spark.newSession(), []

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import encoding, payers
 from claimsift.operators.feature_matrix import NEVER_FEATURES, FeatureModel
+from claimsift.operators.profiling import preview
 from claimsift.operators.row_features import with_gap_flags, with_row_features
 from claimsift.plans import features, profiling
 from claimsift.schema import HISTORY_SCHEMA, SchemaError
@@ -94,6 +95,11 @@ def test_encodings_are_saved_for_later_batches(spark, small_dir, tmp_path):
     assert len(read_parquet(tmp_path / "target_encoding")) == rates.count() > 0
 
 
+def test_a_preview_looks_past_any_number_of_copies(spark):
+    claims = frame(spark, [claim(claim_id) for claim_id in "dcbbbbaaaaaa"], HISTORY_SCHEMA)
+    assert [row.claim_id for row in preview(claims, 3).collect()] == ["a", "b", "c"]
+
+
 def test_the_wide_pivot_holds_the_same_rates_as_the_long_one(spark, awkward_dir, tmp_path):
     long = profiling.payer_rate_pivots(spark, awkward_dir, str(tmp_path))
     cells = rows_by(long.where("dimension = 'visit_type'"), "payer_id", "segment")
