@@ -73,6 +73,8 @@ def least_logistic_objective(matrix: np.ndarray, labels: np.ndarray) -> float:
         hessian = (design.T * (weights * chance * (1 - chance))) @ design + np.diag(penalised)
         scale = np.sqrt(np.diag(hessian))
         step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        if gradient @ step < 1e-6:
+            break
         tries = [terms - step / 2**halvings for halvings in range(20)]
         terms = min([terms, *tries], key=lambda tried: logistic_objective(matrix, labels, tried))
     return logistic_objective(matrix, labels, terms)

@@ -62,7 +62,10 @@ def test_a_csv_history_reads_like_the_parquet_one(spark, small_dir, tmp_path):
 
     read = read_claims(spark, str(tmp_path / "history.csv"), HISTORY_SCHEMA)
     assert dict(read.dtypes)["age"] == "int"
-    pd.testing.assert_frame_equal(read.toArrow().to_pandas()[history.columns], history)
+    pd.testing.assert_frame_equal(
+        read.orderBy("claim_id").toArrow().to_pandas()[history.columns],
+        history.sort_values("claim_id", ignore_index=True),
+    )
 
 
 def test_a_csv_that_does_not_fit_is_refused(spark, tmp_path):
