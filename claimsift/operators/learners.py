@@ -31,7 +31,7 @@ MAX_ROWS_PER_TASK = 250_000
 # A fit is many short jobs, so a task needs enough rows to be worth starting. That takes fewest in
 # a forest, where one pass sends each row down hundreds of trees.
 FOREST_ROWS_PER_TASK = 2_000
-BOOST_ROWS_PER_TASK = 20_000
+BOOST_ROWS_PER_TASK = 10_000
 LINEAR_ROWS_PER_TASK = 75_000
 
 
