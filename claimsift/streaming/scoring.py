@@ -13,7 +13,7 @@ from claimsift.streaming.base import StreamJob
 
 
 class FeedScorer(StreamJob):
-    """Appends one score per version, and sets aside the versions that name no claim.
+    """Appends each version once, and its score, and sets aside the versions that name no claim.
 
     The model, the train lookups and the threshold are fixed beforehand, so a score does not depend
     on which other claims share its micro-batch.
