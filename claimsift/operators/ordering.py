@@ -33,12 +33,14 @@ def with_running_totals(
     order: Sequence[Column],
     amounts: Mapping[str, Column],
     by: Sequence[str] = (),
+    keys_per_slice: int | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and ``<name>_total``.
 
-    ``order`` must tell apart the rows of a group.
+    ``order`` must tell apart the rows of a group. Wide rows call for fewer ``keys_per_slice``.
     """
-    return _accumulate(_with_slice_totals(rows, order, amounts, by), order, amounts)
+    sliced = _with_slice_totals(rows, order, amounts, by, keys_per_slice)
+    return _accumulate(sliced, order, amounts)
 
 
 def with_rank(
@@ -95,11 +97,15 @@ def exact_quantiles(
 
 
 def _with_slice_totals(
-    rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], by: Sequence[str]
+    rows: DataFrame,
+    order: Sequence[Column],
+    amounts: Mapping[str, Column],
+    by: Sequence[str],
+    keys_per_slice: int | None = None,
 ) -> DataFrame:
     """Add ``_slice``, and each amount's sum ``_within`` it, ``_before`` it and in ``_total``."""
     key = F.struct(*(part.alias(f"k{n}") for n, part in enumerate([*map(F.col, by), *order])))
-    cuts, cut_count = _sample_cuts(rows.select(key.alias("_key")))
+    cuts, cut_count = _sample_cuts(rows.select(key.alias("_key")), keys_per_slice or KEYS_PER_SLICE)
     # Structs are equal on null fields, so a null group is joined like any other.
     number = _cuts_passed(key, cuts, cut_count).alias("no")
     sliced = rows.withColumn("_slice", F.struct(F.struct(*by).alias("group"), number))
@@ -115,10 +121,10 @@ def _with_slice_totals(
     return sliced.withColumns(columns)
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """A sorted array literal of keys about ``KEYS_PER_SLICE`` apart, and its length."""
+def _sample_cuts(keys: DataFrame, keys_per_slice: int) -> tuple[Column, int]:
+    """A sorted array literal of keys about ``keys_per_slice`` apart, and its length."""
     draw = uniform_draw(0, "cut", "_key")
-    sample = keys.where(draw < 1 / KEYS_PER_SLICE).distinct().sortWithinPartitions(draw)
+    sample = keys.where(draw < 1 / keys_per_slice).distinct().sortWithinPartitions(draw)
     sampled = sample.select(F.to_json("_key")).take(MAX_SLICES - 1)
     # The empty object is the key of all nulls, which opens the first slice.
     documents = ["{}", *(row[0] for row in sampled)]

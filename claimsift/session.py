@@ -45,9 +45,9 @@ def build_session(
     return spark
 
 
-def apply_scale_options(spark: SparkSession) -> None:
-    """Set those of ``SCALE_OPTIONS`` on which the session's owner has made no choice."""
-    for option, value in SCALE_OPTIONS.items():
+def apply_scale_options(spark: SparkSession, options: Mapping[str, str] = SCALE_OPTIONS) -> None:
+    """Set those of the options on which the session's owner has made no choice."""
+    for option, value in options.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
 

@@ -19,3 +19,7 @@ class StoredPath:
 
     def touch(self) -> None:
         self._files.createNewFile(self._path)
+
+    def qualified(self) -> str:
+        """The path with its scheme and from its root, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
