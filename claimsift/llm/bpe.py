@@ -2,6 +2,7 @@
 
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -15,12 +16,14 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from claimsift.llm.token_automaton import TokenAutomaton
 from claimsift.llm.words import as_lists, byte_lengths, offsets_of, slices
 
 # How byte-level tokenizers split a text into words before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
 
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -127,7 +130,7 @@ def _piece_encoder(
     automaton: TokenAutomaton, ids: list[int], special: Mapping[str, int]
 ) -> Callable[[bytes], bytes]:
     """A function from a piece of text to its ids, packed as 32-bit integers."""
-    follow_arcs, split_words = automaton.encoder(), regex.compile(WORD_PATTERN).findall
+    follow_arcs = automaton.encoder()
     spelled_out = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
     split_special = re.compile(f"({spelled_out or '(?!)'})").split
 
@@ -142,12 +145,20 @@ def _piece_encoder(
             if part in special:
                 packed.append(array("i", [special[part]]).tobytes())
             else:
-                packed.extend(map(encode_word, split_words(part)))
+                packed.extend(map(encode_word, _split_words(part)))
         return b"".join(packed)
 
     return encode_piece
 
 
+def _split_words(text: str) -> list[str]:
+    """Regex engines disagree on the newest characters, so for those the format's own one decides."""
+    if "Cn" in map(unicodedata.category, _BEYOND_LATIN.findall(text)):
+        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:stop] for _, (start, stop) in spans]
+    return _WORD.findall(text)
+
+
 class _ShortKeyCache(dict):
     """Remembers a function's results for short arguments, and starts afresh when it is full."""
 

@@ -15,6 +15,8 @@ from typing import Self
 import numpy as np
 
 START = 0
+# The target of a token that has no arcs, since earlier merges always take its parts first.
+NOWHERE = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,13 +57,18 @@ class TokenAutomaton:
             target[left] = len(gadgets) - 1
             family_end[left] = column[merged]
 
-        gap_offsets, gaps = _flatten(np.array(gadgets), np.unique(target), len(spellings))
+        gadgets = np.array(gadgets)
+        for merged, (pair, is_cut) in enumerate(zip(pairs, _already_lacking(gadgets)), 256):
+            if is_cut or any(target[part] == NOWHERE for part in pair):
+                target[merged] = NOWHERE
+                del label_of[spellings[merged]]
+        gap_offsets, gaps = _flatten(gadgets, np.setdiff1d(target, NOWHERE), len(spellings))
         return cls(spellings, target, column, gap_offsets, gaps, _longest_labels(label_of))
 
     def accepts(self, labels: Sequence[int]) -> bool:
         has_arc = self._arc_test()
         states = [START, *(self.target[label] for label in labels)]
-        return all(map(has_arc, states, labels))
+        return NOWHERE not in states and all(map(has_arc, states, labels))
 
     def encoder(self) -> Callable[[bytes], list[int]]:
         """A function from a word to the labels of the one accepted path that spells it.
@@ -120,6 +127,19 @@ def _number_columns(pairs: list[tuple[int, int]]) -> tuple[list[int], list[int]]
     return column, [start + count for start, count in zip(column, size, strict=True)]
 
 
+def _already_lacking(gadgets: np.ndarray) -> list[bool]:
+    """For each merge (u, v), whether the state after u had lost its arc v before."""
+    copied_from, gap_start, gap_stop = gadgets.T
+    lacking = np.zeros(len(gadgets), bool)
+    states, ancestors = np.arange(1, len(gadgets)), copied_from[1:]
+    while len(states):
+        wanted = gap_start[states]
+        lacking[states[(gap_start[ancestors] <= wanted) & (wanted < gap_stop[ancestors])]] = True
+        inherits = ancestors != START
+        states, ancestors = states[inherits], copied_from[ancestors[inherits]]
+    return lacking[1:].tolist()
+
+
 def _flatten(gadgets: np.ndarray, live: np.ndarray, labels: int) -> tuple[list[int], np.ndarray]:
     """Give each reachable state the merged gaps of all the states that it was copied from."""
     copied_from, gap_start, gap_stop = gadgets.T
