@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import uniform_draw
 from claimsift.operators.feature_matrix import FeatureModel
-from claimsift.operators.learners import Setting, TrainingSet, with_score
+from claimsift.operators.learners import Setting, fit_all
 from claimsift.operators.metrics import scorecards
 from claimsift.operators.ordering import with_rank
+from claimsift.operators.training_set import TrainingSet
 from claimsift.session import run_concurrently
 from claimsift.settings import FOLDS, SEED, RunSettings
 from claimsift.sources.scratch import materialize, never_broadcast
@@ -40,9 +41,16 @@ class Fold:
     train: TrainingSet
     held_out: DataFrame
 
-    def score(self, setting: Setting, seed: int) -> DataFrame:
-        scored = with_score(setting.fit(self.train, seed), self.held_out)
-        return materialize(scored.select(*_LABELLED, F.lit(self.number).alias("fold"), "score"))
+    def score(self, candidates: Sequence[Setting], seed: int) -> DataFrame:
+        """The held-out scores of each ``candidate``, numbered from 0."""
+        fitted = fit_all(candidates, self.train, seed)
+
+        def score_one(place: int) -> DataFrame:
+            tags = (F.lit(place).alias("candidate"), F.lit(self.number).alias("fold"))
+            return materialize(fitted[place].score(self.held_out).select(*_LABELLED, *tags, "score"))
+
+        jobs = [partial(score_one, place) for place in range(len(fitted))]
+        return reduce(DataFrame.union, run_concurrently(self.held_out.sparkSession, jobs))
 
 
 @dataclass(frozen=True)
@@ -97,18 +105,11 @@ class CrossValidation:
 
     def validate(self, candidates: Sequence[Setting]) -> list[Validation]:
         """Fit every candidate on every fold, then rank all their scores in one job."""
-        fits = [(place, fold) for place in range(len(candidates)) for fold in self.folds]
-        scored = run_concurrently(
-            self.folds[0].held_out.sparkSession,
-            [partial(fold.score, candidates[place], self.settings.seed) for place, fold in fits],
-            self.folds[0].train.fits_at_once,
-        )
-        tagged = [
-            rows.withColumn("candidate", F.lit(place))
-            for (place, _), rows in zip(fits, scored, strict=True)
-        ]
-        scores = materialize(reduce(DataFrame.union, tagged))
-        cards = scorecards(scores, ["candidate", "fold"], self.settings.capacity).take(len(fits))
+        jobs = [partial(fold.score, candidates, self.settings.seed) for fold in self.folds]
+        scored = run_concurrently(self.folds[0].held_out.sparkSession, jobs)
+        scores = materialize(reduce(DataFrame.union, scored))
+        cards = scorecards(scores, ["candidate", "fold"], self.settings.capacity)
+        cards = cards.take(len(candidates) * len(self.folds))
         recalls = {(card.candidate, card.fold): card.recall_at_k for card in cards}
         return [
             Validation(

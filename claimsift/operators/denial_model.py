@@ -3,16 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators.attribution import Explainer
+from claimsift.operators.classifiers import KINDS, Classifier, LinearClassifier
 from claimsift.operators.feature_matrix import FeatureModel
-from claimsift.operators.learners import Classifier, with_score
 from claimsift.operators.review import PROBABILITY
-from claimsift.operators.trees import TreeEnsemble, Vote
 from claimsift.schema import CLAIM_SCHEMA, check_schema
 from claimsift.sources.outputs import OutputFolder
 
@@ -31,7 +28,7 @@ class DenialModel:
         """The claims, unchanged, with their probability of denial as ``column``."""
         packed = check_schema(claims, CLAIM_SCHEMA, "claims").withColumn("raw", F.struct("*"))
         examples = self.features.examples(packed, ["raw"], batch_profile)
-        return with_score(self.classifier, examples, column).select("raw.*", column)
+        return self.classifier.score(examples, column).select("raw.*", column)
 
     def save(self, path: str) -> None:
         """Write the model beneath ``path``, replacing one that was saved there before."""
@@ -39,8 +36,9 @@ class DenialModel:
         # Marked as unfinished first, so that old and new parts are never loaded together.
         folder.write_document({"name": self.name, "complete": False}, "description")
         self.features.save(folder.path("features"))
-        PipelineModel([self.classifier]).write().overwrite().save(folder.reserve("classifier"))
-        folder.write_document({"name": self.name, "complete": True}, "description")
+        self.classifier.save(folder, self.features.names)
+        kind = type(self.classifier).__name__
+        folder.write_document({"name": self.name, "kind": kind, "complete": True}, "description")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -48,53 +46,23 @@ class DenialModel:
         description = folder.read_document("description")
         if not description["complete"]:
             raise ValueError(f"saving the model at {path} was never finished")
-        [classifier] = PipelineModel.load(folder.path("classifier")).stages
         features = FeatureModel.load(spark, folder.path("features"))
+        classifier = KINDS[description["kind"]].load(folder, features.names)
         return cls(description["name"], features, classifier)
 
     def coefficients(self) -> dict[str, float]:
         """A linear model's weight for each unscaled feature."""
-        weights = self.classifier.coefficients.toArray().tolist()
-        return dict(zip(self.features.names, weights, strict=True))
+        return dict(zip(self.features.names, self.classifier.coefficients, strict=True))
 
     def explainer(self, train: DataFrame) -> Explainer:
         """Attributions for this model. Only a linear one reads ``train``, for its feature means."""
         names = self.features.names
-        if isinstance(self.classifier, LogisticRegressionModel):
+        if isinstance(self.classifier, LinearClassifier):
             means = self.features.transform(train).agg(*map(F.avg, names)).first()
             return Explainer.of_linear(self.coefficients(), self.classifier.intercept, means)
-        boosted = isinstance(self.classifier, GBTClassificationModel)
-        vote = Vote.SUM_OF_LOG_ODDS if boosted else Vote.MEAN_PROBABILITY
-        return Explainer.of_trees(TreeEnsemble.load(self.tree_nodes(), self.name, vote, names))
+        return Explainer.of_trees(self.classifier.trees(self.features.spark, names))
 
     def tree_nodes(self) -> DataFrame:
-        """A forest or boosted model as a node table, read from Spark ML's saved form of it."""
+        """A forest or boosted model in the form of the table ``saved_trees``."""
         spark = self.features.spark
-        saved = OutputFolder(spark).path("trees")
-        self.classifier.save(saved)
-        nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-
-        statistics = F.col("impurityStats")
-        if isinstance(self.classifier, GBTClassificationModel):
-            # Spark ML's margin is half the log-odds.
-            weight = 2 * F.get(F.lit(self.classifier.treeWeights), "treeID")
-            cover, value = statistics[0], weight * F.col("prediction")
-        else:
-            cover = statistics[0] + statistics[1]
-            value = statistics[1] / cover
-
-        is_leaf, own = F.col("leftChild") < 0, F.col("id")
-        root = F.shiftleft(F.col("treeID").cast("long"), 32)
-        feature = F.get(F.lit(list(self.features.names)), "split.featureIndex")
-        return nodes.select(
-            (root + own).alias("node_id"),
-            root.alias("tree_id"),
-            F.lit(self.name).alias("model_name"),
-            is_leaf.cast("int").alias("is_leaf"),
-            F.when(is_leaf, "").otherwise(feature).alias("feature"),
-            F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-            (root + F.when(is_leaf, own).otherwise(F.col("leftChild"))).alias("left_id"),
-            (root + F.when(is_leaf, own).otherwise(F.col("rightChild"))).alias("right_id"),
-            cover.alias("cover"),
-            value.alias("node_value"),
-        )
+        return self.classifier.trees(spark, self.features.names).nodes(spark, self.name)

@@ -12,9 +12,10 @@ from claimsift.operators.cross_validation import CrossValidation
 from claimsift.operators.denial_model import DenialModel
 from claimsift.operators.families import Family
 from claimsift.operators.feature_matrix import FeatureModel
-from claimsift.operators.learners import Setting, TrainingSet, with_score
+from claimsift.operators.learners import Setting, fit_all
 from claimsift.operators.selection import BASE, OVERSAMPLED, TUNED
 from claimsift.operators.tallies import denial_rate, tally
+from claimsift.operators.training_set import TrainingSet
 from claimsift.operators.tuning import Search
 from claimsift.schema import HELD_OUT_SPLITS, TRAIN
 from claimsift.session import run_concurrently
@@ -49,13 +50,8 @@ class Experiment:
 
     def fit(self, named: Mapping[str, Setting], examples: DataFrame) -> list[DenialModel]:
         """Fit one model per named setting on the same examples, side by side."""
-        train = TrainingSet.of(examples)
-
-        def fit_one(name: str) -> DenialModel:
-            return DenialModel(name, self.features, named[name].fit(train, self.settings.seed))
-
-        fits = [partial(fit_one, name) for name in named]
-        return run_concurrently(self.features.spark, fits, train.fits_at_once)
+        fitted = fit_all(list(named.values()), TrainingSet.of(examples), self.settings.seed)
+        return [DenialModel(n, self.features, own) for n, own in zip(named, fitted, strict=True)]
 
     def fit_baselines(self, families: Sequence[Family]) -> list[DenialModel]:
         named = {f"{family.name}_{BASE}": family.baseline for family in families}
@@ -85,7 +81,7 @@ class Experiment:
         examples = spread(materialize(self.features.examples(claims, _LABELLED)))
 
         def score_one(model: DenialModel) -> DataFrame:
-            scored = with_score(model.classifier, examples)
+            scored = model.classifier.score(examples)
             return materialize(scored.select(F.lit(model.name).alias("model_name"), "*"))
 
         jobs = [partial(score_one, model) for model in models]

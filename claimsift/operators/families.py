@@ -26,10 +26,6 @@ def log_uniform(low: float, high: float) -> Range:
     return lambda random: math.exp(random.uniform(math.log(low), math.log(high)))
 
 
-def log_whole(low: int, high: int) -> Range:
-    return lambda random: round(log_uniform(low, high)(random))
-
-
 def one_of(*choices: Any) -> Range:
     return lambda random: random.choice(choices)
 
@@ -53,15 +49,10 @@ class Family:
         )
 
 
-# Spark's trees have no penalty on leaf values. A leaf budget and a minimum gain take its place in
-# keeping deep trees from memorising the training rows.
-_LEAF_BUDGET = {"max_leaves": log_whole(15, 500)}
 _BOOSTING = {
     "learning_rate": log_uniform(0.01, 0.3),
     "row_share": uniform(0.5, 1.0),
     "feature_share": uniform(0.4, 1.0),
-    "min_gain": log_uniform(0.005, 0.05),
-    **_LEAF_BUDGET,
 }
 
 LINEAR = Family("linear", LogisticSetting(), {"c_value": log_uniform(0.001, 100)})
@@ -73,22 +64,32 @@ FOREST = Family(
         "max_depth": whole(5, 20),
         "min_leaf_rows": whole(1, 20),
         "feature_rule": one_of("sqrt", "log2", "0.3", "0.5"),
-        **_LEAF_BUDGET,
     },
 )
 LEAFBOOST = Family(
     "leafboost",
-    BoostSetting(row_share=1.0),
+    BoostSetting(row_share=1.0, min_leaf_rows=20, min_leaf_weight=0.001, l2_penalty=0.0),
     {
         "rounds": whole(100, 700),
         "max_depth": whole(3, 20),
         "min_leaf_rows": whole(5, 100),
+        "max_leaves": whole(15, 500),
+        "l1_penalty": log_uniform(1e-8, 10),
+        "l2_penalty": log_uniform(1e-8, 10),
         **_BOOSTING,
     },
 )
 DEPTHBOOST = Family(
     "depthboost",
     BoostSetting(),
-    {"rounds": whole(100, 600), "max_depth": whole(2, 20), **_BOOSTING},
+    {
+        "rounds": whole(100, 600),
+        "max_depth": whole(2, 20),
+        "min_leaf_weight": whole(1, 20),
+        "min_gain": log_uniform(1e-8, 5),
+        "l1_penalty": log_uniform(1e-8, 5),
+        "l2_penalty": log_uniform(1e-8, 5),
+        **_BOOSTING,
+    },
 )
 FAMILIES = (LINEAR, FOREST, LEAFBOOST, DEPTHBOOST)

@@ -1,118 +1,54 @@
-"""The three kinds of classifier, each a setting that fits itself with Spark ML's own learner."""
+"""The settings of the three kinds of classifier, and fitting many of them on the same rows."""
 
 import json
-import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 from typing import Any, Self
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from claimsift.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from pyspark.ml.classification import RandomForestClassifier
 
-Classifier = ProbabilisticClassificationModel
+from claimsift.operators.boosting import Recipe, boost
+from claimsift.operators.classifiers import (
+    BoostedClassifier,
+    Classifier,
+    ForestClassifier,
+    LinearClassifier,
+)
+from claimsift.operators.logistic import NewtonFit, run_newton
+from claimsift.operators.training_set import MAX_ROWS_PER_TASK, TrainingSet
+from claimsift.operators.tree_shapes import TreeLimits
+from claimsift.session import SharedRoom, run_concurrently
 
 MAX_TREE_DEPTH = 30
 FEATURE_RULES = ("sqrt", "log2", "all")
 
-MAX_ROWS_PER_TASK = 250_000
-# A fit is many short jobs, so a task needs enough rows to be worth starting. That takes fewest in
-# a forest, where one pass sends each row down hundreds of trees.
-FOREST_ROWS_PER_TASK = 2_000
-BOOST_ROWS_PER_TASK = 10_000
-LINEAR_ROWS_PER_TASK = 75_000
+# Every running learner caches a copy of its rows. All of them, whichever threads have started
+# them, share room for so many rows per core of the cluster.
+_CACHED_ROWS_PER_CORE = 2.5 * MAX_ROWS_PER_TASK
+_CACHE = SharedRoom()
 
 
 class UnsupportedSettingError(ValueError):
     """A setting that the learner cannot honour. None is ever ignored or quietly adjusted."""
 
 
-def class_weights(train: DataFrame) -> DataFrame:
-    """Per label: its rows, and the weights that balance the classes or lift denials to par."""
-    sizes = train.groupBy("is_denied").agg(F.count("*").alias("row_count"))
-    both = sizes.agg(
-        F.collect_list(F.struct("is_denied", "row_count")).alias("classes"),
-        F.sum("row_count").alias("total"),
-    )
-    return both.select("total", F.inline("classes")).selectExpr(
-        "is_denied",
-        "row_count",
-        "row_count / total AS class_share",
-        "total / (2 * row_count) AS balanced_weight",
-        "if(is_denied = 1, (total - row_count) / row_count, 1D) AS boost_weight",
-    )
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Stored rows with ``is_denied`` and a ``features`` array, and how many each class has."""
-
-    rows: DataFrame
-    accepted: int
-    denied: int
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> Self:
-        """Deal examples evenly into partitions, in a fixed order so that seeded fits repeat."""
-        label = F.col("is_denied")
-        accepted, denied = examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
-        if not accepted or not denied:
-            raise ValueError(f"training needs both labels: {accepted} accepted, {denied} denied")
-        total, cores = accepted + denied, examples.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            math.ceil(total / MAX_ROWS_PER_TASK),
-            min(cores, math.ceil(total / FOREST_ROWS_PER_TASK)),
-        )
-        dealt = examples.select("is_denied", "features").repartition(partitions)
-        return cls(materialize(dealt.sortWithinPartitions("features", label)), accepted, denied)
-
-    @property
-    def size(self) -> int:
-        return self.accepted + self.denied
-
-    @property
-    def fits_at_once(self) -> int:
-        """Each fit caches its own copy of the rows, so only small sets are fitted side by side."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(cores * MAX_ROWS_PER_TASK / self.size)
-
-    @property
-    def class_ratio(self) -> float:
-        return self.accepted / self.denied
-
-    def weighted(self, accepted: float, denied: float, rows_per_task: int) -> DataFrame:
-        """The rows under Spark ML's column names, with one weight for each class."""
-        return self.rows.coalesce(math.ceil(self.size / rows_per_task)).select(
-            array_to_vector(F.col("features")).alias("features"),
-            F.col("is_denied").alias("label"),
-            F.when(F.col("is_denied") == 1, denied).otherwise(accepted).alias("weight"),
-        )
-
-    def balanced(self, rows_per_task: int) -> DataFrame:
-        """``weighted`` so that each class weighs half the number of rows."""
-        half = self.size / 2
-        return self.weighted(half / self.accepted, half / self.denied, rows_per_task)
-
-
 @dataclass(frozen=True)
 class Setting(ABC):
     """All that determines a fit, apart from the rows and the seed."""
 
+    # Whether the learner fits any number of settings in the same passes over the rows.
+    shares_passes = True
+
+    @classmethod
     @abstractmethod
+    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+        """Train one classifier per setting on the cluster."""
+
     def fit(self, train: TrainingSet, seed: int) -> Classifier:
-        """Train a classifier on the cluster."""
+        return fit_all([self], train, seed)[0]
 
     def with_values(self, values: Mapping[str, Any]) -> Self:
         """This setting with some values replaced."""
@@ -134,16 +70,33 @@ class Setting(ABC):
                 raise UnsupportedSettingError(f"cannot honour {name}={getattr(self, name)!r}")
 
 
+def fit_all(settings: Sequence[Setting], train: TrainingSet, seed: int) -> list[Classifier]:
+    """One classifier per setting, in order, fitted side by side as far as memory allows."""
+    spark = train.rows.sparkSession
+    room = math.ceil(spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE)
+    batches: dict[object, list[Setting]] = {}
+    for setting in dict.fromkeys(settings):
+        batches.setdefault(type(setting) if setting.shares_passes else setting, []).append(setting)
+
+    def fit(batch: list[Setting]) -> list[tuple[Setting, Classifier]]:
+        with _CACHE.occupied(train.size, room):
+            return list(zip(batch, batch[0].fit_together(batch, train, seed), strict=True))
+
+    results = run_concurrently(spark, [partial(fit, batch) for batch in batches.values()])
+    fitted = dict(pair for pairs in results for pair in pairs)
+    return [fitted[setting] for setting in settings]
+
+
 @dataclass(frozen=True, kw_only=True)
 class LogisticSetting(Setting):
     """Class-balanced logistic regression with an L2 penalty of 1 / ``c_value`` on raw features.
 
-    The fit has converged when the objective stops falling by more than the relative ``tolerance``.
+    The fit has converged when a step promises less than the relative ``tolerance`` of the objective.
     """
 
     c_value: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-7
 
     def __post_init__(self) -> None:
         self._require(
@@ -152,56 +105,36 @@ class LogisticSetting(Setting):
             tolerance=self.tolerance >= 0,
         )
 
-    def fit(self, train: TrainingSet, seed: int) -> Classifier:
-        # Spark ML averages the loss over the weights, which add up to the number of rows.
-        learner = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (self.c_value * train.size),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        return learner.fit(train.balanced(LINEAR_ROWS_PER_TASK))
+    @classmethod
+    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+        fits = [NewtonFit(1 / s.c_value, s.max_iterations + 1, s.tolerance) for s in settings]
+        run_newton(train, fits)
+        return [LinearClassifier(float(f.terms[0]), tuple(f.terms[1:].tolist())) for f in fits]
 
 
 @dataclass(frozen=True, kw_only=True)
 class TreeSetting(Setting):
-    """Limits on each tree.
-
-    ``max_leaves`` is kept by giving every leaf at least 1 / ``max_leaves`` of the weight, so it
-    bounds the model's size however many rows there are.
-    """
+    """Limits on each tree."""
 
     max_depth: int
     min_leaf_rows: int | None = None
-    max_leaves: int | None = None
 
     def __post_init__(self) -> None:
         self._require(
             max_depth=1 <= self.max_depth <= MAX_TREE_DEPTH,
             min_leaf_rows=self.min_leaf_rows is None or self.min_leaf_rows >= 1,
-            max_leaves=self.max_leaves is None or self.max_leaves > 2,
         )
 
-    def _tree_options(self, row_share: float, seed: int) -> dict[str, Any]:
-        # Spark ML measures a leaf against the weight of all rows, not of those that a tree samples.
-        return {
-            "weightCol": "weight",
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows or 1,
-            "minWeightFractionPerNode": row_share / self.max_leaves if self.max_leaves else 0.0,
-            "subsamplingRate": row_share,
-            "seed": seed,
-        }
-
 
 @dataclass(frozen=True, kw_only=True)
 class ForestSetting(TreeSetting):
-    """A class-balanced random forest.
+    """A class-balanced random forest, fitted by Spark ML.
 
     ``feature_rule`` says how many features a split tries: one of ``FEATURE_RULES``, or a share.
     """
 
+    shares_passes = False
+
     max_depth: int = 8
     min_leaf_rows: int | None = 5
     tree_count: int = 500
@@ -216,25 +149,33 @@ class ForestSetting(TreeSetting):
             feature_rule=is_share or self.feature_rule in FEATURE_RULES,
         )
 
-    def fit(self, train: TrainingSet, seed: int) -> Classifier:
-        learner = RandomForestClassifier(
-            numTrees=self.tree_count,
-            featureSubsetStrategy=self.feature_rule,
-            cacheNodeIds=True,
-            **self._tree_options(1.0, seed),
+    @classmethod
+    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+        learners = (
+            RandomForestClassifier(
+                numTrees=setting.tree_count,
+                maxDepth=setting.max_depth,
+                minInstancesPerNode=setting.min_leaf_rows or 1,
+                featureSubsetStrategy=setting.feature_rule,
+                weightCol="weight",
+                cacheNodeIds=True,
+                seed=seed,
+            )
+            for setting in settings
         )
-        return learner.fit(train.balanced(FOREST_ROWS_PER_TASK))
+        return [ForestClassifier(learner.fit(train.balanced())) for learner in learners]
 
 
 @dataclass(frozen=True, kw_only=True)
 class BoostSetting(TreeSetting):
-    """Gradient-boosted trees on logistic loss.
+    """Gradient-boosted trees on logistic loss; all ``rounds`` are always run.
 
-    Each tree sees ``row_share`` of the rows and each split ``feature_share`` of the features.
-    Denials weigh ``denial_weight``, by default the ratio of accepted to denied rows.
+    Each tree sees ``row_share`` of the rows and ``feature_share`` of the features. Denials weigh
+    ``denial_weight``, by default the ratio of accepted to denied rows.
 
-    Without ``min_gain`` all ``rounds`` are run. With it, a split must lower the residuals' variance
-    by that much, and boosting ends early once a tree can no longer lower the training loss.
+    A tree keeps its best splits up to ``max_leaves``. A leaf needs ``min_leaf_weight`` of the loss's
+    second derivative, and a split must save more than half of ``min_gain`` in loss. The two
+    penalties are on the leaf values.
     """
 
     max_depth: int = 5
@@ -243,7 +184,11 @@ class BoostSetting(TreeSetting):
     row_share: float = 0.8
     feature_share: float = 0.8
     denial_weight: float | None = None
-    min_gain: float | None = None
+    max_leaves: int | None = None
+    min_leaf_weight: float = 1.0
+    min_gain: float = 0.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 1.0
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -253,33 +198,30 @@ class BoostSetting(TreeSetting):
             row_share=0 < self.row_share <= 1,
             feature_share=0 < self.feature_share <= 1,
             denial_weight=self.denial_weight is None or self.denial_weight > 0,
-            min_gain=self.min_gain is None or self.min_gain > 0,
+            max_leaves=self.max_leaves is None or self.max_leaves >= 2,
+            min_leaf_weight=self.min_leaf_weight >= 0,
+            min_gain=self.min_gain >= 0,
+            l1_penalty=self.l1_penalty >= 0,
+            l2_penalty=self.l2_penalty >= 0,
         )
 
     def after_oversampling(self) -> Self:
         return replace(self, denial_weight=1.0)
 
-    def fit(self, train: TrainingSet, seed: int) -> Classifier:
-        learner = GBTClassifier(
-            maxIter=self.rounds,
-            stepSize=self.learning_rate,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_options(self.row_share, seed),
+    @classmethod
+    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+        forests, edges = boost(train, [s.recipe(train.class_ratio, seed) for s in settings])
+        return [BoostedClassifier.of(trees, edges) for trees in forests]
+
+    def recipe(self, class_ratio: float, seed: int) -> Recipe:
+        limits = TreeLimits(
+            max_depth=self.max_depth,
+            max_leaves=self.max_leaves,
+            min_rows=self.min_leaf_rows or 1,
+            min_curvature=self.min_leaf_weight,
+            min_gain=self.min_gain,
+            l1_penalty=self.l1_penalty,
+            l2_penalty=self.l2_penalty,
         )
-        denial_weight = float(self.denial_weight or train.class_ratio)
-        rows = train.weighted(1.0, denial_weight, BOOST_ROWS_PER_TASK)
-        if self.min_gain is None:
-            return learner.fit(rows)
-        # Spark ML watches the loss of marked rows only, so every row is also passed as one.
-        watched = rows.withColumn("watched", F.explode(F.lit([False, True])))
-        learner.setMinInfoGain(self.min_gain).setValidationIndicatorCol("watched")
-        model = learner.fit(watched, {learner.validationTol: 1e-9})
-        logger.info("boosting kept %d of at most %d trees", model.getNumTrees, self.rounds)
-        return model
-
-
-def with_score(classifier: Classifier, examples: DataFrame, name: str = "score") -> DataFrame:
-    """Replace the examples' ``features`` array by the classifier's probability of denial."""
-    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
-    probability = vector_to_array(F.col("probability"))[1].alias(name)
-    return classifier.transform(vectors).select(*examples.drop("features").columns, probability)
+        shares, weight = (self.row_share, self.feature_share), self.denial_weight or class_ratio
+        return Recipe(self.rounds, self.learning_rate, *shares, weight, limits, seed)

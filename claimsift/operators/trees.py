@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.vectors import to_matrix
@@ -44,12 +44,16 @@ class TreeEnsemble:
 
     @classmethod
     def load(cls, nodes: DataFrame, name: str, vote: Vote, available: Sequence[str]) -> Self:
-        """Fetch one model from a node table and check that it splits on available features only."""
+        """Fetch one model from a node table of unknown size."""
         table = nodes.where(F.col("model_name") == name).limit(MAX_NODES + 1).toArrow()
         if not 0 < table.num_rows <= MAX_NODES:
             raise ValueError(f"model {name!r} must have between 1 and {MAX_NODES} stored nodes")
-        own = table.to_pandas().set_index("node_id").sort_index()
+        return cls.of_nodes(table, name, vote, available)
 
+    @classmethod
+    def of_nodes(cls, table: pa.Table, name: str, vote: Vote, available: Sequence[str]) -> Self:
+        """Check that one model's nodes are whole and split on available features only."""
+        own = table.to_pandas().set_index("node_id").sort_index()
         is_leaf = own["is_leaf"].to_numpy() == 1
         features = sorted(set(own["feature"][~is_leaf]))
         if unknown := [feature for feature in features if feature not in available]:
@@ -73,12 +77,28 @@ class TreeEnsemble:
             value=own["node_value"].to_numpy(),
         )
 
+    def nodes(self, spark: SparkSession, name: str) -> DataFrame:
+        """The model as a node table, which ``load`` reads back."""
+        count = len(self.value)
+        table = {
+            "node_id": np.arange(count),
+            "tree_id": self._root_of_each_node(),
+            "is_leaf": self.is_leaf.astype(np.int32),
+            "feature": pa.array(["", *self.features]).take((self.feature + 1) * ~self.is_leaf),
+            "threshold": self.threshold,
+            "left_id": self.children[:, 0],
+            "right_id": self.children[:, 1],
+            "cover": self.cover,
+            "node_value": self.value,
+        }
+        return spark.createDataFrame(pa.table(table)).withColumn("model_name", F.lit(name))
+
     def inputs(self) -> Column:
         """The features that the model splits on, as one array."""
         return F.array(*self.features).cast("array<double>")
 
-    def probability(self) -> Column:
-        """The probability of denial for each row of a feature matrix.
+    def probability(self, inputs: Column | None = None) -> Column:
+        """The probability of denial for each row of a feature matrix, or of ready ``inputs``.
 
         As nested ``CASE`` expressions, a few thousand nodes already outgrow the JVM's method size,
         so whole Arrow batches descend the trees instead.
@@ -88,11 +108,18 @@ class TreeEnsemble:
         def leaf_total(vectors: pa.Array) -> pa.Array:
             return pa.array(self._leaf_total(to_matrix(vectors)))
 
-        total = leaf_total(self.inputs())
+        total = leaf_total(self.inputs() if inputs is None else inputs)
         if self.vote is Vote.MEAN_PROBABILITY:
             return total / len(self.roots)
         return 1 / (1 + F.exp(-total))
 
+    def _root_of_each_node(self) -> np.ndarray:
+        root, level = np.arange(len(self.value)), self.roots
+        while len(level := level[~self.is_leaf[level]]):
+            root[self.children[level]] = root[level, None]
+            level = self.children[level].ravel()
+        return root
+
     def _leaf_total(self, matrix: np.ndarray) -> np.ndarray:
         """Adds tree after tree, so that equal leaves give identical totals in any batch."""
         rows, width = matrix.shape

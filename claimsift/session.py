@@ -1,7 +1,9 @@
 """Session options, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,14 +54,32 @@ def apply_scale_options(spark: SparkSession, options: Mapping[str, str] = SCALE_
             spark.conf.set(option, value)
 
 
-def run_concurrently(
-    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs together, so that small stages share the cluster.
 
     Results come back in the order of ``jobs``. The first failure is raised, and jobs that have not
     started by then are dropped.
     """
-    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         tagged = [inheritable_thread_target(spark)(job) for job in jobs]
         return list(pool.map(lambda job: job(), tagged))
+
+
+class SharedRoom:
+    """Lets jobs in while their sizes fit together. One that is too large for it runs alone."""
+
+    def __init__(self) -> None:
+        self._changed = Condition()
+        self._used = 0
+
+    @contextmanager
+    def occupied(self, size: int, room: int) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: not self._used or self._used + size <= room)
+            self._used += size
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._used -= size
+                self._changed.notify_all()

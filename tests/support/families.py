@@ -10,7 +10,7 @@ QUICK_FOREST = Family(
 QUICK_LEAFBOOST = Family(
     "leafboost",
     BoostSetting(rounds=3, max_depth=2, row_share=1.0),
-    {"min_gain": log_uniform(0.001, 0.01)},
+    {"max_leaves": whole(2, 4)},
 )
 QUICK_DEPTHBOOST = Family(
     "depthboost", BoostSetting(rounds=3, max_depth=3), {"learning_rate": log_uniform(0.01, 0.3)}
