@@ -16,6 +16,7 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 # The time of a change, null being oldest, and its number, which breaks ties.
 FEED_ORDER = ("changed_at", "feed_id")
 DECISION_ORDER = ("decided_at", "decision_id")
+DECISION_COLUMNS = ("is_denied", "denial_reason")
 
 
 def once_per_claim(rows: DataFrame) -> DataFrame:
@@ -44,6 +45,16 @@ def as_merge_target(claims: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def rebase(stored: DataFrame, start: DataFrame, changed: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Carry the changes that a merged table has taken over to the ``start`` of a newer base table.
+
+    A change sets the columns ``changed``. Stored claims that the base lacks stay as they are.
+    """
+    taken = stored.dropna(subset=order[-1]).select(*dict.fromkeys(["claim_id", *changed, *order]))
+    others = stored.join(start, "claim_id", "left_anti")
+    return _apply_newer(start, taken, order, "left").unionByName(others)
+
+
 def merge_corrections(target: DataFrame, feed: DataFrame) -> DataFrame:
     """Replace claims by their latest whole version in the feed, and add the feed's new claims."""
     versions = feed.dropna(subset="claim_id").select(*CLAIM_COLUMNS, *FEED_ORDER)
@@ -53,7 +64,7 @@ def merge_corrections(target: DataFrame, feed: DataFrame) -> DataFrame:
 def merge_decisions(target: DataFrame, current: DataFrame, decisions: DataFrame) -> DataFrame:
     """Relabel history claims by their latest decision, and add decided current claims to train."""
     made = decisions.dropna(subset="is_denied")
-    outcomes = made.select("claim_id", "is_denied", "denial_reason", *DECISION_ORDER)
+    outcomes = made.select("claim_id", *DECISION_COLUMNS, *DECISION_ORDER)
     latest = latest_per_claim(outcomes, DECISION_ORDER)
     newly_decided = current.join(latest, "claim_id").join(target, "claim_id", "left_anti")
     added = newly_decided.withColumns({"split": F.lit(TRAIN), "merge_action": F.lit(INSERTED)})

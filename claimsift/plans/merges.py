@@ -1,12 +1,16 @@
 """Jobs that upsert corrections and decisions into stored copies of the batch and the history.
 
-Each run writes a new version of the stored table, so a stopped run leaves the last one readable.
+Each run writes a new version of the stored table, so a stopped run leaves the last one readable. It
+starts from the base table as that is now, with all changes that earlier runs have merged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators import merging
+from claimsift.schema import CLAIM_COLUMNS
 from claimsift.session import run_concurrently
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import Tables
@@ -20,11 +24,12 @@ def merge_claim_corrections(
     tables, outputs = Tables(spark, data_dir), OutputFolder(spark, output_dir)
     feed, start = tables.feed(), merging.as_merge_target(tables.current(), merging.FEED_ORDER)
     stored = VersionedTable(spark, outputs.path("current_claims"), start.schema)
+    target = _resumed(stored, start, CLAIM_COLUMNS, merging.FEED_ORDER)
     nameless = feed.where(F.col("claim_id").isNull()).dropDuplicates(["feed_id"])
     merged, _ = run_concurrently(
         spark,
         [
-            lambda: stored.write(merging.merge_corrections(_latest_or(stored, start), feed)),
+            lambda: stored.write(merging.merge_corrections(target, feed)),
             lambda: outputs.write_table(nameless, "versions_without_claim_id"),
         ],
     )
@@ -39,7 +44,7 @@ def merge_decisions_into_history(
     current, decisions = tables.current(), tables.decisions()
     start = merging.history_as_target(tables.history())
     stored = VersionedTable(spark, outputs.path("claims_history"), start.schema)
-    target = _latest_or(stored, start)
+    target = _resumed(stored, start, merging.DECISION_COLUMNS, merging.DECISION_ORDER)
     unmatched = merging.unmatched_decisions(decisions, current, target)
     merged, _ = run_concurrently(
         spark,
@@ -51,5 +56,7 @@ def merge_decisions_into_history(
     return merged.drop(*merging.DECISION_ORDER)
 
 
-def _latest_or(stored: VersionedTable, start: DataFrame) -> DataFrame:
-    return stored.read_latest() if stored.exists() else start
+def _resumed(
+    stored: VersionedTable, start: DataFrame, changed: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    return merging.rebase(stored.read_latest(), start, changed, order) if stored.exists() else start

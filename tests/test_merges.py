@@ -39,6 +39,17 @@ def test_late_repeated_and_interrupted_merges_end_the_same(
     assert_same_rows(first, run_sql(statement, tmp_path / "newer"))
 
 
+@pytest.mark.parametrize(("job", "changes", "stored", "statement"), MERGES, ids=["feed", "labels"])
+def test_a_rerun_on_grown_base_tables_equals_a_fresh_run(
+    spark, awkward_dir, tmp_path, job, changes, stored, statement
+):
+    deliver(tmp_path, changes, pq.read_table(f"{awkward_dir}/{changes}.parquet"))
+    for table in ("current_claims", "claims_history"):
+        deliver(tmp_path, table, pq.read_table(f"{awkward_dir}/{table}.parquet")[::2])
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path / "out")), run_sql(statement, awkward_dir))
+
+
 def test_changes_that_match_no_claim_are_set_aside(spark, awkward_dir, tmp_path):
     merges.merge_claim_corrections(spark, awkward_dir, str(tmp_path))
     merges.merge_decisions_into_history(spark, awkward_dir, str(tmp_path))
