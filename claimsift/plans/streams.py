@@ -16,7 +16,7 @@ from claimsift.sources.tables import Tables
 from claimsift.streaming.base import read_table_stream
 from claimsift.streaming.counts import DailyGapCounts, LiveTargetEncoding
 from claimsift.streaming.revised_totals import LivePayerProfile, RealizedCapture
-from claimsift.streaming.scoring import FeedScorer
+from claimsift.streaming.scoring import FeedScorer, ScoringRule
 from claimsift.streaming.worklist import Worklist
 
 
@@ -27,15 +27,15 @@ def stream_score_claims(
     capacity: float = REVIEW_CAPACITY,
 ) -> DataFrame:
     """Score every version in the feed, flagging at the stored model's validation threshold."""
-    tables = Tables(spark, data_dir)
-    models = StoredModels.open(tables, SCORING_MODEL)
-    validation = models.score(distinct_claims(tables, VALIDATION), batch_profile=False)
-    scorer = FeedScorer(
-        OutputFolder(spark, output_dir).folder("feed_scores"),
-        models.features,
-        models.trees[SCORING_MODEL],
-        review.batch_threshold(validation, capacity),
-    )
+
+    def prepare_rule() -> ScoringRule:
+        tables = Tables(spark, data_dir)
+        models = StoredModels.open(tables, SCORING_MODEL)
+        validation = models.score(distinct_claims(tables, VALIDATION), batch_profile=False)
+        threshold = review.batch_threshold(validation, capacity)
+        return ScoringRule(models.features, models.trees[SCORING_MODEL], threshold)
+
+    scorer = FeedScorer(OutputFolder(spark, output_dir).folder("feed_scores"), prepare_rule)
     return scorer.catch_up(_feed(spark, data_dir))
 
 

@@ -26,9 +26,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> Iterator[int]:
         """The complete versions, newest first; optionally only those before a given one."""
-        names = StoredPath(self.spark, self.path).child_names()
-        started = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        for version in sorted(started, reverse=True):
+        for version in self._started():
             if (before is None or version < before) and self._marker(version).exists():
                 yield version
 
@@ -48,8 +46,9 @@ class VersionedTable:
         return self.read(islice(self.versions(before), 1))
 
     def read_all(self) -> DataFrame:
-        """The rows of all versions together."""
-        return self.read(self.versions())
+        """The rows of all versions together. One is begun only once those before it are whole."""
+        latest = next(self.versions(), -1)
+        return self.read(version for version in self._started() if version <= latest)
 
     def read(self, versions: Iterable[int]) -> DataFrame:
         folders = [self._folder(version) for version in versions]
@@ -57,6 +56,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _started(self) -> list[int]:
+        names = StoredPath(self.spark, self.path).child_names()
+        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+        return sorted(numbers, reverse=True)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
 

@@ -1,9 +1,11 @@
 """What the streaming jobs share: their source, their restart rules and a log of rows per claim."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -27,6 +29,27 @@ def read_table_stream(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, the rows whose numeric key is in the same Arrow batch or the last.
+
+    A key that fills much of a task's input is in all its batches, so the task passes on one copy.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = np.zeros(0, np.int64)
+        for batch in batches:
+            keys, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first[~np.isin(keys, recent)])
+            recent = keys
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
+def once_per_version(stream: DataFrame) -> DataFrame:
+    """Each ``feed_id`` once. Spark's own step would send all copies of one to a single task."""
+    return thin_copies(stream, "feed_id").dropDuplicates(["feed_id"])
+
+
 class StreamJob(ABC):
     """A stream that maintains a table inside its own folder, beside its checkpoint.
 

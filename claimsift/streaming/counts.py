@@ -7,7 +7,7 @@ from claimsift.functions import gaps
 from claimsift.operators import encoding
 from claimsift.schema import CATEGORY_COLUMNS, TRAIN
 from claimsift.sources.outputs import OutputFolder
-from claimsift.streaming.base import StreamJob
+from claimsift.streaming.base import StreamJob, once_per_version
 
 LATE_AFTER_HOURS = 24
 GAP_COUNTS = {
@@ -36,16 +36,16 @@ class DailyGapCounts(StreamJob):
         # Plain arithmetic on instants, so that the session's time zone does not matter.
         day = F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int")
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-        return (
-            stream.dropna(subset=["claim_id", "changed_at"])
-            .dropDuplicates(["feed_id"])
-            .groupBy(F.date_from_unix_date(day).alias("change_day"), "payer_type")
-            .agg(
-                F.count("*").alias("versions"),
-                *(F.count_if(gap()).alias(name) for name, gap in GAP_COUNTS.items()),
-                F.count_if(delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("late_versions"),
-            )
+        marks = {name: gap() for name, gap in GAP_COUNTS.items()}
+        marks["late_versions"] = delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR
+        marked = stream.dropna(subset=["claim_id", "changed_at"]).select(
+            "feed_id",
+            F.date_from_unix_date(day).alias("change_day"),
+            "payer_type",
+            *(mark.alias(name) for name, mark in marks.items()),
         )
+        days = once_per_version(marked).groupBy("change_day", "payer_type")
+        return days.agg(F.count("*").alias("versions"), *(F.count_if(n).alias(n) for n in marks))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(batch, batch_id)

@@ -1,33 +1,64 @@
 """Score each version of a claim as it arrives."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.risk import reaches, risk_tier
 from claimsift.operators.feature_matrix import FeatureModel
 from claimsift.operators.review import PROBABILITY
-from claimsift.operators.trees import TreeEnsemble
+from claimsift.operators.trees import TreeEnsemble, Vote
 from claimsift.schema import FEED_SCHEMA
+from claimsift.session import run_concurrently
+from claimsift.sources.filesystem import StoredPath
 from claimsift.sources.outputs import OutputFolder
-from claimsift.streaming.base import StreamJob
+from claimsift.streaming.base import StreamJob, once_per_version
+
+
+@dataclass(frozen=True)
+class ScoringRule:
+    """The train lookups, the model and the review threshold that a stream scores with."""
+
+    features: FeatureModel
+    model: TreeEnsemble
+    threshold: float | None
+
+    @classmethod
+    def kept_in(cls, folder: OutputFolder, prepare: Callable[[], Self]) -> Self:
+        """The rule stored in the folder. Only if there is none is one prepared, and stored."""
+        spark, marker = folder.spark, StoredPath(folder.spark, folder.path("_COMPLETE"))
+        if marker.exists():
+            features = FeatureModel.load(spark, folder.path("features"))
+            nodes, stored = spark.read.parquet(folder.path("trees")), folder.read_document("rule")
+            model = TreeEnsemble.load(nodes, "model", Vote(stored["vote"]), features.names)
+            return cls(features, model, stored["threshold"])
+
+        rule = prepare()
+        description = {"vote": rule.model.vote.value, "threshold": rule.threshold}
+        writes = [
+            lambda: rule.features.save(folder.path("features")),
+            lambda: folder.write_table(rule.model.nodes(spark, "model"), "trees"),
+            lambda: folder.write_document(description, "rule"),
+        ]
+        run_concurrently(spark, writes)
+        marker.touch()
+        return rule
 
 
 class FeedScorer(StreamJob):
     """Appends each version once, and its score, and sets aside the versions that name no claim.
 
-    The model, the train lookups and the threshold are fixed beforehand, so a score does not depend
-    on which other claims share its micro-batch.
+    The rule is prepared on the first run and kept beside the checkpoint. A score thus depends
+    neither on the other claims in its micro-batch, nor on what has happened to the history since.
     """
 
-    def __init__(
-        self,
-        folder: OutputFolder,
-        features: FeatureModel,
-        model: TreeEnsemble,
-        threshold: float | None,
-    ) -> None:
+    def __init__(self, folder: OutputFolder, prepare_rule: Callable[[], ScoringRule]) -> None:
         super().__init__(folder)
-        self.features, self.probability, self.threshold = features, model.probability(), threshold
+        self.rule = ScoringRule.kept_in(folder.folder("rule"), prepare_rule)
+        self.probability = self.rule.model.probability()
         self.versions = self.table("versions", FEED_SCHEMA)
         self.rejected = self.table("without_claim_id", FEED_SCHEMA)
         self.scores = self.table(
@@ -37,17 +68,17 @@ class FeedScorer(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["feed_id"])
+        return once_per_version(stream)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Read back from a table, the rows get adaptive execution, which a stateful stream lacks.
         versions, has_claim = self.versions.write(batch, batch_id), F.col("claim_id").isNotNull()
         self.rejected.write(versions.where(~has_claim), batch_id)
-        matrix = self.features.transform(versions.where(has_claim), ["feed_id", "claim_id"])
+        matrix = self.rule.features.transform(versions.where(has_claim), ["feed_id", "claim_id"])
         probability = F.col(PROBABILITY)
         scored = matrix.select("feed_id", "claim_id", self.probability.alias(PROBABILITY))
         verdicts = {
-            "predicted_denial": reaches(probability, self.threshold),
+            "predicted_denial": reaches(probability, self.rule.threshold),
             "risk_tier": risk_tier(probability),
         }
         self.scores.write(scored.withColumns(verdicts), batch_id)

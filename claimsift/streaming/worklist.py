@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.risk import driver_count, top_risk_factors
 from claimsift.operators.merging import FEED_ORDER
 from claimsift.sources.outputs import OutputFolder
-from claimsift.streaming.base import ClaimLog, StreamJob
+from claimsift.streaming.base import ClaimLog, StreamJob, once_per_version
 
 
 class Worklist(StreamJob):
@@ -33,10 +33,9 @@ class Worklist(StreamJob):
             driver_count().alias("driver_count"),
             top_risk_factors().alias("top_risk_factors"),
         )
+        named = stream.dropna(subset="claim_id")
         return (
-            stream.dropna(subset="claim_id")
-            .dropDuplicates(["feed_id"])
-            .select("claim_id", version.alias("version"))
+            once_per_version(named.select("feed_id", "claim_id", version.alias("version")))
             .groupBy("claim_id")
             .agg(F.max("version").alias("latest"), F.count("*").alias("versions"))
             .select("claim_id", "versions", "latest.*")
