@@ -51,13 +51,14 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
         pool=options.pool,
         judging_split=options.judging_split,
         writer=TextWriter.hosted(spark),
+        multi_line=options.multi_line,
     )
     run_triage(spark, options.history, options.current, options.output, settings)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = DenialModel.load(spark, options.model)
-    claims = read_claims(spark, options.current, CLAIM_SCHEMA)
+    claims = read_claims(spark, options.current, CLAIM_SCHEMA, options.multi_line)
     outputs = OutputFolder(spark, options.output)
     triage_batch(model, claims, outputs, options.capacity, TextWriter.hosted(spark))
 
@@ -103,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--capacity", type=float, default=defaults.capacity, help="share of claims to review"
         )
+        subparser.add_argument(
+            "--multi-line", action="store_true", help="CSV fields hold line breaks: a task per file"
+        )
 
     ingest = add_command("ingest", _ingest, "turn delivered CSV files into typed tables")
     ingest.add_argument("--delivery", required=True, help="folder with history/ and current/")

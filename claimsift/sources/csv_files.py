@@ -20,6 +20,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line that ends inside a quoted field: whole fields, and then an opening quote without its match.
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_UNFINISHED_LINE = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of part files with headers; sorted rows stay sorted across the files by name.
@@ -37,17 +41,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_claims(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+def read_claims(
+    spark: SparkSession, path: str, expected: StructType, multi_line: bool = False
+) -> DataFrame:
     """Read a table of claims: CSV if the path ends in one of ``CSV_SUFFIXES``, otherwise Parquet.
 
     CSV is parsed once and stored. Its columns may come in any order, and the types of further ones
-    are inferred. A field that does not fit its type fails the job. Since a field may hold line
-    breaks, each file is read by one task; ``claim_files`` is for large or untidy deliveries.
+    are inferred. A field that does not fit its type fails the job. Files are read in splits, by many
+    tasks, and a quoted line break is an error. With ``multi_line`` it is allowed, at the price of one
+    task per file.
     """
     if not path.rstrip("/").lower().endswith(CSV_SUFFIXES):
         return check_schema(spark.read.parquet(path), expected, path)
 
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    if not multi_line and spark.read.text(path).where(F.col("value").rlike(_UNFINISHED_LINE)).count():
+        raise ValueError(f"{path} has line breaks within fields; read it with the multi-line option")
+    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     text = spark.read.csv(path, **options)
     types = {field.name: field for field in expected}
     if not types.keys() >= set(text.columns):

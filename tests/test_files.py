@@ -60,7 +60,7 @@ def test_a_csv_history_reads_like_the_parquet_one(spark, small_dir, tmp_path):
     history = pd.read_parquet(f"{small_dir}/claims_history.parquet")
     history.iloc[:, ::-1].assign(age=7).to_csv(tmp_path / "history.csv", index=False, na_rep="NA")
 
-    read = read_claims(spark, str(tmp_path / "history.csv"), HISTORY_SCHEMA)
+    read = read_claims(spark, str(tmp_path / "history.csv"), HISTORY_SCHEMA, multi_line=True)
     assert dict(read.dtypes)["age"] == "int"
     pd.testing.assert_frame_equal(
         read.orderBy("claim_id").toArrow().to_pandas()[history.columns],
@@ -68,6 +68,28 @@ def test_a_csv_history_reads_like_the_parquet_one(spark, small_dir, tmp_path):
     )
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, small_dir, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "current.csv")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    current = pd.read_parquet(f"{small_dir}/current_claims.parquet")
+    current.assign(note='a 5" nail, ""bent""').to_csv(path, index=False)
+
+    split = read_claims(session, path, CLAIM_SCHEMA)
+    assert split.rdd.getNumPartitions() >= 30
+    assert set(split.collect()) == set(read_claims(spark, path, CLAIM_SCHEMA, True).collect())
+    assert split.count() == len(current)
+
+
+def test_a_quoted_line_break_needs_the_multi_line_option(spark, tmp_path):
+    """The text after the break is made up to look like a whole claim."""
+    path = str(tmp_path / "claims.csv")
+    lookalike = pd.DataFrame([claim("b", note="x")]).to_csv(index=False, header=False).strip()
+    pd.DataFrame([claim("a", note=f"see\n{lookalike}")]).to_csv(path, index=False)
+    with pytest.raises(ValueError, match="multi-line"):
+        read_claims(spark, path, CLAIM_SCHEMA)
+    assert read_claims(spark, path, CLAIM_SCHEMA, multi_line=True).count() == 1
+
+
 def test_a_csv_that_does_not_fit_is_refused(spark, tmp_path):
     path = tmp_path / "claims.csv"
     pd.DataFrame([claim("a")]).drop(columns="payer_id").to_csv(path, index=False)
