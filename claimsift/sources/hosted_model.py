@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 URL_SETTING = "spark.claimsift.hostedModel.url"
 NAME_SETTING = "spark.claimsift.hostedModel.name"
-CONCURRENCY_SETTING = "spark.claimsift.hostedModel.concurrency"
+RATE_SETTING = "spark.claimsift.hostedModel.callsPerSecond"
 API_KEY_VARIABLE = "CLAIMSIFT_API_KEY"
 
 

@@ -7,7 +7,9 @@ import urllib.request
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import dollars, one_decimal, whole_percent
@@ -111,6 +113,21 @@ def test_a_failing_writer_is_retried_and_stops_no_other_claim(spark, awkward_dir
     assert {row.explanation for row in rows.values()} == {"answer 3"}
 
 
+def test_tasks_grow_with_the_batch(tables):
+    writer = TextWriter(lambda _, task=TaskContext.get: str(task().partitionId()), rows_per_task=20)
+    for claims, tasks in ((40, 2), (240, 12)):
+        explained = explanations.with_explanations(queue.logged_batch(tables).limit(claims), writer)
+        assert list(Counter(row.explanation for row in explained.collect()).values()) == [20] * tasks
+
+
+def test_each_task_keeps_to_its_share_of_the_rate(monkeypatch):
+    waits = []
+    monkeypatch.setattr(explanations.time, "sleep", waits.append)
+    writer = TextWriter(str.upper, calls_per_second=20)
+    assert writer.explain_all(pd.Series(list("abc")), tasks_at_once=5).tolist() == list("ABC")
+    assert waits == [0.25] * 3
+
+
 def test_a_writer_waits_two_seconds_between_its_three_tries(monkeypatch):
     events = []
     monkeypatch.setattr(explanations.time, "sleep", events.append)
