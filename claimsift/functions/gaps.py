@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import flag
 
+# The columns that the gaps are read from.
+GAP_INPUTS = (
+    "prior_auth_required",
+    "has_prior_auth",
+    "referral_required",
+    "referral_present",
+    "eligibility_verified",
+    "is_in_network",
+    "missing_documentation_flag",
+)
+
 
 def lacks_authorization() -> Column:
     return F.expr("prior_auth_required = 1 AND has_prior_auth = 0")

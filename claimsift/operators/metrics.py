@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.risk import risk_tier
+from claimsift.operators.merging import once_per_claim
 from claimsift.operators.ordering import (
     exact_quantiles,
     first_share,
@@ -32,12 +33,13 @@ def label_scores(
 ) -> DataFrame:
     """Each model's score of each claim in ``splits``, once, with label, split and ``columns``.
 
-    Copies are combined on both sides before they are shuffled, so they never multiply in the join.
+    Each side is reduced to one row per claim. Copies thus combine before they are shuffled and
+    never multiply, and the join needs no shuffle of its own.
     """
     in_splits = history.where(F.col("split").isin(*splits))
-    labels = in_splits.select("claim_id", "split", "is_denied", *columns).distinct()
-    logged = scores.select("claim_id", "model_name", "score").distinct()
-    return logged.join(labels, "claim_id")
+    labels = once_per_claim(in_splits.select("claim_id", "split", "is_denied", *columns))
+    logged = scores.groupBy("claim_id").agg(F.collect_set(F.struct("model_name", "score")).alias("all"))
+    return logged.join(labels, "claim_id").select("claim_id", F.inline("all"), *labels.columns[1:])
 
 
 def top_fraction(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.numbers import flag
+
 
 def tally(claims: DataFrame, *keys: Column | str) -> DataFrame:
     """``row_count`` and ``denials`` of labelled claims for each key, null being a key too."""
@@ -13,6 +15,11 @@ def tally(claims: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def as_tallies(claims: DataFrame) -> DataFrame:
+    """Each labelled claim as a tally of one, for operators that can also start from larger ones."""
+    return claims.withColumns({"row_count": F.lit(1), "denials": flag(F.col("is_denied") == 1)})
+
+
 def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     """Add tallies up to a coarser key."""
     return tallies.groupBy(*keys).agg(
