@@ -26,7 +26,7 @@ class ChainCrf:
         prior: np.ndarray,
         penalty: float = 1.0,
     ) -> Self:
-        """Maximise the likelihood of chains given end to end, with weights drawn towards ``prior``."""
+        """Maximise the likelihood of chains given end to end, drawing weights towards ``prior``."""
         centre = np.append(prior, np.zeros(4))
 
         def unpacked(parameters: np.ndarray) -> Self:

@@ -19,7 +19,9 @@ TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 
 # Elements whose content is not markup, and elements whose content is not read as text.
 _RAW_TAGS = ("script", "style", "title", "textarea")
-_UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -33,12 +35,15 @@ _IMPLIED_ENDS = {
 # Landmarks: tags, and words in a class, id or role, by which authors name the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo recommended related share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _COMMENT_WORDS.union(
+    _ADVERT_WORDS,
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies"
+    " copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup recommended related share sharing side sidebar signup"
+    " social subscribe toolbar topbar widget".split(),
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -56,11 +61,16 @@ _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, which holds the page's blocks from ``first`` up to ``stop``."""
+    """A block-level element, which holds the page's blocks from ``first`` up to ``stop``.
+
+    Some sites put a whole page in a form, or name its wrapper for the sidebar that it has. Such an
+    element looks like furniture, but ``may_wrap`` the article.
+    """
 
     tag: str
     parent: "Element | None"
     landmark: str | None
+    may_wrap: bool
     first: int
     stop: int = 0
 
@@ -104,7 +114,7 @@ class _PageBuilder:
 
     def __init__(self, blind_to: Container[str]) -> None:
         self._blind_to = blind_to
-        self._page = Page([], [Element("body", None, None, 0)])
+        self._page = Page([], [Element("body", None, None, True, 0)])
         self._open: list[tuple[str, Element | None]] = [("", self._page.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -125,6 +135,9 @@ class _PageBuilder:
             self._end_block()
         elif tag in _UNSEEN_TAGS and not attribute_text.endswith("/"):
             self._push(tag, None)
+        elif tag in ("span", "ins"):
+            if self._open_counts.get(tag) or _is_inline_clutter(_attributes(attribute_text)):
+                self._push(tag, None)
         elif tag in TAG_NUMBERS and tag != "body":
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._pop()
@@ -146,15 +159,15 @@ class _PageBuilder:
         return self._page
 
     def _new_element(self, tag: str, attribute_text: str) -> Element | None:
-        parent = self._open[-1][1]
-        found = _ATTRIBUTE.findall(attribute_text) if attribute_text else ()
-        attributes = {name.lower(): value for name, value in found}
+        parent, attributes = self._open[-1][1], _attributes(attribute_text)
         if parent is None or (attributes and _is_hidden(attributes)):
             return None
-        landmark = _landmark(tag, attributes)
+        words = _name_words(tag, attributes) if attributes else set()
+        landmark = _landmark(tag, words)
         if landmark in self._blind_to:
             tag, landmark = "div", None
-        self._page.elements.append(Element(tag, parent, landmark, len(self._page.blocks)))
+        may_wrap = tag in ("div", "form") and not words & _COMMENT_WORDS
+        self._page.elements.append(Element(tag, parent, landmark, may_wrap, len(self._page.blocks)))
         return self._page.elements[-1]
 
     def _push(self, tag: str, element: Element | None) -> None:
@@ -178,19 +191,28 @@ class _PageBuilder:
             self._pieces, self._link_chars = [], 0
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value for name, value in _ATTRIBUTE.findall(text)} if text else {}
+
+
+def _is_inline_clutter(attributes: dict[str, str]) -> bool:
+    return _is_hidden(attributes) or bool(_name_words("span", attributes) & _ADVERT_WORDS)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
-def _landmark(tag: str, attributes: dict[str, str]) -> str | None:
-    if tag in _FURNITURE_TAGS:
-        return FURNITURE
-    if tag == "main" or not attributes:
-        return ARTICLE if tag in ("article", "main") else None
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
     # The id of a heading usually repeats its words, and says nothing about its role.
     naming = ("class", "role") if tag[0] == "h" else ("class", "id", "role")
     names = " ".join(attributes.get(name, "") for name in naming)
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS):
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
+def _landmark(tag: str, words: set[str]) -> str | None:
+    if tag in ("article", "main"):
+        return FURNITURE if tag == "article" and words & _COMMENT_WORDS else ARTICLE
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
-    return ARTICLE if tag == "article" or words & _ARTICLE_WORDS else None
+    return ARTICLE if words & _ARTICLE_WORDS else None

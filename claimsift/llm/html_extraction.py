@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from claimsift.llm.chain_crf import ChainCrf
 from claimsift.llm.frames import bounded_sample, map_texts, stored
@@ -72,7 +73,7 @@ def train_extractor(
         pairs = zip(pages_html.to_pylist(), main_texts.to_pylist(), strict=True)
         return pa.array([list(_chains(*pair)) for pair in pairs], pa.list_(_CHAIN))
 
-    to_chains = F.arrow_udf(training_chains, "array<struct<features array<long>, labels array<long>>>")
+    to_chains = F.arrow_udf(training_chains, from_arrow_type(pa.list_(_CHAIN)))
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
     chains = sample.select(F.inline(to_chains("html", "main_text")))
     table = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()

@@ -36,7 +36,7 @@ COLUMNS = (*FEATURES, "ancestors")
 FIRST_INDICATOR = dict(zip(COLUMNS, accumulate(FEATURES.values(), initial=0), strict=True))
 INDICATORS = FIRST_INDICATOR["ancestors"] + len(BLOCK_TAGS)
 
-_CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section td".split())
+_CONTAINER_TAGS = frozenset("article aside div footer form header main nav td".split())
 _CONTAINER_SHARES = (0.05, 0.2, 0.5, 0.8)
 _LINK_SHARES = (0.01, 0.35, 0.75)
 _WORD_COUNTS = (2, 4, 8, 16, 32, 64)
@@ -55,8 +55,8 @@ def block_features(page: Page) -> list[tuple[int, ...]]:
         rows.append(
             (
                 layout.zone(at),
-                _holds(layout.core, at),
-                _holds(layout.headline_part, at),
+                layout.in_core(at),
+                layout.under_headline(at),
                 bisect_right(_CONTAINER_SHARES, share),
                 bisect_right(_LINK_SHARES, link_chars / len(text)),
                 bisect_right(_WORD_COUNTS, text.count(" ") + 1),
@@ -85,6 +85,14 @@ def _within(running_totals: list[int], element: Element) -> int:
     return running_totals[element.stop] - running_totals[element.first]
 
 
+def _is_container(element: Element) -> bool:
+    """Whether an element lays out the page, rather than structuring a text or wrapping one block."""
+    if element.parent is None:
+        return True
+    is_top_section = element.tag == "section" and element.parent.parent is None
+    return (element.tag in _CONTAINER_TAGS or is_top_section) and element.stop - element.first > 1
+
+
 class _Layout:
     """Where a page's running text lies: that which is neither a link nor part of the furniture."""
 
@@ -100,17 +108,18 @@ class _Layout:
         self.container_chars: Counter[Element] = Counter()
         for chars, block in zip(running, blocks):
             self.container_chars[self.container[block.element]] += chars
-        self.core = max(self.container_chars, key=lambda e: self._weigh(e, self.container_chars[e]))
+        self._core, _ = max(self.container_chars.items(), key=lambda pair: self._weigh(*pair))
 
         marked = [e for e in page.elements if e.landmark == ARTICLE and _within(self._running, e)]
         self._article = max(
             reversed(marked), key=lambda e: self._weigh(e, _within(self._running, e)), default=None
         )
-        self.headline_part = self.core
-        while self.headline_part and not _within(self._headlines, self.headline_part):
-            self.headline_part = self.headline_part.parent
-        if self.headline_part in (None, page.elements[0]):
-            self.headline_part = self.core
+        self._loose_headline = self._headline_before(self._article or self._core)
+        self._headline_part = self._core
+        while self._headline_part and not _within(self._headlines, self._headline_part):
+            self._headline_part = self._headline_part.parent
+        if self._headline_part in (None, page.elements[0]):
+            self._headline_part = self._core
 
     def zone(self, at: int) -> Zone:
         element, in_article = self._blocks[at].element, _holds(self._article, at)
@@ -119,25 +128,39 @@ class _Layout:
             return Zone.IN_FURNITURE
         if self._article is None:
             return Zone.UNMARKED
-        return Zone.IN_ARTICLE if in_article else Zone.BESIDE_ARTICLE
+        return Zone.IN_ARTICLE if in_article or at == self._loose_headline else Zone.BESIDE_ARTICLE
+
+    def in_core(self, at: int) -> bool:
+        return _holds(self._core, at) or at == self._loose_headline
+
+    def under_headline(self, at: int) -> bool:
+        return _holds(self._headline_part, at) or at == self._loose_headline
 
     def _inherit(self, elements: list[Element], plain: list[int]) -> None:
         root = elements[0]
+        bulky = [element for element in elements if 2 * _within(plain, element) > plain[-1]]
+        wrappers, holds_article = set(), False
+        for element in reversed(bulky):
+            holds_article |= element.landmark == ARTICLE or _within(self._headlines, element) > 0
+            if holds_article and element.may_wrap:
+                wrappers.add(element)
+
         self.ancestors, self.container, self._furniture = {root: 0}, {root: root}, set()
         for element in elements[1:]:
             parent = element.parent
             self.ancestors[element] = self.ancestors[parent] | 1 << TAG_NUMBERS[parent.tag]
-            groups = parent.tag in _CONTAINER_TAGS
-            self.container[element] = parent if groups else self.container[parent]
-            if parent in self._furniture:
-                self._furniture.add(element)
-            elif element.landmark == FURNITURE and not self._wraps_page(element, plain):
+            self.container[element] = parent if _is_container(parent) else self.container[parent]
+            is_furniture = element.landmark == FURNITURE and element not in wrappers
+            if is_furniture or parent in self._furniture:
                 self._furniture.add(element)
 
-    def _wraps_page(self, element: Element, plain: list[int]) -> bool:
-        """Some sites put everything in one form, or name a wrapper for the sidebar that it has."""
-        holds_most = element.tag in ("div", "form") and 2 * _within(plain, element) > plain[-1]
-        return holds_most and _within(self._headlines, element) > 0
+    def _headline_before(self, body: Element) -> int | None:
+        """The headline that stands just outside a text which has none of its own."""
+        if not _within(self._headlines, body):
+            for at in reversed(range(body.first)):
+                if (element := self._blocks[at].element) not in self._furniture:
+                    return at if element.tag == "h1" else None
+        return None
 
     def _weigh(self, element: Element, chars: int) -> int:
         signs = (_within(self._headlines, element) > 0) + (element.tag == "article")

@@ -69,7 +69,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     pages = read_table(spark, data_dir, "pages")
     manifest = warc.write_archives(pages, OutputFolder(spark, output_dir))
     return warc.record_summaries(warc.read_chunks(manifest)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -95,16 +95,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     rule = F.col("rule")
     is_site_rule = rule.isin([site.name for site in SITE_RULES])
-    site, abuse = F.when(is_site_rule, rule), F.when(~is_site_rule, rule)
-    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", abuse.alias("abuse"))
+    site, abuse = F.when(is_site_rule, rule).alias("rule"), F.when(~is_site_rule, rule)
+    return judged.select("page_id", "host", "path", site, "verdict", abuse.alias("abuse"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether it breaks a base rule, and whether it passes all rules."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
-    base_failed = F.arrays_overlap("failed_rules", F.lit([r.name for r in quality.BASE_RULES]))
+    base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
+    base_failed = F.arrays_overlap("failed_rules", base_rules).alias("base_failed")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", "failed_rules")
 
 
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

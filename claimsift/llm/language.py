@@ -129,12 +129,12 @@ class LanguageModel:
         snippets of it are examples too, so that the machines learn to place short texts. The
         machines are fitted side by side on the executors.
         """
-        labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        sample = stored(bounded_sample(labelled.select("lang", "text"), texts_per_language, ["lang"]))
-        languages = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 1))
+        labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
+        sample = stored(bounded_sample(labelled, texts_per_language, ["lang"]))
+        codes = sample.select("lang").distinct().take(MAX_MACHINES + 1)
         family_of = {code: (name,) for name, codes in families.items() for code in codes}
         grouped: dict[object, list[str]] = {}
-        for language in languages:
+        for (language,) in sorted(codes):
             grouped.setdefault(family_of.get(language, language), []).append(language)
         learned = tuple(map(tuple, grouped.values()))
         return cls(learned, _fit_machines(sample, _contests(learned)))
@@ -153,7 +153,8 @@ class LanguageModel:
         def predict_language(texts: pa.Array) -> pa.Array:
             return LanguageModel(families, machines.value).predict(texts)
 
-        return with_fields(docs, map_texts("text", predict_language, "lang_pred string, score double"))
+        prediction = map_texts("text", predict_language, "lang_pred string, score double")
+        return with_fields(docs, prediction)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         count = len(texts)

@@ -53,8 +53,8 @@ def write_archives(
     """Write a record per page beneath ``archives``, and return the ``manifest`` of the files.
 
     The payload is ``html`` in UTF-8, empty if that is null. Of pages with equal payloads of at
-    least ``min_revisit_bytes``, the smallest ``page_id`` is a response and greater ones revisit it.
-    A row without an id, or one that repeats the smallest, is a response too. Rows equal in id, URL
+    least ``min_revisit_bytes``, the smallest ``page_id`` is a response and the others, null
+    included, revisit it. A row that repeats the smallest is a response too. Rows equal in id, URL
     and payload share a record id. A missing URL becomes ``about:blank``; other columns are ignored.
 
     Each attempt of a task writes files of its own, and only those that Spark commits are in the
@@ -139,13 +139,14 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("record_id", _record_id("digest", "url", "page_id"))
 
     page = F.col("page_id")
+    candidate = F.struct(page.isNull(), page, "record_id")
     originals = (
-        described.where(page.isNotNull() & (F.col("payload_bytes") >= min_revisit_bytes))
+        described.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct(page, "record_id")).alias("original"), F.max(page).alias("latest"))
-        .where(F.col("original.page_id") < F.col("latest"))
+        .agg(F.min(candidate).alias("original"), F.count("*").alias("pages"))
+        .where("pages > 1")
     )
-    refers_to = F.when(page > F.col("original.page_id"), F.col("original.record_id"))
+    refers_to = F.when(~page.eqNullSafe(F.col("original.page_id")), F.col("original.record_id"))
     linked = described.join(lookup(originals), "digest", "left")
     return linked.select(*described.columns, refers_to.alias("refers_to"))
 
@@ -155,7 +156,7 @@ def _in_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     body_bytes = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
     starts = F.sequence(F.lit(1), F.greatest(body_bytes, F.lit(1)), F.lit(chunk_bytes))
     size = F.least(body_bytes, F.lit(chunk_bytes))
-    pieces = let(F.col("payload"), lambda body: F.transform(starts, lambda at: body.substr(at, size)))
+    pieces = let(F.col("payload"), lambda body: F.transform(starts, lambda n: body.substr(n, size)))
     chunks = records.select("*", F.posexplode(pieces).alias("chunk_no", "data")).drop("payload")
     return chunks.withColumn("is_last", body_bytes - F.col("chunk_no") * chunk_bytes <= chunk_bytes)
 

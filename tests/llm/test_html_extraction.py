@@ -25,7 +25,8 @@ MENU = '<ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul>
 ASIDE = f"<p>{prose('aside', 25)}.</p>"
 LAYOUTS = {
     "semantic": (
-        f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1><p>By A</p></header>"
+        f"<header><h1>Site</h1>{MENU}</header>"
+        "<main><article><header><h1>Title</h1><p>By A</p></header>"
         + STORY.format(inset=f"<aside>{ASIDE}</aside><form>{ASIDE}<button>Go</button></form>")
         + f'<section id="comments"><article>{ASIDE * 9}</article></section></article></main>'
         + f"<footer>{ASIDE}</footer>"
@@ -40,6 +41,16 @@ LAYOUTS = {
         f"<div>{MENU}</div><div><div><h1>Title</h1>{STORY.format(inset='')}</div>"
         f"<div><h3>More</h3>{ASIDE}{MENU}</div></div><div>&copy; Somebody</div>"
     ),
+    "wrapped": (
+        f'<form><div>{MENU}</div><h1>Title</h1><div class="share">{MENU}</div><div id="story">'
+        + STORY.format(inset='<p><span class="ad"><span>Buy</span> now</span></p>')
+        + f"</div><div>{ASIDE}</div></form>"
+    ),
+    "sections": (
+        f"<section>{MENU}{ASIDE}</section><section><h1>Title</h1><section>"
+        + STORY.format(inset="</section><section>").replace("p>", "div>")
+        + f"</section></section><section><h3>More</h3>{ASIDE}</section>"
+    ),
     "table": (
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY.format(inset='')}<td>{ASIDE}"
         "<tr><td>&copy; Somebody</table>"

@@ -59,7 +59,7 @@ def test_large_copies_revisit_the_smallest_page(spark, tmp_path):
 
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert Counter(map(tuple, records.select(*columns).collect())) == Counter(
-        (n, *described(html), *(("revisit", 3) if n in (7, 9) else ("response", None)))
+        (n, *described(html), *(("revisit", 3) if n in (7, 9, None) else ("response", None)))
         for n, _, html in rows
     )
     written = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.warc.gz"))
