@@ -10,76 +10,78 @@ import numpy as np
 
 @dataclass(frozen=True, eq=False)
 class ChainCrf:
-    """A labelling scores ``features @ weights`` at each position labelled 1, plus
-    ``transitions[a, b]`` wherever label b follows label a.
+    """A labelling scores ``features @ weights`` at each position labelled 1, plus ``cohesion``
+    wherever a position is ``tied`` to the one before and has the same label.
+
+    The first position of a chain is never tied, so chains can be given end to end. Both labels
+    share the one transition weight, which keeps the mere length of a run from deciding its label.
     """
 
     weights: np.ndarray
-    transitions: np.ndarray
+    cohesion: float
 
     @classmethod
     def fit(
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        lengths: np.ndarray,
+        tied: np.ndarray,
         prior: np.ndarray,
         penalty: float = 1.0,
     ) -> Self:
-        """Maximise the likelihood of chains given end to end, drawing weights towards ``prior``."""
-        centre = np.append(prior, np.zeros(4))
+        """Maximise the likelihood of the labels, drawing the weights towards ``prior``."""
+        centre = np.append(prior, 0.0)
 
         def unpacked(parameters: np.ndarray) -> Self:
-            return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
+            return cls(parameters[:-1], float(parameters[-1]))
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = unpacked(parameters).loss_and_gradient(features, labels, lengths)
+            loss, gradient = unpacked(parameters).loss_and_gradient(features, labels, tied)
             offset = parameters - centre
             return loss + penalty * offset @ offset / 2, gradient + penalty * offset
 
         return unpacked(_minimise(objective, centre) if len(labels) else centre)
 
     def loss_and_gradient(
-        self, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray
+        self, features: np.ndarray, labels: np.ndarray, tied: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """The negative log-likelihood, by forward-backward passes over all chains at once."""
         scores = features @ self.weights.astype(features.dtype)
         emissions = np.column_stack([np.zeros(len(scores)), scores])
-        firsts = np.cumsum(lengths) - lengths
+        transitions = self.cohesion * np.eye(2)
+        firsts = np.flatnonzero(~tied)
+        lengths = np.diff(firsts, append=len(tied))
         steps = [firsts[lengths > step] + step for step in range(1, lengths.max())]
 
         forward, backward = emissions.copy(), np.zeros_like(emissions)
         for at in steps:
-            arriving = forward[at - 1, :, None] + self.transitions
+            arriving = forward[at - 1, :, None] + transitions
             forward[at] += np.logaddexp(arriving[:, 0], arriving[:, 1])
         log_totals = np.logaddexp(*forward[firsts + lengths - 1].T)
         forward -= np.repeat(log_totals, lengths)[:, None]
 
-        expected, seen = np.zeros((2, 2)), np.zeros(4)
+        expected, seen = 0.0, 0
         for at in reversed(steps):
-            leaving = self.transitions + (emissions[at] + backward[at])[:, None, :]
+            leaving = transitions + (emissions[at] + backward[at])[:, None, :]
             backward[at - 1] = np.logaddexp(leaving[:, :, 0], leaving[:, :, 1])
-            expected += np.exp(forward[at - 1, :, None] + leaving).sum(axis=0)
-            seen += np.bincount(2 * labels[at - 1] + labels[at], minlength=4)
+            expected += np.exp(forward[at - 1, :, None] + leaving).sum(axis=0).trace()
+            seen += np.count_nonzero(labels[at - 1] == labels[at])
 
-        loss = log_totals.sum() - emissions[:, 1] @ labels - self.transitions.ravel() @ seen
+        loss = log_totals.sum() - emissions[:, 1] @ labels - self.cohesion * seen
         surplus = (np.exp(forward[:, 1] + backward[:, 1]) - labels).astype(features.dtype)
-        return loss, np.append(surplus @ features, expected.ravel() - seen)
-
-    def viterbi(self, scores: list[float]) -> list[bool]:
-        """The best labelling of one chain, given ``features @ weights``. Ties go to label 0."""
-        (stay_out, enter), (leave, stay_in) = self.transitions.tolist()
-        if not scores:
-            return []
-        out, inside, came_from_inside = 0.0, scores[0], []
-        for score in scores[1:]:
-            to_out, to_inside = (out + stay_out, inside + leave), (out + enter, inside + stay_in)
-            came_from_inside.append((to_out[1] > to_out[0], to_inside[1] > to_inside[0]))
-            out, inside = max(to_out), max(to_inside) + score
-        labels = [inside > out]
-        for choices in reversed(came_from_inside):
+        return loss, np.append(surplus @ features, expected - seen)
+
+    def viterbi(self, scores: np.ndarray, tied: np.ndarray) -> list[bool]:
+        """The best labelling, given ``features @ weights``. Equal scores favour label 0."""
+        lead, best_previous = 0.0, []
+        for score, bonus in zip(scores.tolist(), (self.cohesion * tied).tolist(), strict=True):
+            # ``lead`` is by how much the best path that ends in 1 beats the best that ends in 0.
+            best_previous.append((lead > bonus, lead + bonus > 0))
+            lead = score + max(lead + bonus, 0) - max(lead, bonus)
+        labels = [lead > 0]
+        for choices in reversed(best_previous):
             labels.append(choices[labels[-1]])
-        return labels[::-1]
+        return labels[::-1][1:]
 
 
 def _minimise(

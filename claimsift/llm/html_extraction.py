@@ -3,7 +3,7 @@
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from itertools import compress, islice
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,13 @@ from claimsift.llm.html_features import (
     COLUMNS,
     FIRST_INDICATOR,
     INDICATORS,
+    Place,
     Zone,
     block_features,
     indicators,
+    ties,
 )
+from claimsift.llm.words import offsets_of
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -36,9 +39,11 @@ _PRIOR = {
     ("zone", Zone.IN_ARTICLE): 3.0,
     ("zone", Zone.BESIDE_ARTICLE): -3.0,
     ("zone", Zone.IN_FURNITURE): -3.0,
-    ("under_headline", False): -1.0,
-    ("under_headline", True): 1.0,
+    ("under_headline", Place.OUTSIDE): -1.0,
+    ("under_headline", Place.INSIDE): 1.0,
+    ("under_headline", Place.WHOLE_PAGE): 1.0,
 }
+_BLOCKS_AT_ONCE = 8192
 _CHAIN = pa.struct({"features": pa.list_(pa.int64()), "labels": pa.list_(pa.int64())})
 
 
@@ -52,7 +57,7 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFram
     def marked_article(pages_html: pa.Array) -> pa.Array:
         texts = []
         for page in map(parse_page, pages_html.to_pylist()):
-            is_marked = [zone == Zone.IN_ARTICLE for zone, *_ in block_features(page)]
+            is_marked = block_features(page)[:, 0] == Zone.IN_ARTICLE
             texts.append(BLOCK_SEPARATOR.join(b.text for b in compress(page.blocks, is_marked)))
         return pa.array([text or None for text in texts], pa.string())
 
@@ -75,15 +80,17 @@ def train_extractor(
 
     to_chains = F.arrow_udf(training_chains, from_arrow_type(pa.list_(_CHAIN)))
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
-    chains = sample.select(F.inline(to_chains("html", "main_text")))
+    chains = sample.select(F.inline(to_chains(*map(F.make_valid_utf8, sample.columns))))
     table = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()
 
     prior = np.zeros(INDICATORS)
     for (feature, value), weight in _PRIOR.items():
         prior[FIRST_INDICATOR[feature] + value] = weight
     features, labels = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "labels"))
-    lengths = pc.list_value_length(table["labels"]).to_numpy()
-    return ChainCrf.fit(indicators(features.reshape(-1, len(COLUMNS))), labels, lengths, prior)
+    features = features.reshape(-1, len(COLUMNS))
+    tied = ties(features)
+    tied[offsets_of(pc.list_value_length(table["labels"]).to_numpy())[:-1]] = False
+    return ChainCrf.fit(indicators(features), labels, tied, prior)
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf, column: str = "text") -> DataFrame:
@@ -95,14 +102,13 @@ def extract_main_text(pages: DataFrame, model: ChainCrf, column: str = "text") -
     """
 
     def main_text(pages_html: pa.Array) -> pa.Array:
-        parsed = [parse_page(html) for html in pages_html.to_pylist()]
-        features = np.array([row for page in parsed for row in block_features(page)], np.int64)
-        parts = np.array_split(features.reshape(-1, len(COLUMNS)), len(features) // 8192 + 1)
-        scores = (score for part in parts for score in (indicators(part) @ model.weights).tolist())
         texts = []
-        for blocks, _ in parsed:
-            is_content = model.viterbi(list(islice(scores, len(blocks))))
-            texts.append(BLOCK_SEPARATOR.join(b.text for b in compress(blocks, is_content)))
+        for page in map(parse_page, pages_html.to_pylist()):
+            features = block_features(page)
+            parts = np.array_split(features, len(features) // _BLOCKS_AT_ONCE + 1)
+            scores = np.concatenate([indicators(part) @ model.weights for part in parts])
+            is_content = model.viterbi(scores, ties(features))
+            texts.append(BLOCK_SEPARATOR.join(b.text for b in compress(page.blocks, is_content)))
         return pa.array(texts, pa.string())
 
     return pages.withColumn(column, map_texts("html", main_text, "string"))
@@ -114,24 +120,39 @@ def _chains(html: str, main_text: str) -> Iterator[dict[str, np.ndarray]]:
     labels = np.zeros(len(texts), np.int64)
     for start, _, count in SequenceMatcher(None, texts, wanted).get_matching_blocks():
         labels[start : start + count] = 1
-    for features in _views(html) if texts else ():
-        for start in range(0, len(texts), CHAIN_BLOCKS):
+    for features, own_labels in _views(html, labels) if texts else ():
+        for start in range(0, len(own_labels), CHAIN_BLOCKS):
             chain = slice(start, start + CHAIN_BLOCKS)
-            yield {"features": features[chain].ravel(), "labels": labels[chain]}
-
+            yield {"features": features[chain].ravel(), "labels": own_labels[chain]}
 
-def _views(html: str) -> Iterator[np.ndarray]:
-    """A page's features as they are, and as they might be on a site of another design.
 
-    Hiding landmarks teaches the model to do without them. Shuffling the tags and texts among the
-    blocks keeps it from relying on one site's habits, say that no article has a list. Where the
-    article is marked, the blocks' places are shuffled too.
-    """
+def _views(html: str, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A page's features and labels as they are, and as they might be on sites of other designs."""
     random = np.random.default_rng(zlib.crc32(html.encode()))
+
+    def shuffled_from(name: str, features: np.ndarray) -> np.ndarray:
+        """Deal the later features out anew among the blocks, and forget half their ancestors."""
+        first = COLUMNS.index(name)
+        shuffled = np.hstack([features[:, :first], random.permutation(features[:, first:])])
+        shuffled[:, -1] &= random.integers(2**62, size=len(features))
+        return shuffled
+
+    # Hiding landmarks teaches the model to do without them.
     for hidden in ((), (FURNITURE,), (ARTICLE,), (ARTICLE, FURNITURE)):
-        features = np.array(block_features(parse_page(html, hidden)), np.int64)
-        yield features
-        is_marked = (features[:, COLUMNS.index("zone")] == Zone.IN_ARTICLE).any()
-        for first_shuffled in ("words", "in_core") if is_marked else ("words",):
-            kept, rest = np.hsplit(features, [COLUMNS.index(first_shuffled)])
-            yield np.hstack([kept, random.permutation(rest)])
+        features = block_features(parse_page(html, hidden))
+        yield features, labels
+        # It must not rely on one site's habits, such as that no article has a list.
+        yield shuffled_from("container_share", features), labels
+        # A landmark holds wherever its block stands: an advert may interrupt the article.
+        marked = random.permutation(np.flatnonzero(features[:, 0] != Zone.UNMARKED))
+        yield shuffled_from("in_core", features)[marked], labels[marked]
+
+    # On a page without any containers, only a block's own tag and text are left to go by.
+    flat = features.copy()
+    flat[:, [COLUMNS.index("in_core"), COLUMNS.index("under_headline")]] = Place.WHOLE_PAGE
+    for name in ("container_share", "ancestors"):
+        random.shuffle(flat[:, COLUMNS.index(name)])
+    yield flat, labels
+    # Its links mark a menu, whatever tags and words it is made of.
+    linked_or_content = (flat[:, COLUMNS.index("link_share")] > 0) | (labels == 1)
+    yield shuffled_from("words", flat)[linked_or_content], labels[linked_or_content]

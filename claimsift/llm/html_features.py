@@ -19,14 +19,22 @@ class Zone(IntEnum):
     IN_FURNITURE = 3
 
 
+class Place(IntEnum):
+    """Where a block lies with respect to a part of the page. The part may be the whole page."""
+
+    OUTSIDE = 0
+    INSIDE = 1
+    WHOLE_PAGE = 2
+
+
 # The features of a block and how many values each takes. The core is the container with the most
 # running text. A last feature, ``ancestors``, has one bit per tag.
 FEATURES = {
     "zone": len(Zone),
-    "in_core": 2,
-    "under_headline": 2,
-    "container_share": 5,
+    "in_core": len(Place),
+    "under_headline": len(Place),
     "link_share": 4,
+    "container_share": 5,
     "words": 7,
     "ends_sentence": 2,
     "has_copyright": 2,
@@ -34,8 +42,9 @@ FEATURES = {
 }
 COLUMNS = (*FEATURES, "ancestors")
 FIRST_INDICATOR = dict(zip(COLUMNS, accumulate(FEATURES.values(), initial=0), strict=True))
-INDICATORS = FIRST_INDICATOR["ancestors"] + len(BLOCK_TAGS)
+INDICATORS = 2 * (FIRST_INDICATOR["ancestors"] + len(BLOCK_TAGS))
 
+_PART = [COLUMNS.index("zone"), COLUMNS.index("under_headline")]
 _CONTAINER_TAGS = frozenset("article aside div footer form header main nav td".split())
 _CONTAINER_SHARES = (0.05, 0.2, 0.5, 0.8)
 _LINK_SHARES = (0.01, 0.35, 0.75)
@@ -44,10 +53,10 @@ _WORD_COUNTS = (2, 4, 8, 16, 32, 64)
 _PROMINENCE = 3
 
 
-def block_features(page: Page) -> list[tuple[int, ...]]:
+def block_features(page: Page) -> np.ndarray:
     """One row of ``COLUMNS`` per block."""
     if not page.blocks:
-        return []
+        return np.zeros((0, len(COLUMNS)), np.int64)
     layout = _Layout(page)
     rows = []
     for at, (text, link_chars, element) in enumerate(page.blocks):
@@ -55,10 +64,10 @@ def block_features(page: Page) -> list[tuple[int, ...]]:
         rows.append(
             (
                 layout.zone(at),
-                layout.in_core(at),
-                layout.under_headline(at),
-                bisect_right(_CONTAINER_SHARES, share),
+                layout.place(at, layout.core),
+                layout.place(at, layout.headline_part),
                 bisect_right(_LINK_SHARES, link_chars / len(text)),
+                bisect_right(_CONTAINER_SHARES, share),
                 bisect_right(_WORD_COUNTS, text.count(" ") + 1),
                 text[-1] in ".!?…。”",
                 "©" in text,
@@ -66,15 +75,25 @@ def block_features(page: Page) -> list[tuple[int, ...]]:
                 layout.ancestors[element],
             )
         )
-    return rows
+    return np.array(rows, np.int64)
 
 
 def indicators(features: np.ndarray) -> np.ndarray:
-    """Rows of ``COLUMNS`` as rows of ``INDICATORS`` zeros and ones."""
-    matrix = np.zeros((len(features), INDICATORS), np.float32)
+    """Rows of ``COLUMNS`` as rows of ``INDICATORS`` zeros and ones.
+
+    The second half repeats the first for blocks about which neither landmarks nor layout say
+    anything, so that their tags and texts can weigh more than those of others.
+    """
+    matrix = np.zeros((len(features), INDICATORS // 2), np.float32)
     np.put_along_axis(matrix, features[:, :-1] + [FIRST_INDICATOR[n] for n in FEATURES], 1, axis=1)
     matrix[:, FIRST_INDICATOR["ancestors"] :] = features[:, -1:] >> np.arange(len(BLOCK_TAGS)) & 1
-    return matrix
+    is_adrift = (features[:, _PART] == [Zone.UNMARKED, Place.WHOLE_PAGE]).all(axis=1, keepdims=True)
+    return np.hstack([matrix, matrix * is_adrift])
+
+
+def ties(features: np.ndarray) -> np.ndarray:
+    """Whether each block of a page lies in the same part of it as the block before."""
+    return ~np.diff(features[:, _PART], axis=0, prepend=-1).any(axis=1)
 
 
 def _holds(element: Element | None, block: int) -> bool:
@@ -86,7 +105,7 @@ def _within(running_totals: list[int], element: Element) -> int:
 
 
 def _is_container(element: Element) -> bool:
-    """Whether an element lays out the page, rather than structuring a text or wrapping one block."""
+    """Whether an element lays out the page, and does not just divide a text or wrap a block."""
     if element.parent is None:
         return True
     is_top_section = element.tag == "section" and element.parent.parent is None
@@ -108,18 +127,18 @@ class _Layout:
         self.container_chars: Counter[Element] = Counter()
         for chars, block in zip(running, blocks):
             self.container_chars[self.container[block.element]] += chars
-        self._core, _ = max(self.container_chars.items(), key=lambda pair: self._weigh(*pair))
+        self.core, _ = max(self.container_chars.items(), key=lambda pair: self._weigh(*pair))
 
         marked = [e for e in page.elements if e.landmark == ARTICLE and _within(self._running, e)]
         self._article = max(
             reversed(marked), key=lambda e: self._weigh(e, _within(self._running, e)), default=None
         )
-        self._loose_headline = self._headline_before(self._article or self._core)
-        self._headline_part = self._core
-        while self._headline_part and not _within(self._headlines, self._headline_part):
-            self._headline_part = self._headline_part.parent
-        if self._headline_part in (None, page.elements[0]):
-            self._headline_part = self._core
+        self._loose_headline = self._headline_before(self._article or self.core)
+        self.headline_part = self.core
+        while self.headline_part and not _within(self._headlines, self.headline_part):
+            self.headline_part = self.headline_part.parent
+        if self.headline_part in (None, page.elements[0]):
+            self.headline_part = self.core
 
     def zone(self, at: int) -> Zone:
         element, in_article = self._blocks[at].element, _holds(self._article, at)
@@ -130,11 +149,10 @@ class _Layout:
             return Zone.UNMARKED
         return Zone.IN_ARTICLE if in_article or at == self._loose_headline else Zone.BESIDE_ARTICLE
 
-    def in_core(self, at: int) -> bool:
-        return _holds(self._core, at) or at == self._loose_headline
-
-    def under_headline(self, at: int) -> bool:
-        return _holds(self._headline_part, at) or at == self._loose_headline
+    def place(self, at: int, part: Element) -> Place:
+        if part.stop - part.first == len(self._blocks):
+            return Place.WHOLE_PAGE
+        return Place.INSIDE if _holds(part, at) or at == self._loose_headline else Place.OUTSIDE
 
     def _inherit(self, elements: list[Element], plain: list[int]) -> None:
         root = elements[0]

@@ -12,6 +12,7 @@ from claimsift.llm.chain_crf import ChainCrf
 from claimsift.llm.html_blocks import parse_page
 from claimsift.llm.html_extraction import extract_main_text, label_by_landmarks, train_extractor
 from tests.llm.corpus import frame, prose, stored_rows, with_clashes
+from tests.llm.sites import STYLES, random_page
 
 PARAGRAPHS = [f"{prose(n, 40)}." for n in range(3)]
 STORY = (
@@ -51,6 +52,7 @@ LAYOUTS = {
         + STORY.format(inset="</section><section>").replace("p>", "div>")
         + f"</section></section><section><h3>More</h3>{ASIDE}</section>"
     ),
+    "flat": f"{MENU}<h1>Title</h1>{STORY.format(inset='')}{MENU}<div>&copy; Somebody</div>",
     "table": (
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY.format(inset='')}<td>{ASIDE}"
         "<tr><td>&copy; Somebody</table>"
@@ -71,9 +73,15 @@ def extracted(spark, model: ChainCrf, pages: list[str | None]) -> list[str]:
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<P>a<b>b</b>\n c<br>d<p> &amp;lt; &#233;&nbsp;1 < 2</p>tail", ["ab c d", "&lt; é 1 < 2", "tail"]),
+        (
+            "<P>a<b>b</b>\n c<br>d<p> &amp;lt; &#233;&nbsp;1 < 2</p>tail",
+            ["ab c d", "&lt; é 1 < 2", "tail"],
+        ),
         ('<title>t</title><script>"</p>"</SCRIPT><style>p{}</style><!-- <p>x -->a', ["a"]),
-        ('<p title="a>b" class=\'x\'>c<svg><text>d</text></svg>e<p style="display: none">f', ["ce"]),
+        (
+            '<p title="a>b" class=\'x\'>c<svg><text>d</text></svg>e<p style="display: none">f',
+            ["ce"],
+        ),
         ("<div><select><option>a</div>b</span></div><hr>c<!-- never closed <p>d", ["b", "c"]),
     ],
 )
@@ -83,12 +91,12 @@ def test_blocks_hold_the_visible_text(page, blocks):
 
 def test_likelihood_gradient_and_viterbi_agree_with_enumeration():
     random = np.random.default_rng(0)
-    lengths, parameters = np.array([1, 6, 3]), random.normal(size=7)
+    tied, parameters = ~np.isin(np.arange(10), [0, 1, 7]), random.normal(size=4) + [0, 0, 0, 1]
     features, labels = random.normal(size=(10, 3)), random.integers(0, 2, 10)
     chains = list(zip(np.split(features, [1, 7]), np.split(labels, [1, 7]), strict=True))
 
     def score(values: np.ndarray, chain: np.ndarray, path) -> float:
-        return chain @ values[:3] @ path + sum(values[3 + 2 * a + b] for a, b in pairwise(path))
+        return chain @ values[:3] @ path + values[3] * sum(a == b for a, b in pairwise(path))
 
     def all_scores(values: np.ndarray, chain: np.ndarray) -> dict[tuple, float]:
         return {path: score(values, chain, path) for path in product((0, 1), repeat=len(chain))}
@@ -97,14 +105,15 @@ def test_likelihood_gradient_and_viterbi_agree_with_enumeration():
         totals = [np.logaddexp.reduce(list(all_scores(values, x).values())) for x, _ in chains]
         return sum(totals) - sum(score(values, x, y) for x, y in chains)
 
-    field = ChainCrf(parameters[:3], parameters[3:].reshape(2, 2))
-    value, gradient = field.loss_and_gradient(features, labels, lengths)
+    field = ChainCrf(parameters[:3], parameters[3])
+    value, gradient = field.loss_and_gradient(features, labels, tied)
     assert value == pytest.approx(loss(parameters))
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    slopes = [
+        (loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(4)
+    ]
     np.testing.assert_allclose(gradient, slopes, atol=1e-5)
-    for chain, _ in chains:
-        scores = all_scores(parameters, chain)
-        assert tuple(field.viterbi((chain @ field.weights).tolist())) == max(scores, key=scores.get)
+    best = [max(s := all_scores(parameters, chain), key=s.get) for chain, _ in chains]
+    assert tuple(field.viterbi(features @ field.weights, tied)) == sum(best, ())
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -112,18 +121,29 @@ def test_layouts_that_training_never_saw(spark, model, layout):
     assert extracted(spark, model, [LAYOUTS[layout]]) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_held_out_accuracy_on_sites_of_random_design(spark, model, style):
+    pages, articles = zip(*(random_page(seed, style) for seed in range(1000, 1200)), strict=True)
+    found = extracted(spark, model, pages)
+    assert np.mean([text.split("\n\n") == own for text, own in zip(found, articles)]) >= 0.98
+
+
 def test_the_labels_decide_what_is_content(spark):
     def page(n: int) -> tuple[str, str]:
         wanted = prose(n, 5)
         return f'<div><p>{prose(-n, 60)}</p></div><div><a href="/">{wanted}</a></div>', wanted
 
-    labelled = frame(spark, [*map(page, range(1, 30)), (None, "a"), ("", "")], "html string, main_text string")
+    labelled = frame(
+        spark, [*map(page, range(1, 30)), (None, "a"), ("", "")], "html string, main_text string"
+    )
     assert extracted(spark, train_extractor(labelled), [page(99)[0]]) == [page(99)[1]]
 
 
 def test_odd_deep_and_very_long_pages(spark, model):
     paragraphs = [prose(n, 8) for n in range(20_000)]
-    pages = [None, "", f"<nav>{MENU}</nav>", "<a " * 100_000, "<div>" * 50_000 + "<article><p>Deep."]
+    pages = [
+        None, "", f"<nav>{MENU}</nav>", "<a " * 100_000, "<div>" * 50_000 + "<article><p>Deep."
+    ]
     pages.append("<article><p>" + "<p>".join(paragraphs))
     assert extracted(spark, model, pages) == ["", "", "", "", "Deep.", "\n\n".join(paragraphs)]
 
@@ -145,6 +165,8 @@ def test_the_job_extracts_every_article(spark, medium_dir, model):
 
     pages = stored_rows(medium_dir, "pages")
     texts = [article(page["html"]) for page in pages]
-    expected = [(p["page_id"], p["url"], text, len(text)) for p, text in zip(pages, texts, strict=True)]
+    expected = [
+        (p["page_id"], p["url"], text, len(text)) for p, text in zip(pages, texts, strict=True)
+    ]
     assert sorted(jobs.main_texts(spark, medium_dir).collect()) == sorted(expected)
     assert extracted(spark, model, [page["html"] for page in pages]) == texts
