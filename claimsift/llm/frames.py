@@ -37,6 +37,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """``map_bytes`` for a function that decodes. It gets U+FFFD for bytes that are not UTF-8."""
+    return map_bytes(F.make_valid_utf8(text), function, returns)
+
+
+def map_bytes(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply a function of an Arrow array of texts, never to more than a small slice at once."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

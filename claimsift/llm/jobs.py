@@ -64,7 +64,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, benchmark)
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all pages as web archives, read them back, and describe each record's payload."""
     pages = read_table(spark, data_dir, "pages")
     manifest = warc.write_archives(pages, OutputFolder(spark, output_dir))
@@ -78,7 +80,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     codec = load_codec(spark, tokenizer_dir)
     return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).selectExpr(

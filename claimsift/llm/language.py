@@ -40,6 +40,7 @@ MAX_MACHINES = 512
 _LETTER = r"\p{L}"
 _BUCKET_BITS = 17
 _GRAM_BYTES = (2, 3, 4)
+_GRAMS_AT_ONCE = 2**20
 _SNIPPET_CHARS = (8, 12, 16, 24, 32, 48, 64, 128)
 _MARGIN_SLOPE = 4.0
 # Digits, punctuation and white space all read as a space.
@@ -58,19 +59,25 @@ class Grams(NamedTuple):
         """Each value is the square root of its n-gram's share of the text."""
         joined, starts = joined_bytes(pc.utf8_lower(texts))
         padded = joined.translate(_FOLDED) + b"   "
-        four_at = np.ndarray(len(joined) - 1, "<u4", padded, strides=(1,)).copy()
-        row = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(starts))
+        four_at = np.ndarray(len(joined) - 1, "<u4", padded, strides=(1,))
+        row = np.repeat(np.arange(len(texts), dtype=np.uint32) << _BUCKET_BITS, np.diff(starts))
         is_used = four_at & 0xFFFF != 0x2020
 
-        keys = []
+        counted = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
         for width in _GRAM_BYTES:
             if width > 2:
                 # An n-gram may take in the space after its text, but nothing of the next text.
                 is_used[np.maximum(starts[1:] - width + 1, starts[:-1] - 1)] = False
-            gram = four_at << np.uint32(32 - 8 * width)
-            gram = (gram ^ gram >> np.uint32(15)) * np.uint32(0x9E3779B1)
-            keys.append((row << _BUCKET_BITS | gram >> 32 - _BUCKET_BITS)[is_used])
-        entries, counts = np.unique(np.concatenate(keys), return_counts=True)
+            for start in range(0, len(row), _GRAMS_AT_ONCE):
+                part = slice(start, start + _GRAMS_AT_ONCE)
+                gram = four_at[part] << np.uint32(32 - 8 * width)
+                gram = (gram ^ gram >> np.uint32(15)) * np.uint32(0x9E3779B1)
+                keys = row[part] | gram >> 32 - _BUCKET_BITS
+                counted.append(np.unique(keys[is_used[part]], return_counts=True))
+        keys, counts = map(np.concatenate, zip(*counted))
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        entries, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
         rows = (entries >> _BUCKET_BITS).astype(np.int64)
         values = np.sqrt(counts / np.bincount(rows, counts)[rows]).astype(np.float32)
         return cls(rows, (entries & 2**_BUCKET_BITS - 1).astype(np.int32), values)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.vectors import to_vectors
 from claimsift.llm import minhash
 from claimsift.llm.components import connected_components, relabelled
-from claimsift.llm.frames import lookup, map_texts, stored, with_fields
+from claimsift.llm.frames import lookup, map_bytes, stored, with_fields
 from claimsift.llm.open_buckets import SHINGLES_PER_BLOCK, remaining_links
 from claimsift.llm.words import Words, as_lists, offsets_of
 from claimsift.sources.scratch import broadcast_if_small, never_broadcast
@@ -100,8 +100,8 @@ def _grouped(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     members = nodes.selectExpr("set_key", "doc_id", "node AS component")
     members = stored(relabelled(members, labels, "component"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(never_broadcast(stored(names)), "component")
-    rows = sketches.join(never_broadcast(named.select("set_key", "component_id")), "set_key", "left")
+    named = members.join(never_broadcast(stored(names)), "component").drop("doc_id")
+    rows = sketches.join(never_broadcast(named), "set_key", "left")
     component_id = F.coalesce("component_id", "row.doc_id")
     kept = component_id.eqNullSafe(F.col("row.doc_id"))
     return rows.select("row", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -118,11 +118,12 @@ def _sketch(settings: NearDuplicateSettings) -> Column:
         }
         return pa.StructArray.from_arrays(fields.values(), fields)
 
-    return map_texts("text", sketch_shingles, "n_shingles long, set_key binary, buckets array<long>")
+    columns = "n_shingles long, set_key binary, buckets array<long>"
+    return map_bytes("text", sketch_shingles, columns)
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of a ``bucket`` with its ``hub``: the earliest, and so likeliest the original."""
+    """Each ``node`` of a ``bucket`` with its ``hub``: the earliest, likely the original."""
     age = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("age")
     members = nodes.select("node", age, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
@@ -143,7 +144,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, spokes: DataFrame, width: int
     paired = spokes.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
     wanted = nodes.select("node", "row").join(never_broadcast(paired), "node", "left_semi")
     found = texts.join(lookup(wanted), "row")
-    sets = found.select("node", map_texts("text", shingle_sets, "array<long>").alias("shingles"))
+    sets = found.select("node", map_bytes("text", shingle_sets, "array<long>").alias("shingles"))
     return sets.dropDuplicates(["node"])
 
 

@@ -25,7 +25,7 @@ from claimsift.llm.compact_windows import (
     repeated_stretches,
     run_sums,
 )
-from claimsift.llm.frames import let, lookup, map_texts, stored, unused_name, with_fields
+from claimsift.llm.frames import let, lookup, map_bytes, stored, unused_name, with_fields
 from claimsift.llm.words import Words, sliced
 from claimsift.sources.scratch import never_broadcast
 
@@ -49,10 +49,11 @@ def remove_repeated_passages(
     joined = docs.join(lookup(per_document), F.col("doc_id") == F.col(owner), "left")
 
     def describe(rest: Column) -> Column:
+        removed = F.zeroifnull(F.length("text") - F.length(rest)).cast("long")
         return F.struct(
             rest.alias("text"),
             F.coalesce(spans, F.array().cast(_PASSAGES)).alias("passages"),
-            F.coalesce(F.length("text") - F.length(rest), F.lit(0)).cast("long").alias("removed_chars"),
+            removed.alias("removed_chars"),
         )
 
     text = F.col("text")
@@ -78,13 +79,14 @@ def find_repeated_passages(
 
 
 def _matched_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose key several documents have, each with its origin, apart from the origins."""
+    """The windows whose key several documents have, each but the origin with that origin."""
 
     def windows_of_text(batch: pa.Array) -> pa.Array:
         return compact_windows(batch, settings)
 
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    per_text = stored(with_fields(hashed, map_texts("text", windows_of_text, WINDOW_COLUMNS)).drop("text"))
+    arrays = map_bytes("text", windows_of_text, WINDOW_COLUMNS)
+    per_text = stored(with_fields(hashed, arrays).drop("text"))
     differs = (F.min("text_hash") != F.max("text_hash")).alias("differs")
     ambiguous = lookup(per_text.groupBy("doc_id").agg(differs).where("differs"))
     windows = per_text.join(ambiguous, "doc_id", "left_anti").select(
@@ -219,7 +221,9 @@ def _repeated_runs(stretches: DataFrame, texts: DataFrame, settings: PassageSett
 
     schema = "run long, doc_id long, start long, stop long"
     runs = stored(_with_excerpts(stretches, texts).mapInArrow(fingerprint_runs, schema))
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+    holders = runs.groupBy("run").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
+    )
     shared = lookup(holders.where("source_id < latest").drop("latest"))
     return runs.join(shared, "run").where("doc_id > source_id").drop("run")
 

@@ -139,7 +139,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the first ``rule`` that fits and a ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the first ``rule`` that fits and a ``verdict``.
 
     Where none fits, the rule is null and the verdict is ``default``. A null or empty URL is matched
     as an empty host and path; a long one is matched whole. Each row is judged alone, so repeated

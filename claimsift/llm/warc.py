@@ -172,4 +172,4 @@ def _record_id(*columns: str) -> Column:
 def _header_safe(url: Column) -> Column:
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return url
+    return F.make_valid_utf8(url)

@@ -48,12 +48,12 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
-def slices(*columns: pa.Array) -> Iterator[slice]:
+def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of bounded size. A text beyond the bound is a run of its own."""
     ends = offsets_of(sum(map(byte_lengths, columns)))
     start = 0
     while start < len(columns[0]):
-        fitting = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
@@ -101,7 +101,7 @@ class Words:
         return np.diff(self.offsets)
 
     def shingles(self, width: int) -> np.ndarray:
-        """Per word, the hash of the ``width`` words from it on, or of all that its text has left."""
+        """Per word, the hash of the ``width`` words from it on, or of all its text has left."""
         gap = width - 1
         places = ranges(offsets_of(self.counts + gap)[:-1], self.counts)
         spaced = np.zeros(len(self.hashes) + gap * (len(self.counts) + 1), np.uint64)

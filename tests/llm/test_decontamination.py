@@ -38,7 +38,9 @@ def all_leaks(texts: dict, items: dict) -> set[tuple]:
 
 
 @pytest.mark.parametrize(("votes", "broadcast_bytes"), [(1, 2**26), (3, -1)])
-def test_no_leak_is_missed_at_any_size_or_near_the_threshold(spark, monkeypatch, votes, broadcast_bytes):
+def test_no_leak_is_missed_at_any_size_or_near_the_threshold(
+    spark, monkeypatch, votes, broadcast_bytes
+):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random, template = Random(0), prose("template", 12)
     items = {size: prose(size, size) for size in (4, 5, 6, 8, 12, 20, 21, 36, 37, 68, 140, 300)}
@@ -50,8 +52,8 @@ def test_no_leak_is_missed_at_any_size_or_near_the_threshold(spark, monkeypatch,
         part = edited(part, *random.sample(range(len(words)), random.randint(0, 1)))
         texts[doc_id] = f"{prose(('before', doc_id), random.choice([0, 9, 900]))} {part}"
 
-    benchmark = frame(spark, items.items(), ITEM_COLUMNS)
-    found = find_leaks(documents(spark, texts.items()), benchmark, LeakSettings(votes=votes)).collect()
+    docs, benchmark = documents(spark, texts.items()), frame(spark, items.items(), ITEM_COLUMNS)
+    found = find_leaks(docs, benchmark, LeakSettings(votes=votes)).collect()
     assert sorted(row[:4] for row in found) == sorted(all_leaks(texts, items))
     assert min(row.containment for row in found) == 0.75
 
@@ -61,7 +63,9 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     disguised = item.upper().replace(" ", ",\n")
     clean = [(1, None), (2, ""), (None, "clean"), (5, "clean"), (5, "clean"), (6, "a b")]
     leaking = [(3, f"{prose(0, 150_000)} ({disguised})"), (None, item), (5, item), (5, item)]
-    docs = with_clashes(documents(spark, clean + leaking), "leaked", "doc", "item_id", "hash", "size")
+    docs = with_clashes(
+        documents(spark, clean + leaking), "leaked", "doc", "item_id", "hash", "size"
+    )
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "a b")]
     benchmark = with_clashes(frame(spark, items, ITEM_COLUMNS), "doc_id", "item")
 
@@ -71,7 +75,9 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(0, 9))]), frame(spark, [(1, prose(0, 9))], ITEM_COLUMNS)
+    docs, benchmark = documents(spark, [(1, prose(0, 9))]), frame(
+        spark, [(1, prose(0, 9))], ITEM_COLUMNS
+    )
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
 
@@ -85,7 +91,9 @@ def test_the_job_finds_all_leaks_without_any_python(spark, medium_dir, monkeypat
 
     monkeypatch.setattr(frames, "materialize", recorded)
     result = jobs.benchmark_leaks(spark, medium_dir)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(result)]))
+    assert not re.search(
+        "Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(result)])
+    )
     items = {row["item_id"]: row["text"] for row in stored_rows(medium_dir, "benchmark")}
     expected = all_leaks(stored_texts(medium_dir), items)
     assert expected and {row[:4] for row in result.collect()} == expected

@@ -18,7 +18,9 @@ LETTERS = {"en": "aeiostnh", "de": "aeiostnz", "nl": "aeiostnj", "ru": "аеио
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(code, prose((code, n), 40, own)) for code, own in LETTERS.items() for n in range(40)]
-    return frame(spark, [*rows, (None, "text"), ("xx", None), ("xx", "123")], "lang string, text string")
+    return frame(
+        spark, [*rows, (None, "text"), ("xx", None), ("xx", "123")], "lang string, text string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,9 @@ def model(labelled) -> LanguageModel:
 
 
 def test_a_machine_finds_the_widest_margin():
-    vectors = [(np.array([0, 1]), np.array(values, np.float32)) for values in ([0.6, 0.8], [0.8, 0.6])]
+    vectors = [
+        (np.array([0, 1]), np.array(values, np.float32)) for values in ([0.6, 0.8], [0.8, 0.6])
+    ]
     weights = fit_machine(vectors, [1, -1], cost=100, tolerance=1e-6, max_epochs=2000)
     np.testing.assert_allclose(weights[:2], [-5, 5], atol=1e-2)
 
@@ -35,13 +39,25 @@ def test_a_machine_finds_the_widest_margin():
 def test_families_come_first_and_relatives_duel(spark, model):
     assert model.families == (("de", "en", "nl"), ("ru",), ("zz",))
     assert len(model.machines) == 3 + 3
-    rows = [(code, prose(("new", n), 30, own).upper()) for code, own in LETTERS.items() for n in range(20)]
+    rows = [
+        (code, prose(("new", n), 30, own).upper())
+        for code, own in LETTERS.items()
+        for n in range(20)
+    ]
     judged = model.identify(frame(spark, rows, "lang string, text string")).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in judged)
 
 
 def test_a_prediction_depends_on_its_whole_text_and_nothing_else(model):
-    texts = [None, "", "h", " 12 + 3! ", "z", "j a", prose(0, 300, "аеиостнр") + prose(0, 90_000, "aeiostnz")]
+    texts = [
+        None,
+        "",
+        "h",
+        " 12 + 3! ",
+        "z",
+        "j a",
+        prose(0, 300, "аеиостнр") + prose(0, 90_000, "aeiostnz"),
+    ]
     together = model.predict(pa.array(texts)).to_pylist()
     assert together == [model.predict(pa.array([text], pa.string()))[0].as_py() for text in texts]
     assert [together[at] for at in (0, 1, 3)] == [{"lang_pred": "und", "score": 0.0}] * 3
@@ -65,7 +81,8 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
 
 def test_one_language_or_none(spark, labelled):
     docs = documents(spark, [(1, "word"), (2, None)])
-    assert LanguageModel.fit(labelled.where("lang = 'zz'")).identify(docs).first()[2:] == ("zz", 1.0)
+    monolingual = LanguageModel.fit(labelled.where("lang = 'zz'"))
+    assert monolingual.identify(docs).first()[2:] == ("zz", 1.0)
     untaught = LanguageModel.fit(labelled.limit(0))
     assert untaught.identify(docs).first()[2:] == ("und", 0.0)
     assert keep_identified(docs, untaught).collect() == [(1, "word")]
@@ -79,5 +96,7 @@ def test_the_job_is_accurate_on_documents_whose_labels_it_never_saw(spark, mediu
 
     truth = {row["doc_id"]: row["lang"] for row in stored_rows(medium_dir, "documents")}
     rows = jobs.document_languages(spark, str(tmp_path)).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth
+    }
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98

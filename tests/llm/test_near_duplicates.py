@@ -66,16 +66,20 @@ def test_spokes_that_resemble_each_other_but_not_their_hub_are_linked(spark, shi
     found = remaining_links(
         frame(spark, [(5, 0, node) for node in sets], "bucket long, hub long, node long"),
         frame(spark, [(node, root) for root, node in known], "node long, component long"),
-        frame(spark, [(n, list(own)) for n, own in sets.items()], "node long, shingles array<long>"),
+        frame(
+            spark, [(n, list(own)) for n, own in sets.items()], "node long, shingles array<long>"
+        ),
         75,
         shingles_per_block,
     ).collect()
     similar = {(a, b) for a in sets for b in sets if len(sets[a] & sets[b]) >= 9}
     assert found and set(map(tuple, found)) <= similar
-    assert components_of(range(41), [*known, *found]) == components_of(range(41), [*known, *similar])
+    assert components_of(range(41), [*known, *found]) == components_of(
+        range(41), [*known, *similar]
+    )
 
 
-def test_a_crowd_of_borderline_copies_is_grouped_exactly(spark):
+def test_a_crowd_of_borderline_copies_is_grouped_exactly(spark, no_broadcasts):
     random, original, passage = Random(0), prose("original", 100), prose("passage", 60)
     texts = [edited(original, *random.sample(range(100), random.randint(2, 3))) for _ in range(250)]
     texts += [f"{passage} {prose(n, random.randint(5, 30))}" for n in range(100)]
@@ -99,7 +103,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(4, text), (4, text), (None, text), (9, edited(text, 3)), (9, other), (None, "alone")]
     docs = with_clashes(documents(spark, rows), "row", "doc", "kept", "node", "copies")
-    assert Counter((r.doc_id, r.component_id, r.kept) for r in group_near_duplicates(docs).collect()) == {
+    grouped = group_near_duplicates(docs).collect()
+    assert Counter((row.doc_id, row.component_id, row.kept) for row in grouped) == {
         (4, 4, True): 2,
         (None, 4, False): 1,
         (9, 4, False): 1,

@@ -60,7 +60,9 @@ def test_the_wide_nodes_are_those_of_the_cartesian_tree():
 
 def test_every_run_lies_in_one_window_per_function_even_in_a_monotonous_text():
     texts = [" ".join(f"{n:05}" for n in range(5000)), "again " * 200_000]
-    for text, windows in zip(texts, compact_windows(pa.array(texts), PassageSettings()).to_pylist()):
+    for text, windows in zip(
+        texts, compact_windows(pa.array(texts), PassageSettings()).to_pylist()
+    ):
         runs, depth = len(text.split()) - 49, np.zeros(len(text))
         np.add.at(depth, windows["start"], 1)
         np.add.at(depth, windows["until"], -1)
@@ -70,7 +72,10 @@ def test_every_run_lies_in_one_window_per_function_even_in_a_monotonous_text():
 
 def test_fifty_words_are_cut_exactly_and_fewer_are_left(spark):
     fifty, fewer = prose("fifty", 50, "abcdef"), prose("fewer", 49)
-    texts = [f"{prose((n, 0), 70)} {fifty}\n{prose((n, 1), 9)} {fewer} {prose((n, 2), 70)}" for n in range(40)]
+    texts = [
+        f"{prose((n, 0), 70)} {fifty}\n{prose((n, 1), 9)} {fewer} {prose((n, 2), 70)}"
+        for n in range(40)
+    ]
     alone = f"{prose('own', 60)} {prose('own', 60)}"
     found = cut_texts(spark, [*texts, fifty.upper().replace(" ", "\n\t"), alone])
     assert found == [texts[0], *(text.replace(fifty, "") for text in texts[1:]), "", alone]
@@ -79,7 +84,9 @@ def test_fifty_words_are_cut_exactly_and_fewer_are_left(spark):
 def test_near_copies_of_a_passage_are_cut_with_their_edits(spark):
     passages = [prose(("passage", n), 130) for n in range(40)]
     changed = [edited(passage, 40, 85).replace("edit85", "two words") for passage in passages]
-    found = cut_texts(spark, passages + [f"start{n} {text} end{n}" for n, text in enumerate(changed)])
+    found = cut_texts(
+        spark, passages + [f"start{n} {text} end{n}" for n, text in enumerate(changed)]
+    )
     assert found[:40] == passages
     assert sum(text == f"start{n}  end{n}" for n, text in enumerate(found[40:])) >= 38
 
@@ -91,9 +98,10 @@ def test_earlier_quotations_do_not_hide_the_copies_of_a_passage(spark):
     assert cut_texts(spark, texts) == [*texts[:3], texts[3].replace(pieces[3], "")]
 
 
-def test_a_patchwork_of_shared_pieces_and_very_long_texts(spark):
+def test_a_patchwork_of_shared_pieces_and_very_long_texts(spark, no_broadcasts):
     random = Random(0)
-    stock = [prose(n, random.choice([3, 10, 25, 45, 60])) for n in range(25)] + ["la " * 70, "a b c " * 30]
+    stock = [prose(n, random.choice([3, 10, 25, 45, 60])) for n in range(25)]
+    stock += ["la " * 70, "a b c " * 30]
     texts = [" ".join(random.choices(stock, k=random.randint(1, 9))) for _ in range(300)]
     texts += [f"{prose(('long', n), 60_000)} {prose('ending', 55)}" for n in range(2)]
     assert cut_texts(spark, texts)[-1] == prose(("long", 1), 60_000) + " "

@@ -13,7 +13,8 @@ def run_on(spark, folder, rows: list[tuple], items: list[tuple]) -> list[list[di
     described = [(n, text, lang, None, text and len(text) or 0) for n, text, lang in rows]
     docs = with_clashes(frame(spark, described, DOCUMENT_COLUMNS), *CLASHING)
     docs.write.parquet(str(folder / "documents.parquet"))
-    frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
 
     result = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
     decoded = jobs.load_codec(spark).decode(result).collect()
@@ -26,7 +27,9 @@ def run_on(spark, folder, rows: list[tuple], items: list[tuple]) -> list[list[di
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     original, passage, item = prose("original", 200), prose("passage", 60), prose("item", 20)
     clean = [(n, prose(n, 120), "en") for n in range(20)]
-    clean += [(None, prose("no id", 90), "en"), (20, prose("long", 80_000), None), (21, original, "en")]
+    clean += [
+        (None, prose("no id", 90), "en"), (20, prose("long", 80_000), None), (21, original, "en")
+    ]
     cases = {
         30: None,
         31: "",

@@ -38,7 +38,9 @@ def sentence(seed: object, words: int) -> str:
 
 def test_counts_are_exact_on_odd_and_very_long_texts(spark):
     random = Random(1)
-    noise = ["".join(random.choices("ab😀# \n\r\t\xa0", k=random.randint(0, 80))) for _ in range(300)]
+    noise = [
+        "".join(random.choices("ab😀# \n\r\t\xa0", k=random.randint(0, 80))) for _ in range(300)
+    ]
     texts = [None, "", " \n\n ", "a a a", "a a a a", "x\nx\r\nx\n \n ", *noise]
     texts += ["a " * 150_000, prose(0, 100_000)]
     judged = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id")
@@ -75,7 +77,8 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = with_clashes(documents(spark, [(None, "a b")] * 2), "n_words", "kept", "fields")
     first, second = judge_quality(docs).collect()
     assert first == second
-    assert (first.n_words, first.kept, first.fields, first["odd.name"]) == (2, False, "fields", "odd.name")
+    assert (first.n_words, first.kept) == (2, False)
+    assert (first.fields, first["odd.name"]) == ("fields", "odd.name")
     assert judge_quality(docs.limit(0)).count() == 0
 
 
@@ -87,6 +90,8 @@ def test_the_job_is_one_native_projection_that_agrees_with_the_labels(spark, med
         words, *_, repeats = counts = counted(text)
         assert rows[doc_id][1:7] == (*counts, words < 50 or 2 * repeats > words)
 
-    labels = [row for row in stored_rows(medium_dir, "labels") if not rows[row["doc_id"]].base_failed]
+    labels = [
+        row for row in stored_rows(medium_dir, "labels") if not rows[row["doc_id"]].base_failed
+    ]
     agreeing = sum(rows[row["doc_id"]].kept == row["quality"] for row in labels)
     assert agreeing >= 0.9 * len(labels)

@@ -49,7 +49,7 @@ def test_a_crowded_cell_nulls_and_repeated_rows_are_cut_evenly(spark):
     assigned = sharding.assign_shards(docs, jobs.SHARD_DIMENSIONS, 24).collect()
     assert_even_runs(assigned, 24)
     assert Counter(row[:5] for row in assigned) == Counter(rows)
-    assert {(row.place, row.row, row["odd.name"]) for row in assigned} == {("place", "row", "odd.name")}
+    assert all(row[name] == name for row in assigned for name in ("place", "row", "odd.name"))
 
 
 @pytest.mark.parametrize("count", [0, 3])

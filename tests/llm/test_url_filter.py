@@ -46,7 +46,9 @@ def test_one_glob_may_span_several_words_of_the_mask():
 
 def test_site_rules_fit_subdomains_and_the_longest_wins(spark):
     cases = {
-        "https://WWW.Example.NET/en/1?q=/de/#x": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/1?q=/de/#x": (
+            "www.example.net", "/en/1", "example.net/en/", "allow"
+        ),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),

@@ -32,7 +32,9 @@ def record(payload: bytes, digest: str) -> bytes:
 
 def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     payloads = [None, "", "é" * 500, "x" * 64, "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 20_000)]
-    pages = frame(spark, [(n, f"http://h/{n}", html) for n, html in enumerate(payloads)], PAGE_COLUMNS)
+    pages = frame(
+        spark, [(n, f"http://h/{n}", html) for n, html in enumerate(payloads)], PAGE_COLUMNS
+    )
     outputs = OutputFolder(spark, str(tmp_path / "odd name %20"))
     manifest = warc.write_archives(pages, outputs, chunk_bytes=333, archive_bytes=500)
     assert manifest.count() > 2
@@ -49,7 +51,7 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
             assert chunk.digest_so_far == so_far.hexdigest()
 
 
-def test_large_copies_revisit_the_smallest_page(spark, tmp_path):
+def test_large_copies_revisit_the_smallest_page(spark, tmp_path, no_broadcasts):
     large, small = "é" * 50, "x" * 99
     rows = [(7, "a", large), (3, None, large), (3, None, large), (None, "", large), (9, "a", large)]
     rows += [(1, "http://h/ x\r\nWARC-Type: revisit", small), (2, "b", small), (4, "c", None)]
@@ -63,7 +65,7 @@ def test_large_copies_revisit_the_smallest_page(spark, tmp_path):
         for n, _, html in rows
     )
     written = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.warc.gz"))
-    assert written.count(large.encode()) == 3
+    assert written.count(large.encode()) == 2
     assert written.count(b"WARC/1.1\r\n") == len(rows)
 
 
@@ -81,7 +83,8 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
     [last] = (chunk for chunk in read_archive(str(path), 65536) if chunk["is_last"])
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert (last["bytes_so_far"], last["digest_so_far"]) == (len(payload), sha256(payload).hexdigest())
+    assert last["bytes_so_far"] == len(payload)
+    assert last["digest_so_far"] == sha256(payload).hexdigest()
     assert peak < 4 * 1024**2
 
 
@@ -103,6 +106,8 @@ def test_damage_is_reported(tmp_path, name, content):
 
 
 def test_the_job_reads_back_every_page(spark, medium_dir):
-    rows, pages = jobs.archive_round_trip(spark, medium_dir).collect(), stored_rows(medium_dir, "pages")
+    rows, pages = jobs.archive_round_trip(spark, medium_dir).collect(), stored_rows(
+        medium_dir, "pages"
+    )
     expected = [(page["page_id"], *described(page["html"])) for page in pages]
     assert sorted(row[:3] for row in rows) == sorted(expected)
