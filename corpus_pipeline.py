@@ -74,7 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents. Each result is written and read back as Parquet.
 
-    The tables are named for their stages, beneath ``output_dir`` or else the cluster's shared folder.
+    The tables are named for their stages, beneath ``output_dir`` or else the shared folder.
     """
     outputs = OutputFolder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
