@@ -9,7 +9,7 @@ from claimsift.operators.estimates import THRESHOLD_RANK_ERROR, approx_quantiles
 from claimsift.operators.metrics import review_thresholds
 from claimsift.operators.ordering import with_rank
 from claimsift.settings import REVIEW_CAPACITY, check_capacity
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import materialize, materialize_columns
 
 PROBABILITY = "denial_probability"
 SCORED_COLUMNS = (PROBABILITY, "predicted_denial", "risk_tier")
@@ -49,7 +49,7 @@ def with_flag_and_tier(batch: DataFrame, threshold: float | None) -> DataFrame:
 
 def flag_to_capacity(batch: DataFrame, capacity: float = REVIEW_CAPACITY) -> DataFrame:
     """Flag and tier a batch at its own threshold. Its scores are computed only once."""
-    stored = materialize(batch)
+    stored = materialize_columns(batch)
     return with_flag_and_tier(stored, batch_threshold(stored, capacity))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.schema import LINE_SCHEMA
 from claimsift.sources import claim_files
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import materialize, spread
+from claimsift.sources.scratch import materialize_columns, spread
 from claimsift.sources.tables import Tables
 
 # The table that the good lines of each delivery folder go to.
@@ -37,7 +37,7 @@ def ingest_lines(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
     headers = claim_files.file_headers(lines)
     is_good = F.col("problem").isNull()
     typed = claim_files.parse_claims(spread(lines), headers)
-    parsed = materialize(typed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
+    parsed = materialize_columns(typed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
 
     def good_lines(folder: str) -> DataFrame:
         own = parsed.where(is_good & F.col("file_name").startswith(f"{folder}/"))

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which later passes need only a part."""
+    path = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for broadcast only if it fits.
 
