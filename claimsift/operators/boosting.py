@@ -54,14 +54,15 @@ class _Progress(NamedTuple):
 
 
 def boost(train: TrainingSet, recipes: Sequence[Recipe]) -> tuple[list[list[Tree]], np.ndarray]:
-    """Run every round of each recipe. Returns their trees, and the upper edge of each feature's bins.
+    """Run every round of each recipe. Returns their trees, and the upper edges of all bins.
 
     A model is the same whichever others are fitted with it.
     """
     blocks = train.blocks()
     edges = blocks.map(_bin_edges).first()
     priors = {n: math.log(r.denial_weight / train.class_ratio) for n, r in enumerate(recipes)}
-    state = blocks.map(partial(_begin, edges, train.size, priors)).persist(StorageLevel.MEMORY_AND_DISK)
+    state = blocks.map(partial(_begin, edges, train.size, priors))
+    state.persist(StorageLevel.MEMORY_AND_DISK)
     numbers = state.map(lambda progress: progress.block.number).collect()
 
     forests: list[list[Tree]] = [[] for _ in recipes]
@@ -97,10 +98,11 @@ def boost(train: TrainingSet, recipes: Sequence[Recipe]) -> tuple[list[list[Tree
 def _bin_edges(block: Block) -> np.ndarray:
     """Per feature, its values if they are few and else its quantiles, padded with infinity."""
     edges = np.full((block.matrix.shape[1], MAX_BINS), np.inf)
+    levels = np.arange(1, MAX_BINS) / MAX_BINS
     for own, column in zip(edges, block.matrix.T, strict=True):
         values = np.unique(column)
         if len(values) >= MAX_BINS:
-            values = np.unique(np.quantile(column, np.arange(1, MAX_BINS) / MAX_BINS, method="lower"))
+            values = np.unique(np.quantile(column, levels, method="lower"))
         own[: len(values)] = values
     return edges
 
@@ -139,7 +141,7 @@ def _measure(
 def _local_rounds(
     progress: _Progress, model: int, recipe: Recipe, rounds: range, shapes: Sequence[Shape] = ()
 ) -> Iterator[tuple[Shape, np.ndarray]]:
-    """Boost on one block, with given shapes or else its own; yields each shape and its leaf sums."""
+    """Boost on one block, with given shapes or else its own; yields each with its leaf sums."""
     (number, bins, labels), margin = progress.block, progress.margins[model]
     limits, width = recipe.limits.for_share(progress.share), bins.shape[1]
     class_weight, seed = np.where(labels, recipe.denial_weight, 1.0), recipe.seed % 2**64
@@ -147,7 +149,8 @@ def _local_rounds(
         random = np.random.default_rng([seed, turn, number])
         sampled = random.random(len(bins)) < recipe.row_share
         chance, weight = (1 + np.tanh(margin / 2)) / 2, class_weight * sampled
-        amounts = np.array([weight * (chance - labels), weight * chance * (1 - chance), sampled, weight])
+        gradient, curvature = weight * (chance - labels), weight * chance * (1 - chance)
+        amounts = np.array([gradient, curvature, sampled, weight])
         if shapes:
             shape = shapes[place]
         else:

@@ -58,7 +58,7 @@ class LinearClassifier(Classifier):
 class TreeClassifier(Classifier):
     @abstractmethod
     def trees(self, spark: SparkSession, names: Sequence[str]) -> TreeEnsemble:
-        """The whole model. It has been sent to executors before, so no limit on its size applies."""
+        """The whole model. Executors already score with it, so no limit on its size applies."""
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,13 @@ class BoostedClassifier(TreeClassifier):
         """From trees that split on bins, and the upper ``edges`` of each feature's bins."""
         shapes, values, covers = zip(*trees, strict=True)
         roots = np.cumsum([0, *map(len, values[:-1])])
-        children = np.concatenate([s.children + root for s, root in zip(shapes, roots, strict=True)])
+        children = np.concatenate([shape.children + root for shape, root in zip(shapes, roots)])
         is_leaf = children[:, 0] == children[:, 1]
         feature = np.concatenate([shape.feature for shape in shapes])
         cut = np.concatenate([shape.cut for shape in shapes])
         threshold = np.zeros(len(cut))
         threshold[~is_leaf] = edges[feature[~is_leaf], cut[~is_leaf]]
-        arrays = (is_leaf, feature, threshold, children, np.concatenate(covers), np.concatenate(values))
+        arrays = (is_leaf, feature, threshold, children, *map(np.concatenate, (covers, values)))
         return cls(TreeEnsemble(Vote.SUM_OF_LOG_ODDS, (), roots, *arrays))
 
     def score(self, examples: DataFrame, column: str = "score") -> DataFrame:

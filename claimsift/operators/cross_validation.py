@@ -47,7 +47,8 @@ class Fold:
 
         def score_one(place: int) -> DataFrame:
             tags = (F.lit(place).alias("candidate"), F.lit(self.number).alias("fold"))
-            return materialize(fitted[place].score(self.held_out).select(*_LABELLED, *tags, "score"))
+            scored = fitted[place].score(self.held_out)
+            return materialize(scored.select(*_LABELLED, *tags, "score"))
 
         jobs = [partial(score_one, place) for place in range(len(fitted))]
         return reduce(DataFrame.union, run_concurrently(self.held_out.sparkSession, jobs))

@@ -44,7 +44,9 @@ class Setting(ABC):
 
     @classmethod
     @abstractmethod
-    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+    def fit_together(
+        cls, settings: Sequence[Self], train: TrainingSet, seed: int
+    ) -> list[Classifier]:
         """Train one classifier per setting on the cluster."""
 
     def fit(self, train: TrainingSet, seed: int) -> Classifier:
@@ -91,7 +93,7 @@ def fit_all(settings: Sequence[Setting], train: TrainingSet, seed: int) -> list[
 class LogisticSetting(Setting):
     """Class-balanced logistic regression with an L2 penalty of 1 / ``c_value`` on raw features.
 
-    The fit has converged when a step promises less than the relative ``tolerance`` of the objective.
+    The fit has converged when a step promises less than the share ``tolerance`` of the objective.
     """
 
     c_value: float = 1.0
@@ -106,7 +108,9 @@ class LogisticSetting(Setting):
         )
 
     @classmethod
-    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+    def fit_together(
+        cls, settings: Sequence[Self], train: TrainingSet, seed: int
+    ) -> list[Classifier]:
         fits = [NewtonFit(1 / s.c_value, s.max_iterations + 1, s.tolerance) for s in settings]
         run_newton(train, fits)
         return [LinearClassifier(float(f.terms[0]), tuple(f.terms[1:].tolist())) for f in fits]
@@ -150,7 +154,9 @@ class ForestSetting(TreeSetting):
         )
 
     @classmethod
-    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+    def fit_together(
+        cls, settings: Sequence[Self], train: TrainingSet, seed: int
+    ) -> list[Classifier]:
         learners = (
             RandomForestClassifier(
                 numTrees=setting.tree_count,
@@ -173,8 +179,8 @@ class BoostSetting(TreeSetting):
     Each tree sees ``row_share`` of the rows and ``feature_share`` of the features. Denials weigh
     ``denial_weight``, by default the ratio of accepted to denied rows.
 
-    A tree keeps its best splits up to ``max_leaves``. A leaf needs ``min_leaf_weight`` of the loss's
-    second derivative, and a split must save more than half of ``min_gain`` in loss. The two
+    A tree keeps its best splits up to ``max_leaves``. A leaf needs ``min_leaf_weight`` of the
+    loss's second derivative, and a split must save more than half of ``min_gain`` in loss. The two
     penalties are on the leaf values.
     """
 
@@ -209,7 +215,9 @@ class BoostSetting(TreeSetting):
         return replace(self, denial_weight=1.0)
 
     @classmethod
-    def fit_together(cls, settings: Sequence[Self], train: TrainingSet, seed: int) -> list[Classifier]:
+    def fit_together(
+        cls, settings: Sequence[Self], train: TrainingSet, seed: int
+    ) -> list[Classifier]:
         forests, edges = boost(train, [s.recipe(train.class_ratio, seed) for s in settings])
         return [BoostedClassifier.of(trees, edges) for trees in forests]
 

@@ -45,7 +45,9 @@ def as_merge_target(claims: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def rebase(stored: DataFrame, start: DataFrame, changed: Sequence[str], order: Sequence[str]) -> DataFrame:
+def rebase(
+    stored: DataFrame, start: DataFrame, changed: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Carry the changes that a merged table has taken over to the ``start`` of a newer base table.
 
     A change sets the columns ``changed``. Stored claims that the base lacks stay as they are.

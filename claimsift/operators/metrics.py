@@ -38,7 +38,8 @@ def label_scores(
     """
     in_splits = history.where(F.col("split").isin(*splits))
     labels = once_per_claim(in_splits.select("claim_id", "split", "is_denied", *columns))
-    logged = scores.groupBy("claim_id").agg(F.collect_set(F.struct("model_name", "score")).alias("all"))
+    one_per_model = F.collect_set(F.struct("model_name", "score")).alias("all")
+    logged = scores.groupBy("claim_id").agg(one_per_model)
     return logged.join(labels, "claim_id").select("claim_id", F.inline("all"), *labels.columns[1:])
 
 

@@ -67,7 +67,8 @@ class Shape(NamedTuple):
         feature, cut = np.array([splits.get(n, (0, -1)) for n in numbers.tolist()]).T
         below = np.searchsorted(numbers, 2 * numbers)[:, None] + [0, 1]
         children = np.where(cut[:, None] < 0, np.arange(len(numbers))[:, None], below)
-        return cls(feature.copy(), cut.astype(np.uint8), children, int(numbers[-1]).bit_length() - 1)
+        depth = int(numbers[-1]).bit_length() - 1
+        return cls(feature.copy(), cut.astype(np.uint8), children, depth)
 
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         cells, row_starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
@@ -113,9 +114,9 @@ def search_shape(
         numbers, rows, place, left = pending.pop()
         column, gain = _best_cuts(left, limits)
         splitting = np.flatnonzero(gain > limits.min_gain + _ROUNDING)
-        feature, cut = features[owner[column]].tolist(), (column - first_column[owner[column]]).tolist()
-        for at, number in zip(splitting.tolist(), numbers[splitting].tolist(), strict=True):
-            splits[number], gains[number] = (feature[at], cut[at]), gain[at]
+        tests = np.column_stack([features[owner[column]], column - first_column[owner[column]]])
+        splits |= zip(numbers[splitting].tolist(), tests[splitting].tolist())
+        gains |= zip(numbers[splitting].tolist(), gain[splitting].tolist())
         if numbers[0] >= 2 ** (limits.max_depth - 1):
             continue
 

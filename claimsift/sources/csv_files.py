@@ -47,15 +47,16 @@ def read_claims(
     """Read a table of claims: CSV if the path ends in one of ``CSV_SUFFIXES``, otherwise Parquet.
 
     CSV is parsed once and stored. Its columns may come in any order, and the types of further ones
-    are inferred. A field that does not fit its type fails the job. Files are read in splits, by many
-    tasks, and a quoted line break is an error. With ``multi_line`` it is allowed, at the price of one
-    task per file.
+    are inferred. A field that does not fit its type fails the job. Files are read in splits, by
+    many tasks, and a quoted line break is an error. With ``multi_line`` it is allowed, at the price
+    of one task per file.
     """
     if not path.rstrip("/").lower().endswith(CSV_SUFFIXES):
         return check_schema(spark.read.parquet(path), expected, path)
 
-    if not multi_line and spark.read.text(path).where(F.col("value").rlike(_UNFINISHED_LINE)).count():
-        raise ValueError(f"{path} has line breaks within fields; read it with the multi-line option")
+    is_unfinished = F.col("value").rlike(_UNFINISHED_LINE)
+    if not multi_line and spark.read.text(path).where(is_unfinished).count():
+        raise ValueError(f"{path} has line breaks within fields, and needs the multi-line option")
     options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     text = spark.read.csv(path, **options)
     types = {field.name: field for field in expected}

@@ -24,7 +24,9 @@ def examples() -> tuple[np.ndarray, np.ndarray]:
 
 @pytest.fixture(scope="module")
 def train(spark, examples) -> TrainingSet:
-    return TrainingSet.of(columns_frame(spark, features=examples[0].tolist(), is_denied=examples[1]))
+    return TrainingSet.of(
+        columns_frame(spark, features=examples[0].tolist(), is_denied=examples[1])
+    )
 
 
 def leaves_by_tree(model: TreeEnsemble, matrix: np.ndarray) -> list[np.ndarray]:
@@ -49,7 +51,9 @@ def own_and_sequential_margins(model: TreeEnsemble, matrix: np.ndarray, labels:
 
 @pytest.mark.parametrize("max_leaves", [None, 6])
 @pytest.mark.parametrize("nodes_at_once", [2, 128])
-def test_the_histogram_search_finds_the_splits_of_an_exhaustive_one(monkeypatch, max_leaves, nodes_at_once):
+def test_the_histogram_search_finds_the_splits_of_an_exhaustive_one(
+    monkeypatch, max_leaves, nodes_at_once
+):
     monkeypatch.setattr(tree_shapes, "_NODES_AT_ONCE", nodes_at_once)
     random, limits = np.random.default_rng(1), LIMITS._replace(max_leaves=max_leaves)
     bins = random.integers(0, [2, 9, 30, 1, 5], (500, 5)).astype(np.uint8)
@@ -80,13 +84,15 @@ def test_the_histogram_search_finds_the_splits_of_an_exhaustive_one(monkeypatch,
 def test_leaves_that_are_too_small_on_all_rows_are_removed():
     shape = Shape.of({1: (0, 0), 3: (1, 4), 7: (2, 9)})
     sums = np.zeros((4, 7))
-    sums[:, [1, 3, 5, 6]] = np.array([(5, 1, 6, 6), (-9.2, 2, 50, 50), (4, 2, 40, 40), (4.2, 1, 2, 2)]).T
+    sums.T[[1, 3, 5, 6]] = [(5, 1, 6, 6), (-9.2, 2, 50, 50), (4, 2, 40, 40), (4.2, 1, 2, 2)]
     tree = settle_tree(shape, sums, LIMITS, rate=0.5)
     assert (tree.shape.feature[0], tree.shape.cut[0], tree.cover.tolist()) == (1, 4, [92, 50, 42])
     assert tree.value[1:] == pytest.approx([1.5, -1.0])
 
 
-def test_with_one_round_per_step_the_leaves_are_those_of_sequential_boosting(train, examples, monkeypatch):
+def test_with_one_round_per_step_the_leaves_are_those_of_sequential_boosting(
+    train, examples, monkeypatch
+):
     monkeypatch.setattr(boosting, "ROUNDS_PER_STEP", 1)
     model = EVERY_ROW.with_values({"rounds": 6}).fit(train, seed=1).ensemble
     np.testing.assert_allclose(*own_and_sequential_margins(model, *examples), atol=1e-6)

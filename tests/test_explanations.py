@@ -117,7 +117,8 @@ def test_tasks_grow_with_the_batch(tables):
     writer = TextWriter(lambda _, task=TaskContext.get: str(task().partitionId()), rows_per_task=20)
     for claims, tasks in ((40, 2), (240, 12)):
         explained = explanations.with_explanations(queue.logged_batch(tables).limit(claims), writer)
-        assert list(Counter(row.explanation for row in explained.collect()).values()) == [20] * tasks
+        per_task = Counter(row.explanation for row in explained.collect())
+        assert list(per_task.values()) == [20] * tasks
 
 
 def test_each_task_keeps_to_its_share_of_the_rate(monkeypatch):

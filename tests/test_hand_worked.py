@@ -17,10 +17,16 @@ SCORED = [
     (claim("v4", split="validation"), (0.2, 0.2, 0.1)),
     (claim("v5", split="validation"), (0.2, 0.1, 0.1)),
     (claim("t1", split="test", is_denied=1, payer_type="A"), (0.9, 0.75, 0.2)),
-    (claim("t2", split="test", is_denied=1, payer_type="A", service_month="2024-3"), (0.9, 0.5, 0.2)),
+    (
+        claim("t2", split="test", is_denied=1, payer_type="A", service_month="2024-3"),
+        (0.9, 0.5, 0.2),
+    ),
     (claim("t3", split="test", is_denied=1, payer_type="B"), (0.9, 0.6, 0.2)),
     (claim("t4", split="test", is_denied=1, payer_type="B"), (0.9, 0.4, 0.2)),
-    (claim("t5", split="test", is_denied=1, payer_type=None, service_month="2024-13"), (0.9, 0.2, 0.1)),
+    (
+        claim("t5", split="test", is_denied=1, payer_type=None, service_month="2024-13"),
+        (0.9, 0.2, 0.1),
+    ),
     (claim("t6", split="test", service_month="2024-04"), (0.9, 0.85, 0.1)),
 ]
 
@@ -33,7 +39,9 @@ def scored_dir(tmp_path_factory) -> str:
         for row, own in SCORED
         for name, score in zip(MODELS, own, strict=True)
     ]
-    deliver(folder, "claims_history", arrow([row for row, _ in SCORED + SCORED[5:6]], HISTORY_SCHEMA))
+    deliver(
+        folder, "claims_history", arrow([row for row, _ in SCORED + SCORED[5:6]], HISTORY_SCHEMA)
+    )
     deliver(folder, "model_scores", arrow(scores + scores[-9:], SCORE_SCHEMA))
     return str(folder)
 
@@ -84,7 +92,9 @@ def test_outcome_histograms(spark, tmp_path):
     accepted = [claim(str(n), days_to_submit=n, total_billed=None) for n in (-3, 4, 5, 900)]
     denied = [claim("d", is_denied=1, days_to_submit=None, total_billed=162.0)]
     deliver(tmp_path, "claims_history", arrow(accepted + denied, HISTORY_SCHEMA))
-    bins = values_by(profiling.outcome_histograms(spark, str(tmp_path)), "measure", "is_denied", "bin_no")
+    bins = values_by(
+        profiling.outcome_histograms(spark, str(tmp_path)), "measure", "is_denied", "bin_no"
+    )
     assert len(bins) == 80
     assert {key: row for key, row in bins.items() if row[2]} == {
         ("days", 0, 0): (0, 5, 2, 0.1),
@@ -96,7 +106,9 @@ def test_outcome_histograms(spark, tmp_path):
 
 def test_unseen_categories(spark, tmp_path):
     history = [claim("a"), *[claim("v", split="validation", payer_id="p1")] * 2]
-    current = [claim("seen"), claim("gap", is_in_network=0), claim("new", visit_type="X", payer_id=None)]
+    current = [
+        claim("seen"), claim("gap", is_in_network=0), claim("new", visit_type="X", payer_id=None)
+    ]
     deliver(tmp_path, "claims_history", arrow(history, HISTORY_SCHEMA))
     deliver(tmp_path, "current_claims", arrow(current, CLAIM_SCHEMA))
     assert values_by(features.unseen_category_audit(spark, str(tmp_path)), "split") == {

@@ -47,7 +47,9 @@ def test_a_rerun_on_grown_base_tables_equals_a_fresh_run(
     for table in ("current_claims", "claims_history"):
         deliver(tmp_path, table, pq.read_table(f"{awkward_dir}/{table}.parquet")[::2])
     job(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(job(spark, awkward_dir, str(tmp_path / "out")), run_sql(statement, awkward_dir))
+    assert_same_rows(
+        job(spark, awkward_dir, str(tmp_path / "out")), run_sql(statement, awkward_dir)
+    )
 
 
 def test_changes_that_match_no_claim_are_set_aside(spark, awkward_dir, tmp_path):
