@@ -1,10 +1,7 @@
 """Encode texts as byte-level BPE token ids, and decode them, with a compiled token automaton."""
 
 import json
-import re
-import unicodedata
-from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any, Self
@@ -12,27 +9,21 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from claimsift.llm.token_automaton import TokenAutomaton
-from claimsift.llm.words import as_lists, byte_lengths, offsets_of, slices
-
-# How byte-level tokenizers split a text into words before merging.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
+from claimsift.llm.word_splitting import split_words
+from claimsift.llm.words import as_lists, offsets_of, slices
 
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# The bytes with which a white space character can begin in UTF-8.
-_BLANK_LEADS = (*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
 
 # The automaton is sent to every executor. It takes some 300 bytes per merge.
 MAX_MERGES = 500_000
-_CACHED_ENTRIES, _CACHED_BYTES = 400_000, 48
+# Each distinct word of a slice is encoded once, so larger slices than usual pay off.
+_SLICE_BYTES = 6 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -56,14 +47,15 @@ class BytePairCodec:
         model = definition["model"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         automaton = TokenAutomaton.compile([(spelling(a), spelling(b)) for a, b in pairs])
-        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        id_of = {spelling(token): n for token, n in model["vocab"].items() if token not in special}
-        ids = [id_of[label] for label in automaton.spellings]
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        id_of = {spelling(token): n for token, n in model["vocab"].items() if token not in added}
+        ids = np.array([id_of[label] for label in automaton.spellings], np.int32)
 
-        labels = dict(zip(ids, automaton.spellings)) | {n: t.encode() for t, n in special.items()}
+        special = {token.encode(): n for token, n in added.items()}
+        labels = {n: label for label, n in [*id_of.items(), *special.items()]}
         return cls(
             spark.sparkContext.broadcast((vars(automaton), ids, special)),
-            spark.sparkContext.broadcast([labels.get(n, b"") for n in range(max(labels) + 1)]),
+            spark.sparkContext.broadcast([labels.get(n, b"") for n in range(max(labels) + 2)]),
         )
 
     def encode(self, docs: DataFrame, column: str = "token_ids") -> DataFrame:
@@ -72,110 +64,73 @@ class BytePairCodec:
         A null or empty text has none. No special tokens are added, but one that is spelled out in
         the text gets its id. Each row is encoded alone, and all other columns pass through.
         """
-        tables = self.encoding_tables
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            fields, ids, special = tables.value
-            encode_piece = _piece_encoder(TokenAutomaton(**fields), ids, special)
-            for texts in batches:
-                for rows in slices(texts):
-                    yield _encode_texts(texts[rows], encode_piece)
+            yield from self._encoded(batches)
 
-        return docs.withColumn(column, encode_tokens("text"))
+        return docs.withColumn(column, encode_tokens(F.make_valid_utf8("text")))
 
     def decode(self, docs: DataFrame, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
         """Add the text that the arc labels of ``ids`` spell, in place of any column of that name.
 
         Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
         """
-        labels_by_id = self.labels_by_id
 
         @F.arrow_udf("string")
         def decode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            labels = pa.array([*labels_by_id.value, b""], pa.binary())
+            labels = pa.array(self.labels_by_id.value, pa.binary())
             for lists in batches:
-                numbers = lists.flatten().fill_null(-1).to_numpy()
-                known = np.clip(numbers, -1, len(labels) - 1) % len(labels)
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                spelled = pc.binary_join(as_lists(labels.take(known), offsets), b"").to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+                yield _decode_ids(lists, labels)
 
         return docs.withColumn(column, decode_tokens(ids))
 
+    def round_trip(self, docs: DataFrame, column: str = "round_trip") -> DataFrame:
+        """Add a struct of what ``encode`` and then ``decode`` give: ``token_ids`` and ``decoded``.
+
+        One worker does both, so the ids, which outweigh their text, are not sent to a second one.
+        """
 
-def _encode_texts(texts: pa.Array, encode_piece: Callable[[bytes], bytes]) -> pa.Array:
-    """Cut texts into pieces, and encode each distinct piece once.
-
-    A space before anything but white space always begins a word, so it is a safe place to cut.
-    """
-    data = b"".join(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-    codes, text_offsets = np.frombuffer(data, np.uint8), offsets_of(byte_lengths(texts))
-    is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[text_offsets] = True
-    spaces = np.flatnonzero((codes == 0x20) & ~is_cut[1:])
-    is_cut[spaces[~np.isin(codes[spaces + 1], _BLANK_LEADS)]] = True
-    cuts = np.flatnonzero(is_cut)
-
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    packed = list(map(encode_piece, pieces.dictionary.to_numpy(zero_copy_only=False)))
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    distinct_ids = as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
-    ids = distinct_ids.take(pieces.indices)
-    return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
-
-
-def _piece_encoder(
-    automaton: TokenAutomaton, ids: list[int], special: Mapping[str, int]
-) -> Callable[[bytes], bytes]:
-    """A function from a piece of text to its ids, packed as 32-bit integers."""
-    follow_arcs = automaton.encoder()
-    spelled_out = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-    split_special = re.compile(f"({spelled_out or '(?!)'})").split
-
-    @_cached_if_short
-    def encode_word(word: str) -> bytes:
-        return array("i", [ids[label] for label in follow_arcs(word.encode())]).tobytes()
-
-    @_cached_if_short
-    def encode_piece(piece: bytes) -> bytes:
-        packed = []
-        for part in split_special(piece.decode(errors="replace")):
-            if part in special:
-                packed.append(array("i", [special[part]]).tobytes())
-            else:
-                packed.extend(map(encode_word, _split_words(part)))
-        return b"".join(packed)
-
-    return encode_piece
-
-
-def _split_words(text: str) -> list[str]:
-    """Regex engines disagree on the newest characters, so for those the format's own one decides."""
-    if "Cn" in map(unicodedata.category, _BEYOND_LATIN.findall(text)):
-        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return [text[start:stop] for _, (start, stop) in spans]
-    return _WORD.findall(text)
-
-
-class _ShortKeyCache(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[Any], bytes]) -> None:
-        self._function = function
-
-    def __missing__(self, key: str | bytes) -> bytes:
-        result = self._function(key)
-        if len(key) <= _CACHED_BYTES:
-            if len(self) >= _CACHED_ENTRIES:
-                self.clear()
-            self[key] = result
-        return result
-
-
-def _cached_if_short(function: Callable[[Any], bytes]) -> Callable[[Any], bytes]:
-    return _ShortKeyCache(function).__getitem__
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            labels = pa.array(self.labels_by_id.value, pa.binary())
+            for lists in self._encoded(batches):
+                both = [lists, _decode_ids(lists, labels)]
+                yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+        return docs.withColumn(column, encode_and_decode(F.make_valid_utf8("text")))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fields, ids, special = self.encoding_tables.value
+        for texts in batches:
+            for rows in slices(texts, max_bytes=_SLICE_BYTES):
+                yield _encode_texts(texts[rows], TokenAutomaton(**fields), ids, special)
+
+
+def _encode_texts(
+    texts: pa.Array, automaton: TokenAutomaton, ids: np.ndarray, special: Mapping[bytes, int]
+) -> pa.Array:
+    words, first_words = split_words(texts, special)
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary
+    offsets = offsets_of(pc.binary_length(distinct).to_numpy())
+    labels, offsets = automaton.encode(np.frombuffer(distinct.buffers()[2], np.uint8), offsets)
+
+    special_ids = pa.array([[n] for n in special.values()], pa.list_(pa.int32()))
+    encodings = pa.concat_arrays([special_ids, as_lists(ids[labels], offsets)])
+    as_special = pc.index_in(distinct, pa.array(special.keys(), distinct.type))
+    chosen = pc.coalesce(as_special, np.arange(len(special), len(encodings), dtype=np.int32))
+    per_word = encodings.take(chosen.take(numbered.indices))
+    return as_lists(per_word.values, per_word.offsets.to_numpy()[first_words])
+
+
+def _decode_ids(lists: pa.Array, labels: pa.Array) -> pa.Array:
+    """The last of the ``labels`` is empty, and stands for every id that has none."""
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    known = np.clip(numbers, -1, len(labels) - 1) % len(labels)
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    spelled = pc.binary_join(as_lists(labels.take(known), offsets), b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
 
 def _check_supported(definition: Mapping[str, Any]) -> None:

@@ -5,7 +5,11 @@ and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,13 +88,10 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    codec = load_codec(spark, tokenizer_dir)
-    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    both = load_codec(spark, tokenizer_dir).round_trip(read_table(spark, data_dir, "documents"))
+    # Spark runs this in the codec's own worker, so nothing but the digests has to leave it.
+    digests = F.arrow_udf(_token_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return both.select("doc_id", digests("round_trip").alias("of")).select("doc_id", "of.*")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +142,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = LanguageModel.fit(docs.where(remainder != 0)).identify(docs)
     held_out = remainder.eqNullSafe(0).alias("held_out")
     return identified.select("doc_id", held_out, "lang_pred", "score")
+
+
+def _token_digests(round_trips: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()])
+
+    for ids, decoded in (both.flatten() for both in round_trips):
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": hashed(pc.binary_join(ids.cast(pa.list_(pa.string())), ",")),
+            "decoded_sha256": hashed(decoded),
+        }
+        yield pa.StructArray.from_arrays(fields.values(), fields)

@@ -8,7 +8,7 @@ the table stores each label's target and, per state, the ranges of labels that i
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,21 +18,31 @@ START = 0
 # The target of a token that has no arcs, since earlier merges always take its parts first.
 NOWHERE = -1
 
+# Words advance in lockstep, which a longer one would hold up. It is walked on its own.
+_LOCKSTEP_BYTES = 256
+
 
 @dataclass(frozen=True, eq=False)
 class TokenAutomaton:
     """Labels 0 to 255 are the bytes, and label 256 + i is the token of merge i. All states accept.
 
     ``gaps[gap_offsets[s]:gap_offsets[s + 1]]`` alternately open and close the ranges of
-    ``column[label]`` for which state s has no arc.
+    ``column[label]`` for which state s has no arc; each has ``s * (labels + 1)`` added.
+
+    The spellings form a trie, whose node n > 0 is reached by the step ``trie_steps[n]``, written as
+    256 * parent + byte. ``trie_labels[n]`` is the longest label on the way to it, and
+    ``next_shorter[label]`` the longest on the way to that label.
     """
 
     spellings: list[bytes]
-    target: list[int]
-    column: list[int]
-    gap_offsets: list[int]
+    lengths: np.ndarray
+    target: np.ndarray
+    column: np.ndarray
+    gap_offsets: np.ndarray
     gaps: np.ndarray
-    longest_label: dict[bytes, int]
+    trie_steps: np.ndarray
+    trie_labels: np.ndarray
+    next_shorter: np.ndarray
 
     @classmethod
     def compile(cls, merges: Sequence[tuple[bytes, bytes]]) -> Self:
@@ -62,52 +72,85 @@ class TokenAutomaton:
             if is_cut or any(target[part] == NOWHERE for part in pair):
                 target[merged] = NOWHERE
                 del label_of[spellings[merged]]
-        gap_offsets, gaps = _flatten(gadgets, np.setdiff1d(target, NOWHERE), len(spellings))
-        return cls(spellings, target, column, gap_offsets, gaps, _longest_labels(label_of))
+        per_label = map(np.array, (list(map(len, spellings)), target, column))
+        gaps = _flatten(gadgets, np.setdiff1d(target, NOWHERE), len(spellings))
+        return cls(spellings, *per_label, *gaps, *_spelling_trie(label_of, len(spellings)))
+
+    def has_arc(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        cells = states * (len(self.column) + 1) + self.column[labels]
+        return np.searchsorted(self.gaps, cells, "right") % 2 == 0
 
     def accepts(self, labels: Sequence[int]) -> bool:
-        has_arc = self._arc_test()
-        states = [START, *(self.target[label] for label in labels)]
-        return NOWHERE not in states and all(map(has_arc, states, labels))
+        states = np.append(START, self.target[labels])
+        return NOWHERE not in states and self.has_arc(states[:-1], labels).all()
 
-    def encoder(self) -> Callable[[bytes], list[int]]:
-        """A function from a word to the labels of the one accepted path that spells it.
+    def encode(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For words given as bytes and offsets, the labels and offsets of their paths.
 
-        It follows the longest arc that fits and backs out of dead ends. Each prefix has only one
+        A walk takes the longest arc that fits and backs out of dead ends. Each prefix has only one
         accepted path, so no position is entered twice and the time is linear in the word.
         """
-        has_arc, target, longest_label = self._arc_test(), self.target, self.longest_label
-        lengths = [len(spelling) for spelling in self.spellings]
-        next_shorter = [longest_label.get(spelling[:-1], -1) for spelling in self.spellings]
-
-        def encode(word: bytes) -> list[int]:
-            path, at, state, size = [], 0, START, len(word)
-            while at < size:
-                reach = at + 1
-                while reach < size and word[at : reach + 1] in longest_label:
-                    reach += 1
-                label = longest_label[word[at:reach]]
-                while not has_arc(state, label):
-                    label = next_shorter[label]
-                    while label < 0:
-                        abandoned = path.pop()
-                        at -= lengths[abandoned]
-                        state = target[path[-1]] if path else START
-                        label = next_shorter[abandoned]
+        ending_at = np.full(len(codes) + 1, NOWHERE, np.int32)
+        starts, stops = offsets[:-1], offsets[1:]
+        is_long = stops - starts > _LOCKSTEP_BYTES
+        is_short = (stops > starts) & ~is_long
+        self._walk_together(codes, starts[is_short], stops[is_short], ending_at)
+        for start, stop in zip(starts[is_long], stops[is_long], strict=True):
+            path = self._walk_alone(codes[start:stop].tobytes())
+            ending_at[start + np.cumsum(self.lengths[path])] = path
+        ends = np.flatnonzero(ending_at != NOWHERE)
+        return ending_at[ends], np.searchsorted(ends, offsets, "right")
+
+    def _walk_together(
+        self, codes: np.ndarray, start: np.ndarray, stop: np.ndarray, ending_at: np.ndarray
+    ) -> None:
+        at, label = start.copy(), self._longest_labels(codes, start, stop)
+        while len(at):
+            fits = self.has_arc(np.where(at == start, START, self.target[ending_at[at]]), label)
+            at += self.lengths[label] * fits
+            ending_at[at[fits]] = label[fits]
+
+            walking = np.flatnonzero(at < stop)
+            at, start, stop, fits = at[walking], start[walking], stop[walking], fits[walking]
+            label = self.next_shorter[label[walking]]
+            label[fits] = self._longest_labels(codes, at[fits], stop[fits])
+            while len(stuck := np.flatnonzero(label == NOWHERE)):
+                abandoned = ending_at[at[stuck]]
+                ending_at[at[stuck]] = NOWHERE
+                at[stuck] -= self.lengths[abandoned]
+                label[stuck] = self.next_shorter[abandoned]
+
+    def _longest_labels(self, codes: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        node, descending = np.zeros(len(at), np.int64), np.arange(len(at))
+        while len(descending):
+            step = 256 * node[descending] + codes[at]
+            child = np.searchsorted(self.trie_steps, step, "right") - 1
+            exists = self.trie_steps[child] == step
+            node[descending[exists]] = child[exists]
+            goes_on = exists & (at + 1 < stop[descending])
+            descending, at = descending[goes_on], at[goes_on] + 1
+        return self.trie_labels[node]
+
+    def _walk_alone(self, word: bytes) -> list[int]:
+        size, row = len(word), len(self.column) + 1
+        everywhere = np.frombuffer(word, np.uint8), np.arange(size), np.full(size, size)
+        longest, shorter = memoryview(self._longest_labels(*everywhere)), self.next_shorter.data
+        lengths, target, column = self.lengths.data, self.target.data, self.column.data
+        gaps, offsets = self.gaps.data, self.gap_offsets.data
+
+        path, at, label = [], 0, longest[0]
+        while at < size:
+            state = target[path[-1]] if path else START
+            if label == NOWHERE:
+                at -= lengths[path[-1]]
+                label = shorter[path.pop()]
+            elif bisect_right(gaps, state * row + column[label], *offsets[state : state + 2]) % 2:
+                label = shorter[label]
+            else:
                 path.append(label)
                 at += lengths[label]
-                state = target[label]
-            return path
-
-        return encode
-
-    def _arc_test(self) -> Callable[[int, int], bool]:
-        gaps, offsets, column = memoryview(self.gaps), self.gap_offsets, self.column
-
-        def has_arc(state: int, label: int) -> bool:
-            return not bisect_right(gaps, column[label], offsets[state], offsets[state + 1]) & 1
-
-        return has_arc
+                label = longest[at] if at < size else NOWHERE
+        return path
 
 
 def _number_columns(pairs: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
@@ -140,10 +183,10 @@ def _already_lacking(gadgets: np.ndarray) -> list[bool]:
     return lacking[1:].tolist()
 
 
-def _flatten(gadgets: np.ndarray, live: np.ndarray, labels: int) -> tuple[list[int], np.ndarray]:
+def _flatten(gadgets: np.ndarray, live: np.ndarray, labels: int) -> tuple[np.ndarray, np.ndarray]:
     """Give each reachable state the merged gaps of all the states that it was copied from."""
     copied_from, gap_start, gap_stop = gadgets.T
-    counts, tables = np.zeros(len(gadgets), np.int64), []
+    tables = []
     for states in np.array_split(live, len(live) // 4096 + 1):
         starts, stops = [], []
         ancestors, row = states, states * (labels + 1)
@@ -155,17 +198,19 @@ def _flatten(gadgets: np.ndarray, live: np.ndarray, labels: int) -> tuple[list[i
             ancestors = copied_from[ancestors]
         starts, stops = np.sort(np.concatenate(starts)), np.sort(np.concatenate(stops))
         opens = starts > np.append(-1, stops)[:-1]
-        bounds = np.column_stack([starts[opens], stops[np.roll(opens, -1)]]).ravel()
-        counts += np.bincount(bounds // (labels + 1), minlength=len(counts))
-        tables.append((bounds % (labels + 1)).astype(np.min_scalar_type(labels)))
-    return [0, *np.cumsum(counts).tolist()], np.concatenate(tables)
-
-
-def _longest_labels(label_of: dict[bytes, int]) -> dict[bytes, int]:
-    """For every prefix of a token, the longest token with which that prefix begins."""
-    table = {}
-    for spelling in label_of:
-        label = spelling[0]
-        for length in range(1, len(spelling) + 1):
-            label = table[spelling[:length]] = label_of.get(spelling[:length], label)
-    return table
+        tables.append(np.column_stack([starts[opens], stops[np.roll(opens, -1)]]).ravel())
+    gaps = np.concatenate(tables)
+    return np.searchsorted(gaps, np.arange(len(gadgets) + 1) * (labels + 1)), gaps
+
+
+def _spelling_trie(label_of: dict[bytes, int], labels: int) -> tuple[np.ndarray, ...]:
+    """Number the prefixes by length and then spelling, which leaves their steps in order."""
+    prefixes = {spelling[:n] for spelling in label_of for n in range(1, len(spelling) + 1)}
+    node_of, steps, longest, next_shorter = {b"": 0}, [-1], [NOWHERE], [NOWHERE] * labels
+    for node, prefix in enumerate(sorted(sorted(prefixes), key=len), 1):
+        node_of[prefix], parent = node, node_of[prefix[:-1]]
+        steps.append(256 * parent + prefix[-1])
+        longest.append(label_of.get(prefix, longest[parent]))
+        if prefix in label_of:
+            next_shorter[label_of[prefix]] = longest[parent]
+    return np.array(steps), np.array(longest), np.array(next_shorter)

@@ -6,13 +6,15 @@ from hashlib import sha256
 from itertools import batched, product
 from random import Random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimsift.llm import jobs
+from claimsift.llm import jobs, token_automaton
 from claimsift.llm.bpe import BytePairCodec
 from claimsift.llm.token_automaton import TokenAutomaton
-from tests.llm.corpus import documents, frame, prose, stored_texts, with_clashes
+from claimsift.llm.words import offsets_of
+from tests.llm.corpus import documents, frame, plan_of, prose, stored_texts, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -37,15 +39,16 @@ def merged_by_hand(word: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes
 
 
 def assert_like_the_library(spark, codec, library, texts):
-    rows = codec.decode(codec.encode(documents(spark, enumerate(texts)))).toArrow().sort_by("doc_id")
+    rows = codec.decode(codec.encode(documents(spark, enumerate(texts)))).toArrow()
     expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    for row, encoding in zip(rows.to_pylist(), expected, strict=True):
+    for row, encoding in zip(rows.sort_by("doc_id").to_pylist(), expected, strict=True):
         assert row["token_ids"] == encoding.ids, ascii(row["text"])[:200]
         assert row["decoded"] == (row["text"] or "")
 
 
 @pytest.mark.parametrize("seed", range(25))
-def test_the_automaton_accepts_exactly_what_merging_gives(seed):
+def test_the_automaton_accepts_exactly_what_merging_gives(seed, monkeypatch):
+    monkeypatch.setattr(token_automaton, "_LOCKSTEP_BYTES", 8)
     random, tokens, merges = Random(seed), [b"a", b"b"], []
     while len(merges) < seed % 13:
         left, right = random.choices(tokens, k=2)
@@ -53,18 +56,22 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
             merges.append((left, right))
             tokens.append(left + right)
     automaton = TokenAutomaton.compile(merges)
-    encode, spellings = automaton.encoder(), automaton.spellings
+    spellings = automaton.spellings
 
     for sequence in product(tokens, repeat=3):
         is_canonical = list(sequence) == merged_by_hand(b"".join(sequence), merges)
         assert automaton.accepts([spellings.index(token) for token in sequence]) == is_canonical
-    for word in (bytes(word) for size in range(10) for word in product(b"ab", repeat=size)):
-        assert [spellings[label] for label in encode(word)] == merged_by_hand(word, merges)
+    words = [bytes(word) for size in range(10) for word in product(b"ab", repeat=size)]
+    codes, offsets = np.frombuffer(b"".join(words), np.uint8), offsets_of(list(map(len, words)))
+    labels, offsets = automaton.encode(codes, offsets)
+    for word, path in zip(words, np.split(labels, offsets[1:-1]), strict=True):
+        assert [spellings[label] for label in path] == merged_by_hand(word, merges)
 
 
 def test_odd_and_very_long_texts(spark, codec, library):
     random = Random(0)
-    parts = [*"ab1'sé😀.—\n\t\r\x00\x1c\x85\xa0 　​", " ", "  ", "'ll", "<|endoftext|>", "<|"]
+    parts = [*"ab1'sé😀.—e \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u200b"]
+    parts += ["  ", "'ll", "'r", "<|endoftext|>", "<|"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 30))) for _ in range(3000)]
     texts += [None, "", " ", "a" * 200_001, " " * 50_000 + "x", "=" * 9_999, prose(0, 100_000)]
     assert_like_the_library(spark, codec, library, [*texts, prose(1, 20_000).replace(" ", "")])
@@ -88,14 +95,17 @@ def test_broken_ids_decode_without_failing(spark, codec, library):
     half_a_character = library.encode("😀").ids[:1]
     lists = [(0, half_a_character), (1, None), (2, [64, None, -5, 10**9, 65])]
     decoded = codec.decode(frame(spark, lists, "n long, token_ids array<int>")).orderBy("n")
-    assert [row.decoded for row in decoded.collect()] == [library.decode(half_a_character), "", "ab"]
+    assert [row.decoded for row in decoded.collect()] == [
+        library.decode(half_a_character), "", "ab"
+    ]
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, codec):
     docs = with_clashes(documents(spark, [(None, "a"), (None, "a")]), "token_ids", "decoded")
     assert codec.decode(codec.encode(docs)).collect() == [(None, "a", [64], "a", "odd.name")] * 2
     assert codec.decode(codec.encode(docs.limit(0))).collect() == []
-    assert codec.decode(codec.encode(documents(spark, [(1, None)]))).collect() == [(1, None, [], "")]
+    only_null = documents(spark, [(1, None)])
+    assert codec.decode(codec.encode(only_null)).collect() == [(1, None, [], "")]
 
 
 def test_other_kinds_of_vocabulary_are_refused(spark):
@@ -111,5 +121,7 @@ def test_the_job_digests_the_librarys_ids(spark, medium_dir, library):
         spelled = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
         return len(ids), *(sha256(part.encode()).hexdigest() for part in spelled)
 
-    found = {row.doc_id: row[1:] for row in jobs.token_round_trip(spark, medium_dir).collect()}
+    result = jobs.token_round_trip(spark, medium_dir)
+    assert plan_of(result).count("EvalPython") == 1
+    found = {row.doc_id: row[1:] for row in result.collect()}
     assert found == {doc_id: digests(text) for doc_id, text in stored_texts(medium_dir).items()}
