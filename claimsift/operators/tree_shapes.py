@@ -98,7 +98,7 @@ def search_shape(
     owner, cells = np.repeat(np.arange(len(features)), widths), chosen + first_column
 
     def sums_up_to_each_bin(rows: np.ndarray, place: np.ndarray, nodes: int) -> np.ndarray:
-        flat = (cells[rows] + (place * len(owner))[:, None]).ravel()
+        flat = (cells.take(rows, axis=0) + (place * len(owner))[:, None]).ravel()
         sums = np.empty((WEIGHT, nodes, len(owner)))
         for out, amount in zip(sums, amounts[:WEIGHT, rows], strict=True):
             counted = np.bincount(flat, amount.repeat(len(features)), out.size).reshape(out.shape)
@@ -130,7 +130,7 @@ def search_shape(
             right_is_smaller = 2 * left[ROWS, group, column[group]] > left[ROWS, group, -1]
             in_smaller = goes_right == right_is_smaller[parent]
             smaller = sums_up_to_each_bin(members[in_smaller], parent[in_smaller], len(group))
-            both = np.concatenate([smaller, left[:, group] - smaller], axis=1)
+            both = np.concatenate([smaller, left.take(group, axis=1) - smaller], axis=1)
             children = (2 * numbers[group] + [right_is_smaller, ~right_is_smaller]).ravel()
             pending.append((children, members, parent + len(group) * ~in_smaller, both))
     return Shape.of({number: splits[number] for number in _best_first(gains, limits.max_leaves)})
@@ -171,12 +171,17 @@ def _node_numbers(splits: dict[int, tuple[int, int]]) -> list[int]:
 
 
 def _best_cuts(left: np.ndarray, limits: TreeLimits) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best column and its gain. Nodes too small for two leaves are not searched."""
+    column, gain = np.zeros(left.shape[1], np.intp), np.zeros(left.shape[1])
+    is_large = limits.allows_leaf(left[:, :, -1] / 2)
+    left = left.compress(is_large, axis=1)
     total = left[:, :, -1:]
     right = total - left
-    worth = (limits.worth(left) + limits.worth(right)) * (
-        limits.allows_leaf(left) & limits.allows_leaf(right)
-    )
-    return worth.argmax(axis=1), worth.max(axis=1) - limits.worth(total)[:, 0]
+    worth = limits.worth(left) + limits.worth(right)
+    worth *= limits.allows_leaf(left) & limits.allows_leaf(right)
+    column[is_large] = worth.argmax(axis=1)
+    gain[is_large] = worth.max(axis=1) - limits.worth(total)[:, 0]
+    return column, gain
 
 
 def _best_first(gains: dict[int, float], max_leaves: int | None) -> list[int]:
