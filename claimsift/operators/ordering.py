@@ -33,14 +33,12 @@ def with_running_totals(
     order: Sequence[Column],
     amounts: Mapping[str, Column],
     by: Sequence[str] = (),
-    keys_per_slice: int | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and ``<name>_total``.
 
-    ``order`` must tell apart the rows of a group. Wide rows call for fewer ``keys_per_slice``.
+    ``order`` must tell apart the rows of a group.
     """
-    sliced = _with_slice_totals(rows, order, amounts, by, keys_per_slice)
-    return _accumulate(sliced, order, amounts)
+    return _accumulate(_with_slice_totals(rows, order, amounts, by), order, amounts)
 
 
 def with_rank(
@@ -50,6 +48,15 @@ def with_rank(
     return with_running_totals(rows, order, {name: F.lit(1)}, by)
 
 
+def sorted_with_rank(
+    rows: DataFrame, order: Sequence[Column], name: str, keys_per_slice: int
+) -> DataFrame:
+    """``with_rank`` over all rows, leaving an even and unbroken run of the order in each task."""
+    count = {name: F.lit(1)}
+    sliced = _with_slice_totals(rows, order, count, (), keys_per_slice)
+    return _accumulate(sliced.repartitionByRange("_slice"), order, count)
+
+
 def share_of(count: Column, share: float | Column) -> Column:
     """How many rows make up a share of ``count`` rows: the product in doubles, rounded up."""
     return F.ceil(F.lit(share).cast("double") * count)
@@ -110,7 +117,9 @@ def _with_slice_totals(
     number = _cuts_passed(key, cuts, cut_count).alias("no")
     sliced = rows.withColumn("_slice", F.struct(F.struct(*by).alias("group"), number))
     if cut_count > 1:
-        return sliced.join(_slice_totals(sliced, amounts), "_slice")
+        totals = _slice_totals(sliced, amounts)
+        # Without groups there are at most MAX_SLICES totals.
+        return sliced.join(totals if by else F.broadcast(totals), "_slice")
 
     # Nothing was sampled, so the table is small and each group is a single slice.
     group = Window.partitionBy("_slice").orderBy(*order).rowsBetween(*_WHOLE)
