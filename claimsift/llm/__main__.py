@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from claimsift.llm import jobs
+from claimsift.llm.frames import write_new
 from claimsift.session import build_session
 from claimsift.sources.outputs import OutputFolder
 
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark, job = build_session(options.master), JOBS[options.job]
     writes_files = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, **({"output_dir": options.output} if writes_files else {}))
-    OutputFolder(spark, options.output).write_table(result, options.job).show()
+    write_new(result, OutputFolder(spark, options.output).path(options.job)).show()
 
 
 if __name__ == "__main__":

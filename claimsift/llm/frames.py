@@ -65,6 +65,12 @@ def stored(rows: DataFrame) -> DataFrame:
         options.set(_SHUFFLE_CLEANUP, before)
 
 
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write Parquet where there is nothing yet, and return the written table."""
+    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Store the small side of a join. It is broadcast only if its measured size allows.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsift.functions.vectors import to_matrix
+from claimsift.llm.frames import write_new
 from claimsift.operators.ordering import value_counts, with_running_totals
 from claimsift.session import run_concurrently
 from claimsift.sources.outputs import OutputFolder
@@ -94,18 +95,18 @@ def write_shards(
 ) -> DataFrame:
     """Write and return ``assign_shards`` as ``shards``, one folder of Parquet files per shard.
 
-    The ``manifest`` beside it has each shard's row count and its bounds in every dimension.
+    The ``manifest`` beside it has each shard's row count and its bounds in every dimension. A
+    folder that already has shards is refused.
     """
     assigned = assign_shards(docs, dimensions, shards, bits)
-    writer = assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
-    writer.mode("overwrite").parquet(outputs.reserve("shards"))
-    written = outputs.spark.read.schema(assigned.schema).parquet(outputs.path("shards"))
+    in_order = assigned.sortWithinPartitions("shard", "slot")
+    written = write_new(in_order, outputs.path("shards"), "shard")
     manifest = written.groupBy("shard").agg(
         F.count("*").alias("row_count"),
         F.struct(*(F.min(name).alias(name) for name in dimensions)).alias("lowest"),
         F.struct(*(F.max(name).alias(name) for name in dimensions)).alias("highest"),
     )
-    outputs.write_table(manifest, "manifest")
+    write_new(manifest, outputs.path("manifest"))
     return written
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimsift.llm.frames import let, lookup, stored
+from claimsift.llm.frames import let, lookup, stored, write_new
 from claimsift.llm.warc_format import REVISIT, ArchiveWriter, read_archive
 from claimsift.sources.filesystem import StoredPath
 from claimsift.sources.outputs import OutputFolder
@@ -59,8 +59,9 @@ def write_archives(
 
     Each attempt of a task writes files of its own, and only those that Spark commits are in the
     manifest. A lost executor can thus leave a stray file, but never a missing or doubled record.
+    A folder that already has a manifest is refused.
     """
-    folder = StoredPath(outputs.spark, outputs.reserve("archives")).qualified()
+    folder = StoredPath(outputs.spark, outputs.path("archives")).qualified()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,7 @@ def write_archives(
 
     chunks = _in_chunks(_records(pages, min_revisit_bytes), chunk_bytes)
     files = chunks.mapInArrow(write_files, "path string, records long, bytes long")
-    return outputs.write_table(files, "manifest")
+    return write_new(files, outputs.path("manifest"))
 
 
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -4,9 +4,9 @@ import gzip
 import tracemalloc
 from collections import Counter
 from hashlib import sha256
-from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from claimsift.llm import jobs, warc
 from claimsift.llm.warc_format import CorruptArchiveError, read_archive
@@ -69,11 +69,20 @@ def test_large_copies_revisit_the_smallest_page(spark, tmp_path, no_broadcasts):
     assert written.count(b"WARC/1.1\r\n") == len(rows)
 
 
-def test_a_rerun_and_an_empty_table_list_only_their_own_files(spark, tmp_path):
+def test_stray_files_are_not_read_and_finished_archives_are_not_replaced(spark, tmp_path):
     pages, outputs = frame(spark, [(1, "u", "a")], PAGE_COLUMNS), OutputFolder(spark, str(tmp_path))
-    for rows, count in ((pages, 1), (pages, 1), (pages.limit(0), 0)):
-        chunks = warc.read_chunks(warc.write_archives(rows, outputs))
-        assert warc.record_summaries(chunks).count() == count
+    # What a lost executor might leave behind; the bytes are made up.
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "stray.warc.gz").write_bytes(b"\x1f\x8b")
+    manifest = warc.write_archives(pages, outputs)
+    with pytest.raises(AnalysisException, match="already exists"):
+        warc.write_archives(pages, outputs)
+    assert warc.record_summaries(warc.read_chunks(manifest)).count() == 1
+
+
+def test_an_empty_table_gives_no_files(spark):
+    manifest = warc.write_archives(frame(spark, [], PAGE_COLUMNS), OutputFolder(spark))
+    assert manifest.count() == warc.record_summaries(warc.read_chunks(manifest)).count() == 0
 
 
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
@@ -100,7 +109,7 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_damage_is_reported(tmp_path, name, content):
-    Path(tmp_path / name).write_bytes(content)
+    (tmp_path / name).write_bytes(content)
     with pytest.raises(CorruptArchiveError, match=name):
         list(read_archive(str(tmp_path / name), 4))
 
