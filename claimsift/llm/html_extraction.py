@@ -29,8 +29,9 @@ from claimsift.llm.words import offsets_of
 
 BLOCK_SEPARATOR = "\n\n"
 
-# Training sees at most so many pages, and of those at most so many chains of so many blocks.
+# Training sees at most so many pages of at most this size, and of those so many chains of blocks.
 MAX_PAGES = 300
+MAX_PAGE_BYTES = 512 * 1024
 MAX_CHAINS = 3000
 CHAIN_BLOCKS = 32
 
@@ -66,12 +67,15 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFram
 
 
 def train_extractor(
-    labelled: DataFrame, max_pages: int = MAX_PAGES, max_chains: int = MAX_CHAINS
+    labelled: DataFrame,
+    max_pages: int = MAX_PAGES,
+    max_page_bytes: int = MAX_PAGE_BYTES,
+    max_chains: int = MAX_CHAINS,
 ) -> ChainCrf:
-    """Fit the model on a bounded sample of pages with ``html`` and their true ``main_text``.
+    """Fit the model on at most ``max_pages`` pages with ``html`` and their true ``main_text``.
 
-    Rows that lack either are ignored. The features are made on the executors; only ``max_chains``
-    chains of at most ``CHAIN_BLOCKS`` blocks are fetched for the fit.
+    Rows that lack either, or are over ``max_page_bytes``, are not learned from. The features are
+    made on the executors, and at most ``max_chains`` chains of ``CHAIN_BLOCKS`` blocks are fetched.
     """
 
     def training_chains(pages_html: pa.Array, main_texts: pa.Array) -> pa.Array:
@@ -79,7 +83,8 @@ def train_extractor(
         return pa.array([list(_chains(*pair)) for pair in pairs], pa.list_(_CHAIN))
 
     to_chains = F.arrow_udf(training_chains, from_arrow_type(pa.list_(_CHAIN)))
-    sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
+    usable = labelled.select("html", "main_text").dropna()
+    sample = bounded_sample(usable.where(F.octet_length("html") <= max_page_bytes), max_pages)
     chains = sample.select(F.inline(to_chains(*map(F.make_valid_utf8, sample.columns))))
     table = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()
 

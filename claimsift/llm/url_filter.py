@@ -4,6 +4,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _GLOB_PART = re.compile(r"\*+|\\?.", re.DOTALL)
 _ONE, _TOP = np.uint64(1), np.uint64(63)
+# The more rules there are, the fewer URLs are matched at once: their states fill so many words.
+_STATE_WORDS = 2**18
 
 
 class UrlRule(NamedTuple):
@@ -155,7 +158,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     )
 
     def first_fitting_rule(urls: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.matches(urls.to_pylist()).argmax(axis=1))
+        groups = batched(urls.to_pylist(), _STATE_WORDS // automaton.start.size + 1)
+        return outcomes.take(np.concatenate([automaton.matches(g).argmax(axis=1) for g in groups]))
 
     host, path = host_and_path(F.col("url"))
     judged = map_texts(F.concat("host", "path"), first_fitting_rule, "rule string, verdict string")

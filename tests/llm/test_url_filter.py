@@ -68,6 +68,13 @@ def test_site_rules_fit_subdomains_and_the_longest_wins(spark):
     assert {row.url: row[1:] for row in judged.collect()} == cases
 
 
+def test_thousands_of_rules_are_matched_at_once(spark):
+    rules = [site_rule(BLOCK, f"site{n}.example") for n in range(0, 4000, 2)]
+    pages = spark.range(900).selectExpr("id", "concat('http://www.site', id, '.example/') AS url")
+    found = {row.id: row.rule for row in judge_urls(pages.coalesce(1), rules).collect()}
+    assert found == {n: None if n % 2 else f"site{n}.example/" for n in range(900)}
+
+
 def test_repeated_rows_clashing_columns_no_rules_and_empty_tables(spark):
     rows = [("http://a/*",), ("http://a/*",), ("http://a/b",)]
     pages = with_clashes(frame(spark, rows, "url string"), "host", "verdict", "fields")
