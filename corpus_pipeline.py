@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm.decontamination import drop_contaminated
+from claimsift.llm.frames import write_new
 from claimsift.llm.jobs import load_codec, prepare_session, read_table
 from claimsift.llm.language import LanguageModel, keep_identified
 from claimsift.llm.near_duplicates import drop_near_duplicates
@@ -75,9 +76,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply ``STAGES`` to the folder's documents. Each result is written and read back as Parquet.
 
     The tables are named for their stages, beneath ``output_dir`` or else the shared folder.
+    None that exists is ever replaced.
     """
     outputs = OutputFolder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = outputs.write_table(stage(spark, docs, sf_dir), name)
+        docs = write_new(stage(spark, docs, sf_dir), outputs.path(name))
     return docs
