@@ -72,8 +72,11 @@ class TrainingSet:
         )
         counted = examples.groupBy("is_denied", "features").agg(F.count("*").alias("copies"))
         hands = counted.selectExpr("*", f"explode(sequence(0, least(copies, {parts}) - 1)) AS hand")
-        partition = F.pmod(F.hash("features", label) + F.col("hand"), F.lit(parts)).cast("int")
-        dealt = hands.repartitionById(parts, partition).sortWithinPartitions("features", label)
+        # The last bits of a feature that is a mean depend on the order in which it was added up.
+        rounded = F.col("features").cast("array<float>")
+        partition = F.pmod(F.hash(rounded, label) + F.col("hand"), F.lit(parts)).cast("int")
+        dealt = hands.repartitionById(parts, partition)
+        dealt = dealt.sortWithinPartitions(F.xxhash64(rounded, label), "features", label)
         in_hand = f"int((copies - hand - 1) div {parts} + 1)"
         rows = dealt.selectExpr(f"inline(array_repeat(struct(is_denied, features), {in_hand}))")
         return cls(materialize(rows), accepted, denied)
