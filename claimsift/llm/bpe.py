@@ -144,7 +144,7 @@ def _check_supported(definition: Mapping[str, Any]) -> None:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
         )
     )

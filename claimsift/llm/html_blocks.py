@@ -54,6 +54,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
+# A character reference far beyond Unicode, whose number may be too long for Python to convert.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
@@ -123,7 +125,7 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._link_depth else 0
 
     def start_tag(self, tag: str, attribute_text: str) -> None:

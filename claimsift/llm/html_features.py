@@ -129,7 +129,7 @@ class _Layout:
             self.container_chars[self.container[block.element]] += chars
         self.core, _ = max(self.container_chars.items(), key=lambda pair: self._weigh(*pair))
 
-        marked = [e for e in page.elements if e.landmark == ARTICLE and _within(self._running, e)]
+        marked = [element for element in page.elements if self._may_be_article(element)]
         self._article = max(
             reversed(marked), key=lambda e: self._weigh(e, _within(self._running, e)), default=None
         )
@@ -143,7 +143,8 @@ class _Layout:
     def zone(self, at: int) -> Zone:
         element, in_article = self._blocks[at].element, _holds(self._article, at)
         # The article's own header is furniture, except for the headline.
-        if element in self._furniture and not (in_article and element.tag == "h1"):
+        is_first = in_article and self._headlines[at] == self._headlines[self._article.first]
+        if element in self._furniture and not (is_first and element.tag == "h1"):
             return Zone.IN_FURNITURE
         if self._article is None:
             return Zone.UNMARKED
@@ -172,6 +173,13 @@ class _Layout:
             if is_furniture or parent in self._furniture:
                 self._furniture.add(element)
 
+    def _may_be_article(self, element: Element) -> bool:
+        """Teasers and single paragraphs are often named like articles too."""
+        if element.landmark != ARTICLE or element.tag not in (*_CONTAINER_TAGS, "section"):
+            return False
+        is_declared = element.tag == "article" and _within(self._headlines, element) > 0
+        return _within(self._running, element) > (0 if is_declared else self.running_chars / 2)
+
     def _headline_before(self, body: Element) -> int | None:
         """The headline that stands just outside a text which has none of its own."""
         if not _within(self._headlines, body):

@@ -28,7 +28,7 @@ LAYOUTS = {
     "semantic": (
         f"<header><h1>Site</h1>{MENU}</header>"
         "<main><article><header><h1>Title</h1><p>By A</p></header>"
-        + STORY.format(inset=f"<aside>{ASIDE}</aside><form>{ASIDE}<button>Go</button></form>")
+        + STORY.format(inset=f"<aside><h1>Also</h1>{ASIDE}</aside><form>{ASIDE}<button>Go</form>")
         + f'<section id="comments"><article>{ASIDE * 9}</article></section></article></main>'
         + f"<footer>{ASIDE}</footer>"
     ),
@@ -52,6 +52,11 @@ LAYOUTS = {
         + STORY.format(inset="</section><section>").replace("p>", "div>")
         + f"</section></section><section><h3>More</h3>{ASIDE}</section>"
     ),
+    "teaser": (
+        "<div><h1>Title</h1>"
+        + STORY.format(inset="").replace("<p>", '<p class="story-text">')
+        + f"</div><div><article><h3>Next</h3>{ASIDE}</article></div>"
+    ),
     "flat": f"{MENU}<h1>Title</h1>{STORY.format(inset='')}{MENU}<div>&copy; Somebody</div>",
     "table": (
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY.format(inset='')}<td>{ASIDE}"
@@ -83,6 +88,7 @@ def extracted(spark, model: ChainCrf, pages: list[str | None]) -> list[str]:
             ["ce"],
         ),
         ("<div><select><option>a</div>b</span></div><hr>c<!-- never closed <p>d", ["b", "c"]),
+        pytest.param("&#" + "9" * 5000, ["\ufffd"], id="huge reference"),
     ],
 )
 def test_blocks_hold_the_visible_text(page, blocks):
