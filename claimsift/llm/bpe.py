@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.token_automaton import TokenAutomaton
 from claimsift.llm.word_splitting import split_words
-from claimsift.llm.words import as_lists, offsets_of, slices
+from claimsift.llm.words import as_lists, offsets_of, releasing_memory, slices
 
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -23,7 +23,7 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The automaton is sent to every executor. It takes some 300 bytes per merge.
 MAX_MERGES = 500_000
 # Each distinct word of a slice is encoded once, so larger slices than usual pay off.
-_SLICE_BYTES = 6 * 1024 * 1024
+_SLICE_BYTES = 1536 * 1024
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class BytePairCodec:
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields, ids, special = self.encoding_tables.value
-        for texts in batches:
+        for texts in releasing_memory(batches):
             for rows in slices(texts, max_bytes=_SLICE_BYTES):
                 yield _encode_texts(texts[rows], TokenAutomaton(**fields), ids, special)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.llm.words import slices
+from claimsift.llm.words import releasing_memory, slices
 from claimsift.sources.scratch import broadcast_if_small, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,7 +45,7 @@ def map_bytes(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
     """Apply a function of an Arrow array of texts, never to more than a small slice at once."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             for rows in slices(texts):
                 yield function(texts[rows])
 

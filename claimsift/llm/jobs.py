@@ -34,7 +34,7 @@ SITE_RULES = (
 )
 
 # Ten thousand documents are far more than a Python worker should be handed at once.
-_TEXT_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_TEXT_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def prepare_session(spark: SparkSession) -> None:

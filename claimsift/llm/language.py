@@ -234,11 +234,13 @@ def _fit_machines(sample: DataFrame, contests: list[dict[str, int]]) -> np.ndarr
         return pa.StructArray.from_arrays(lists, ["buckets", "values"])
 
     def fit_one(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("order").combine_chunks()
-        ends = np.cumsum(pc.list_value_length(examples["buckets"]))[:-1]
-        buckets = np.split(pc.list_flatten(examples["buckets"]).to_numpy().astype(np.intp), ends)
-        values = np.split(pc.list_flatten(examples["values"]).to_numpy(), ends)
-        weights = fit_machine(list(zip(buckets, values)), examples["sign"].to_pylist())
+        rows = zip(examples["buckets"], examples["values"], strict=True)
+        vectors = [
+            (buckets.values.to_numpy(), values.values.to_numpy()) for buckets, values in rows
+        ]
+        order = pc.sort_indices(examples["order"]).to_pylist()
+        signs = examples["sign"].take(order).to_pylist()
+        weights = fit_machine([vectors[at] for at in order], signs)
         return pa.table({"machine": examples["machine"][:1], "weights": to_vectors(weights[None])})
 
     sides = [(n, code, sign) for n, sides in enumerate(contests) for code, sign in sides.items()]

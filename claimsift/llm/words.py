@@ -59,8 +59,18 @@ def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """Pass a task's batches on, and then hand the memory that has become free back to the system.
+
+    Workers outlive their tasks, and would otherwise hold on to the peak of every stage.
+    """
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in slices(*(batch[name] for name in text_columns)):
             yield batch[rows]
 
