@@ -15,7 +15,7 @@ from claimsift.llm.words import Words, are_similar, as_lists, distinct, mix
 
 WINDOW_COLUMNS = "key array<long>, start array<int>, until array<int>, stop array<int>"
 
-# Scrambled positions break ties, which keeps the tree of a repetitive text shallow.
+# Scrambled positions within the text break ties, which keeps a repetitive text's tree shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
@@ -53,11 +53,12 @@ def wide_nodes(values: np.ndarray, left: np.ndarray, right: np.ndarray, width: i
     Values are ordered by their upper 32 bits.
     """
     ranked = np.append(values & _HIGH_HALF, _HIGH_HALF)
-    ranked |= np.arange(len(ranked), dtype=np.uint32) * np.uint32(_SCRAMBLE)
+    origin = np.repeat(np.append(0, left), np.diff(left, prepend=0, append=len(ranked)))
+    ranked |= (np.arange(len(ranked)) - origin).astype(np.uint32) * np.uint32(_SCRAMBLE)
     bounds, levels = np.column_stack([left, right]), [np.zeros((0, 3), np.int64)]
     while len(bounds := bounds[bounds[:, 1] - bounds[:, 0] >= width]):
         least = np.minimum.reduceat(ranked[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        root = (least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)).astype(np.int64)
+        root = origin[bounds[:, 0]] + least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
         halves = np.column_stack([bounds[:, 0], root, root + 1, bounds[:, 1]])
         levels.append(halves[:, [0, 1, 3]])
         bounds = halves.reshape(-1, 2)
@@ -80,7 +81,7 @@ def compact_windows(texts: pa.Array, settings: PassageSettings) -> pa.StructArra
         first, last = np.maximum(left, root - width + 1), np.minimum(root, right - width)
         parts.append(np.stack([hashes[root].view(np.int64), first, last]))
     windows = np.concatenate(parts, axis=1)
-    key, first, last = windows[:, np.argsort(windows[1])]
+    key, first, last = windows[:, np.argsort(windows[1], kind="stable")]
 
     fields = {
         "key": key,
@@ -113,7 +114,7 @@ def repeated_stretches(
         return []
     if np.array_equal(own, source):
         return [(0, len(own))]
-    order = np.argsort(source)
+    order = np.argsort(source, kind="stable")
     place = order[np.minimum(np.searchsorted(source[order], own), len(source) - 1)]
     found = source[place] == own
 

@@ -70,6 +70,12 @@ def test_every_run_lies_in_one_window_per_function_even_in_a_monotonous_text():
         assert len(windows["key"]) < 4 * 2.5 * runs / 46
 
 
+def test_the_windows_of_a_text_do_not_depend_on_its_batch():
+    texts = [prose(0, 77), None, "few words", f"{prose(1, 9)} " * 40]
+    together = compact_windows(pa.array(texts), PassageSettings()).to_pylist()
+    assert together[3:] == compact_windows(pa.array(texts[3:]), PassageSettings()).to_pylist()
+
+
 def test_fifty_words_are_cut_exactly_and_fewer_are_left(spark):
     fifty, fewer = prose("fifty", 50, "abcdef"), prose("fewer", 49)
     texts = [
