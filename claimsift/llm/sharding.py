@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.vectors import to_matrix
 from claimsift.llm.frames import write_new
-from claimsift.operators.ordering import value_counts, with_running_totals
+from claimsift.operators.ordering import sorted_with_rank, value_counts, with_running_totals
 from claimsift.session import run_concurrently
 from claimsift.sources.outputs import OutputFolder
 
 BITS = 6
 # Documents are wide, so they are sorted in much smaller slices than plain scores.
-_ROWS_PER_SLICE = 1000
+_ROWS_PER_SLICE = 64
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -82,8 +82,7 @@ def assign_shards(
         curve_index(F.array(*run_concurrently(docs.sparkSession, grid))).alias("curve"),
         "doc_id",
     )
-    order, one_each = [F.col("curve"), F.col("doc_id")], {"place": F.lit(1)}
-    ranked = with_running_totals(placed, order, one_each, keys_per_slice=_ROWS_PER_SLICE)
+    ranked = sorted_with_rank(placed, [F.col("curve"), F.col("doc_id")], "place", _ROWS_PER_SLICE)
     sharded = ranked.withColumn("shard", F.expr(f"int((place - 1) * {shards} div place_total)"))
     rows_before = F.expr(f"(shard * place_total + {shards - 1}) div {shards}")
     slot = (F.col("place") - 1 - rows_before).alias("slot")

@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift.llm import jobs, sharding
 from claimsift.sources.outputs import OutputFolder
@@ -42,6 +43,16 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     assert [sharding.read_box(outputs, box).count() for box in boxes] == [5 * 64, 4 * 64, 5 * 4]
 
 
+def test_each_file_is_an_unbroken_run_of_the_curve(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(5000).selectExpr("id AS doc_id", "id % 7 AS a", "id % 11 AS b")
+    written = sharding.write_shards(rows, OutputFolder(session, str(tmp_path)), ["a", "b"], 3)
+    gapless = F.max("slot") - F.min("slot") + 1 == F.count("*")
+    files = written.groupBy("_metadata.file_path").agg(gapless).collect()
+    assert len(files) > 3 and all(row[1] for row in files)
+
+
 def test_a_crowded_cell_nulls_and_repeated_rows_are_cut_evenly(spark):
     rows = [(n, "same", "en", "hot", 4) for n in range(5000)] + [(None,) * 5] * 700
     rows += [(1, "x" * 2_000_000, "de", None, 2_000_000), (2, "", None, "cold", 0)]
