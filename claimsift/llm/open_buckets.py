@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.components import relabelled
@@ -20,6 +20,10 @@ from claimsift.llm.words import distinct, offsets_of, ranges
 from claimsift.sources.scratch import never_broadcast
 
 SHINGLES_PER_BLOCK = 1_000_000
+# A task's work grows with the square of its nodes. So a small set still counts as this large, and
+# a side with more than a handful of nodes is split some ways even if it would fit one block.
+_LEAST_LOAD = 500
+_HANDFUL, _WAYS = 64, 12
 
 
 def remaining_links(
@@ -63,16 +67,20 @@ def _in_tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
     The blocks of outsiders, the nodes of other components than the circle's, are numbered first.
     """
     is_outsider = F.col("component") != F.col("circle")
-    blocks = [
-        F.ceil(F.sum(F.when(side, F.size("shingles")).otherwise(0)) / shingles_per_block).alias(name)
-        for name, side in (("outside", is_outsider), ("inside", ~is_outsider))
-    ]
+    load = F.greatest(F.size("shingles"), F.lit(min(_LEAST_LOAD, shingles_per_block // _HANDFUL)))
+
+    def blocks_of(side: Column) -> Column:
+        to_fit = F.sum(F.when(side, load)) / shingles_per_block
+        return F.ceil(F.greatest(to_fit, F.least(F.count_if(side) / _HANDFUL, F.lit(_WAYS))))
+
+    blocks = (blocks_of(is_outsider).alias("outside"), blocks_of(~is_outsider).alias("inside"))
     sized = members.join(never_broadcast(stored(members.groupBy("circle").agg(*blocks))), "circle")
 
     outside, inside, draw = F.col("outside"), F.col("inside"), F.xxhash64("node")
     block = F.when(is_outsider, F.pmod(draw, outside)).otherwise(outside + F.pmod(draw, inside))
     partners = F.sequence(F.lit(0), outside + F.when(is_outsider, inside).otherwise(0) - 1)
-    copies = sized.select(*members.columns, block.alias("block"), F.explode(partners).alias("other"))
+    other = F.explode(partners).alias("other")
+    copies = sized.select(*members.columns, block.alias("block"), other)
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return copies.withColumns(ends).drop("other")
 
