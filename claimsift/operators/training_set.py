@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsift.functions.vectors import to_matrix
@@ -72,11 +72,8 @@ class TrainingSet:
         )
         counted = examples.groupBy("is_denied", "features").agg(F.count("*").alias("copies"))
         hands = counted.selectExpr("*", f"explode(sequence(0, least(copies, {parts}) - 1)) AS hand")
-        # The last bits of a feature that is a mean depend on the order in which it was added up.
-        rounded = F.col("features").cast("array<float>")
-        partition = F.pmod(F.hash(rounded, label) + F.col("hand"), F.lit(parts)).cast("int")
-        dealt = hands.repartitionById(parts, partition)
-        dealt = dealt.sortWithinPartitions(F.xxhash64(rounded, label), "features", label)
+        partition = F.pmod(F.pmod(_row_hash(), F.lit(parts)) + F.col("hand"), F.lit(parts))
+        dealt = _in_fixed_order(hands, parts, partition)
         in_hand = f"int((copies - hand - 1) div {parts} + 1)"
         rows = dealt.selectExpr(f"inline(array_repeat(struct(is_denied, features), {in_hand}))")
         return cls(materialize(rows), accepted, denied)
@@ -95,8 +92,14 @@ class TrainingSet:
         return self.size / (2 * self.accepted), self.size / (2 * self.denied)
 
     def balanced(self) -> DataFrame:
-        """The rows with their ``balanced_weights``, under Spark ML's column names."""
-        return self.rows.select(
+        """The rows with their ``balanced_weights``, under Spark ML's column names.
+
+        Its trees keep statistics per node and partition, which in a small set outweigh the rows.
+        """
+        rows = self.rows
+        if self.size <= 2 * MIDDLING_ROWS_PER_TASK:
+            rows = _in_fixed_order(rows, 2, F.pmod(_row_hash(), F.lit(2)))
+        return rows.select(
             array_to_vector(F.col("features")).alias("features"),
             F.col("is_denied").alias("label"),
             F.get(F.lit(list(self.balanced_weights)), "is_denied").alias("weight"),
@@ -108,6 +111,16 @@ class TrainingSet:
         return packed.withColumn("number", F.spark_partition_id()).rdd.map(_unpack)
 
 
+def _row_hash() -> Column:
+    """The last bits of a feature that is a mean depend on the order of adding, so they are cut."""
+    return F.xxhash64(F.col("features").cast("array<float>"), "is_denied")
+
+
+def _in_fixed_order(rows: DataFrame, parts: int, partition: Column) -> DataFrame:
+    dealt = rows.repartitionById(parts, partition.cast("int"))
+    return dealt.sortWithinPartitions(_row_hash(), "features", "is_denied")
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         rows = pa.Table.from_batches(held)
