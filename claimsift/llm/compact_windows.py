@@ -45,6 +45,11 @@ class PassageSettings:
     def run_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def missing_tokens(self) -> int:
+        """The most tokens of a run that a similar run can lack."""
+        return self.run_tokens * (100 - self.percent) // (100 + self.percent)
+
 
 def wide_nodes(values: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """The Cartesian trees of ``values[left:right]``, for ascending disjoint ranges, level by level.
@@ -100,6 +105,14 @@ def run_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
+def mostly_found(found: np.ndarray, settings: PassageSettings) -> list[np.ndarray]:
+    """The places of the found tokens in each stretch of mostly found runs, if they span a run."""
+    width = settings.run_tokens
+    merged = _merged_runs(run_sums(~found, width) <= settings.missing_tokens, width)
+    stretches = (start + np.flatnonzero(found[start:stop]) for start, stop in merged)
+    return [hits for hits in stretches if hits[-1] + 1 - hits[0] >= width]
+
+
 def repeated_stretches(
     own: np.ndarray, source: np.ndarray, settings: PassageSettings
 ) -> list[tuple[int, int]]:
@@ -119,12 +132,8 @@ def repeated_stretches(
     found = source[place] == own
 
     verified = []
-    mostly_found = run_sums(found, width) * (100 + percent) >= 2 * percent * width
-    for start, stop in _merged_runs(mostly_found, width):
-        hits = start + np.flatnonzero(found[start:stop])
+    for hits in mostly_found(found, settings):
         start, stop = int(hits[0]), int(hits[-1]) + 1
-        if stop - start < width:
-            continue
         counterpart = source[place[hits].min() : place[hits].max() + 1]
         if are_similar(distinct(own[start:stop]), distinct(counterpart), percent):
             verified.append((start, stop))

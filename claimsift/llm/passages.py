@@ -6,12 +6,14 @@ pair of documents finds the stretches where windows of enough hash functions ove
 verified on the texts.
 
 A document that merely quotes part of a passage can be the origin of its min-hashes, and so keep the
-full copies from being paired. Runs for which that may have happened are compared by their own
-fingerprints. Hence no run of the least passage length is left whole in two documents. Near copies
-are found with a probability that grows with their similarity and length.
+full copies from being paired. The stretches where that may have happened are searched among each
+other, by the same test of similarity (see ``open_stretches``). Hence no run of the least passage
+length is left whole in two documents. Near copies are found with a probability that grows with
+their similarity and length, whatever other documents quote them.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from claimsift.llm.compact_windows import (
     PassageSettings,
     compact_windows,
     repeated_stretches,
-    run_sums,
 )
 from claimsift.llm.frames import let, lookup, map_bytes, stored, unused_name, with_fields
+from claimsift.llm.open_stretches import with_remaining_passages
 from claimsift.llm.words import Words, sliced
 from claimsift.sources.scratch import never_broadcast
 
@@ -73,13 +75,14 @@ def find_repeated_passages(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     matches = stored(_matched_windows(texts, settings))
-    verified = stored(_verify(_candidates(matches, settings.votes), texts, settings))
-    whole_runs = _repeated_runs(_doubtful_stretches(matches, verified, settings), texts, settings)
-    return _merge(verified.drop("until").unionByName(whole_runs))
+    verify = partial(_verify, texts=texts, settings=settings)
+    verified = stored(verify(_candidates(matches, settings.votes)))
+    doubtful = stored(_with_excerpts(_doubtful_stretches(matches, settings), texts))
+    return _merge(with_remaining_passages(verified, doubtful, verify, settings))
 
 
 def _matched_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose key several documents have, each but the origin with that origin."""
+    """The windows whose key several documents have, each with the origin of that key."""
 
     def windows_of_text(batch: pa.Array) -> pa.Array:
         return compact_windows(batch, settings)
@@ -102,8 +105,7 @@ def _matched_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         (F.count("*") > 2).alias("is_crowded"),
     )
     origins = stored(keys.where("source_id < latest").drop("latest"))
-    is_origin = (F.col("doc_id") == F.col("source_id")) & (extent == F.col("origin"))
-    return windows.join(never_broadcast(origins), "key").where(~is_origin).distinct().drop("key")
+    return windows.join(never_broadcast(origins), "key").distinct().drop("key")
 
 
 def _sweep(intervals: DataFrame, *by: str) -> tuple[DataFrame, WindowSpec]:
@@ -142,16 +144,16 @@ def _with_excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The repeated passages within the candidates. Their runs begin before byte ``until``."""
+    """The repeated passages within the candidates."""
     requests = candidates.selectExpr(
-        "struct(doc_id, source_id, start) AS pair",
+        "struct(doc_id, source_id, start, source_start) AS pair",
         "stack(2, true, doc_id, start, stop, false, source_id, source_start, source_stop)"
         " AS (is_own, doc_id, start, stop)",
     )
     sides = (("own", F.col("is_own")), ("source", ~F.col("is_own")))
     excerpts = [F.first(F.when(side, F.col("excerpt")), True).alias(name) for name, side in sides]
     pairs = _with_excerpts(requests, texts).groupBy("pair").agg(*excerpts)
-    columns = ["doc_id", "source_id", "start", "until", "stop"]
+    columns = ["doc_id", "source_id", "start", "stop"]
 
     def align_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "own", "source"):
@@ -164,11 +166,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings)
             ]
             rows, first, end = np.array(found, np.int64).reshape(-1, 3).T
             first, end = first + own.offsets[rows], end + own.offsets[rows]
-            places = (
-                own.starts[first],
-                own.starts[end - settings.run_tokens + 1],
-                own.stops[end + settings.shingle_words - 2],
-            )
+            places = own.starts[first], own.stops[end + settings.shingle_words - 2]
             doc_id, source_id, base = (batch[name].to_numpy()[rows] for name in columns[:3])
             yield pa.record_batch([doc_id, source_id, *(base + at for at in places)], columns)
 
@@ -176,56 +174,26 @@ def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings)
     return pairs.select("pair.*", "own", "source").mapInArrow(align_excerpts, schema)
 
 
-def _doubtful_stretches(
-    matches: DataFrame, verified: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """Where runs begin that are in no passage yet, but may have a copy that they never met.
+def _doubtful_stretches(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Unbroken stretches of shared windows, where a run may have a copy or source it never met.
 
-    Two equal runs agree under every function. To miss their votes, all but ``votes - 1`` of their
-    keys must have an origin in some third window.
+    Such runs agree under ``votes`` functions. To miss a vote, one of those keys must be in some
+    third window too. Runs within a passage count as well, since they can be the source of others.
     """
-    columns = ("doc_id", "int(start) AS start", "int(until) AS until")
-    crowded = matches.where("is_crowded").selectExpr(*columns, "stop", "1 AS weight")
-    settled = verified.selectExpr(*columns, "0 AS stop", f"{-settings.hashes} AS weight")
-    events, in_order = _sweep(crowded.union(settled), "doc_id")
-    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-
-    depth, needed = F.col("depth"), settings.hashes - settings.votes + 1
-    crosses = (depth >= needed) != (depth - F.col("step") >= needed)
-    borders = events.withColumn("reach", reach).where(crosses)
-    ends = {"until": F.lead("at").over(in_order), "stop": F.lead("reach").over(in_order)}
-    opened = borders.withColumns(ends).where((depth >= needed) & (F.col("at") < F.col("until")))
-    return opened.selectExpr("doc_id", "at AS start", "until", "stop")
-
-
-def _repeated_runs(stretches: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The runs in the stretches whose fingerprint is also in a stretch of an earlier document."""
-
-    def fingerprint_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "excerpt"):
-            words = Words.of(batch["excerpt"])
-            doc_id, base, until = (
-                np.repeat(batch[name].to_numpy(), words.counts)
-                for name in ("doc_id", "start", "until")
-            )
-            first = np.flatnonzero(base + words.starts < until)
-            sums = run_sums(words.shingles(settings.shingle_words), settings.run_tokens)
-            yield pa.record_batch(
-                {
-                    "run": sums[first].view(np.int64),
-                    "doc_id": doc_id[first],
-                    "start": base[first] + words.starts[first],
-                    "stop": base[first] + words.stops[first + settings.min_words - 1],
-                }
-            )
-
-    schema = "run long, doc_id long, start long, stop long"
-    runs = stored(_with_excerpts(stretches, texts).mapInArrow(fingerprint_runs, schema))
-    holders = runs.groupBy("run").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
+    events, in_order = _sweep(matches.withColumn("weight", F.lit(1)), "doc_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    counts = {
+        "stretch": F.count_if(F.col("depth") == F.col("step")).over(so_far),
+        "crowded": F.sum(F.col("step") * F.col("is_crowded").cast("int")).over(so_far),
+    }
+    is_doubtful = (F.col("depth") >= settings.votes) & (F.col("crowded") > 0)
+    stretches = events.withColumns(counts).groupBy("doc_id", "stretch")
+    described = stretches.agg(
+        F.min("at").alias("start"),
+        F.max("stop").alias("stop"),
+        F.bool_or(is_doubtful).alias("is_doubtful"),
     )
-    shared = lookup(holders.where("source_id < latest").drop("latest"))
-    return runs.join(shared, "run").where("doc_id > source_id").drop("run")
+    return described.where("is_doubtful").select("doc_id", "start", "stop")
 
 
 def _merge(passages: DataFrame) -> DataFrame:

@@ -104,6 +104,30 @@ def test_earlier_quotations_do_not_hide_the_copies_of_a_passage(spark):
     assert cut_texts(spark, texts) == [*texts[:3], texts[3].replace(pieces[3], "")]
 
 
+def test_edited_copies_behind_quotations_and_older_versions_match_brute_force(spark):
+    pieces = []
+    for n in range(12):
+        passage = prose(("quoted", n), 80)
+        words = passage.split()
+        pieces += [" ".join(words[:42]), " ".join(words[-42:])] * (1 if n else 40)
+        pieces += [passage, edited(passage, 40)]
+    for n in range(6):
+        passage = prose(("revised", n), 80)
+        pieces += [edited(passage, 15, 32, 48, 65), passage, edited(passage, 40)]
+    texts = [f"{prose((n, 0), 30)} {piece} {prose((n, 1), 30)}" for n, piece in enumerate(pieces)]
+
+    sets = [shingle_set(piece) for piece in pieces]
+    repeats = [
+        len(own) >= 46 and any(4 * len(own & other) >= 3 * len(own | other) for other in sets[:n])
+        for n, own in enumerate(sets)
+    ]
+    assert sum(repeats) == 18
+    assert cut_texts(spark, texts) == [
+        text.replace(piece, "") if is_repeat else text
+        for text, piece, is_repeat in zip(texts, pieces, repeats)
+    ]
+
+
 def test_a_patchwork_of_shared_pieces_and_very_long_texts(spark, no_broadcasts):
     random = Random(0)
     stock = [prose(n, random.choice([3, 10, 25, 45, 60])) for n in range(25)]
