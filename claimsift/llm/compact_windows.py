@@ -120,7 +120,8 @@ def repeated_stretches(
 
     Runs that are mostly found in the source are merged and trimmed to found tokens, and the result
     is compared with the source's stretch that they came from. Should that fail, as it can when the
-    pieces are scattered there, the runs that the source has whole still count.
+    pieces are scattered there, each piece is compared with its own counterpart, and the runs that
+    the source has whole count in any case. The ranges may overlap.
     """
     width, percent = settings.run_tokens, settings.percent
     if min(len(own), len(source)) < width:
@@ -138,11 +139,75 @@ def repeated_stretches(
         if are_similar(distinct(own[start:stop]), distinct(counterpart), percent):
             verified.append((start, stop))
         else:
+            verified += _similar_pieces(own, source, order, hits, settings)
             whole = np.isin(run_sums(own[start:stop], width), run_sums(source, width))
             verified += [(start + a, start + b) for a, b in _merged_runs(whole, width)]
     return verified
 
 
+def _similar_pieces(
+    own: np.ndarray,
+    source: np.ndarray,
+    order: np.ndarray,
+    hits: np.ndarray,
+    settings: PassageSettings,
+) -> list[tuple[int, int]]:
+    """Split ``hits`` at their widest jump until each piece is similar or shorter than a run.
+
+    A split can fall inside a similar run, so whatever is left is then tested run by run.
+    """
+    width = settings.run_tokens
+    places = _aligned_places(own, source, order, hits, width)
+    jumps = np.abs(np.diff(places) - 1) + np.diff(hits) - 1
+    pieces, is_left = [], np.ones(len(hits), bool)
+
+    def take_if_similar(first: int, end: int) -> bool:
+        start, stop = int(hits[first]), int(hits[end - 1]) + 1
+        counterpart = source[places[first:end].min() : places[first:end].max() + 1]
+        if not are_similar(distinct(own[start:stop]), distinct(counterpart), settings.percent):
+            return False
+        pieces.append((start, stop))
+        is_left[first:end] = False
+        return True
+
+    pending = [(0, len(hits))]
+    while pending:
+        first, end = pending.pop()
+        is_long = hits[end - 1] + 1 - hits[first] >= width
+        if is_long and not take_if_similar(first, end):
+            middle = first + 1 + int(jumps[first : end - 1].argmax())
+            pending += [(middle, end), (first, middle)]
+
+    ends = np.searchsorted(hits, hits + width - 1) + 1
+    for first, end in enumerate(ends[ends <= len(hits)].tolist()):
+        if is_left[first:end].any():
+            take_if_similar(first, end)
+    return pieces
+
+
+def _aligned_places(
+    own: np.ndarray, source: np.ndarray, order: np.ndarray, hits: np.ndarray, width: int
+) -> np.ndarray:
+    """Each hit's place in the source, which ``order`` sorts.
+
+    Of several places a hit takes the one that directly continues the hit before it, or else the one
+    where most of the ``width`` tokens on either side agree.
+    """
+    ranked = source[order]
+    low, high = (np.searchsorted(ranked, own[hits], side) for side in ("left", "right"))
+    places = order[low]
+    for n in np.flatnonzero(high - low > 1).tolist():
+        at, following = hits[n], places[n - 1] + 1
+        if n and hits[n - 1] == at - 1 and following < len(source) and source[following] == own[at]:
+            places[n] = following
+            continue
+        options = order[low[n] : high[n]]
+        steps = np.arange(max(-width, -at), min(width, len(own) - at))
+        agree = source.take(options[:, None] + steps, mode="clip") == own[at + steps]
+        places[n] = options[agree.sum(axis=1).argmax()]
+    return places
+
+
 def _merged_runs(is_chosen: np.ndarray, width: int) -> list[tuple[int, int]]:
     """The ranges that the runs beginning at the chosen places cover together."""
     starts = np.flatnonzero(is_chosen)

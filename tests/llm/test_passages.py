@@ -7,8 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from claimsift.llm import jobs
-from claimsift.llm.compact_windows import PassageSettings, compact_windows, wide_nodes
+from claimsift.llm.compact_windows import (
+    PassageSettings,
+    compact_windows,
+    repeated_stretches,
+    wide_nodes,
+)
 from claimsift.llm.passages import remove_repeated_passages
+from claimsift.llm.words import Words
 from tests.llm.corpus import (
     documents,
     edited,
@@ -128,6 +134,31 @@ def test_edited_copies_behind_quotations_and_older_versions_match_brute_force(sp
     ]
 
 
+def test_an_edited_excerpt_that_skips_part_of_its_source_is_cut(spark):
+    sources, excerpts = [], []
+    for gap in (20, 21, 25, 40, 100, 400):
+        first, second = prose(("first", gap), 80), prose(("second", gap), 80)
+        sources.append(f"{first} {prose(('skipped', gap), gap)} {second}")
+        excerpts.append(f"{edited(first, 40)} {edited(second, 40)}")
+    found = cut_texts(spark, sources + excerpts)
+    assert [text.strip() for text in found] == sources + [""] * len(excerpts)
+
+
+def test_pieces_are_verified_wherever_they_lie_in_the_source():
+    def words_left(own: str, source: str) -> set[int]:
+        tokens = Words.of(pa.array([own, source])).shingle_runs(5)
+        found = repeated_stretches(*tokens, PassageSettings())
+        return set(range(len(own.split()))).difference(*(range(a, b + 4) for a, b in found))
+
+    first, second, other = prose("first", 80), prose("second", 80), prose("other", 200)
+    own, words = f"{edited(first, 40)} {edited(second, 40)}", first.split()
+    assert not words_left(own, f"{first} {other} {second}")
+    assert not words_left(own, f"{second} {other} {first}")
+    assert not words_left(own, " ".join([*words[:30], other, first, second]))
+    rewritten = f"{edited(first, 15, 32, 48, 65, 78)} {edited(second, 40)}"
+    assert words_left(rewritten, f"{first} {other} {second}") == set(range(80))
+
+
 def test_a_patchwork_of_shared_pieces_and_very_long_texts(spark, no_broadcasts):
     random = Random(0)
     stock = [prose(n, random.choice([3, 10, 25, 45, 60])) for n in range(25)]
