@@ -20,7 +20,7 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 
 from claimsift.operators.training_set import Block, TrainingSet
 from claimsift.operators.tree_shapes import Shape, Tree, TreeLimits, search_shape, settle_tree
@@ -31,6 +31,7 @@ MAX_BINS = 32
 
 # Sums are added as whole multiples of this, so that the order of the blocks cannot matter.
 _SUM_UNIT = 2.0**-24
+_SIGN = np.uint64(1 << 63)
 
 
 class Recipe(NamedTuple):
@@ -59,7 +60,7 @@ def boost(train: TrainingSet, recipes: Sequence[Recipe]) -> tuple[list[list[Tree
     A model is the same whichever others are fitted with it.
     """
     blocks = train.blocks()
-    edges = blocks.map(_bin_edges).first()
+    edges = _bin_edges(blocks, train.size)
     priors = {n: math.log(r.denial_weight / train.class_ratio) for n, r in enumerate(recipes)}
     state = blocks.map(partial(_begin, edges, train.size, priors))
     state.persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,18 +96,44 @@ def boost(train: TrainingSet, recipes: Sequence[Recipe]) -> tuple[list[list[Tree
     return forests, edges
 
 
-def _bin_edges(block: Block) -> np.ndarray:
-    """Per feature, its values if they are few and else its quantiles, padded with infinity."""
-    edges = np.full((block.matrix.shape[1], MAX_BINS), np.inf)
-    levels = np.arange(1, MAX_BINS) / MAX_BINS
-    for own, column in zip(edges, block.matrix.T, strict=True):
-        values = np.unique(column)
-        if len(values) >= MAX_BINS:
-            values = np.unique(np.quantile(column, levels, method="lower"))
-        own[: len(values)] = values
+def _bin_edges(blocks: RDD[Block], size: int) -> np.ndarray:
+    """Per feature, its values if they are few and else its quantiles, padded with infinity.
+
+    The quantiles are exact over all rows: each pass of counting fixes one more of their bytes.
+    """
+    columns = blocks.map(_sorted_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lowest = columns.map(lambda keys: [np.unique(own)[:MAX_BINS] for own in keys]).treeReduce(
+            lambda one, other: [np.union1d(*both)[:MAX_BINS] for both in zip(one, other)]
+        )
+        ranks = (size - 1) * np.arange(1, MAX_BINS) // MAX_BINS
+        quantiles = np.zeros((len(lowest), len(ranks)), np.uint64)
+        for shift in range(56, -1, -8):
+            below = columns.map(partial(_count_below, quantiles, shift)).treeReduce(add)
+            byte = (below <= ranks[:, None]).sum(axis=2, dtype=np.uint64)
+            quantiles = quantiles + (byte << shift)
+    finally:
+        columns.unpersist()
+
+    edges = np.full((len(lowest), MAX_BINS), np.inf)
+    for own, few, many in zip(edges, lowest, quantiles, strict=True):
+        keys = few if len(few) < MAX_BINS else np.unique(many)
+        own[: len(keys)] = np.where(keys >= _SIGN, keys ^ _SIGN, ~keys).view(np.float64)
     return edges
 
 
+def _sorted_keys(block: Block) -> np.ndarray:
+    """Per feature, its ascending values as unsigned integers that have the same order."""
+    bits = np.ascontiguousarray(block.matrix.T).view(np.uint64)
+    return np.sort(np.where(bits > _SIGN, ~bits, bits | _SIGN))
+
+
+def _count_below(prefixes: np.ndarray, shift: int, keys: np.ndarray) -> np.ndarray:
+    """How many keys lie below each prefix, for every next byte but zero."""
+    bounds = prefixes[:, :, None] + (np.arange(1, 256, dtype=np.uint64) << shift)
+    return np.array([np.searchsorted(*pair) for pair in zip(keys, bounds, strict=True)])
+
+
 def _begin(edges: np.ndarray, size: int, priors: Mapping[int, float], block: Block) -> _Progress:
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, block.matrix.T)])
     margins = {n: np.full(len(bins), prior) for n, prior in priors.items()}

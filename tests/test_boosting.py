@@ -112,6 +112,15 @@ def test_limits_hold_on_all_rows_and_company_changes_no_model(train, examples):
     np.testing.assert_array_equal(deep.fit(train, 1).ensemble.value, many.value)
 
 
+def test_the_bin_edges_are_the_quantiles_of_all_rows(train, examples):
+    recipe = EVERY_ROW.with_values({"rounds": 1}).recipe(train.class_ratio, 1)
+    _, edges = boosting.boost(train, [recipe])
+    levels = np.arange(1, boosting.MAX_BINS) / boosting.MAX_BINS
+    quantiles = np.quantile(examples[0][:, :4], levels, axis=0, method="lower")
+    np.testing.assert_array_equal(edges[:4, :-1], quantiles.T)
+    assert edges[4, :3].tolist() == [0, 1, np.inf]
+
+
 def test_two_rows_are_enough(spark):
     rows = columns_frame(spark, features=[[0.0], [1.0]], is_denied=[0, 1])
     scored = EVERY_ROW.fit(TrainingSet.of(rows), seed=1).score(rows)
