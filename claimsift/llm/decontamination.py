@@ -11,6 +11,7 @@ the shingles themselves. All of it runs in built-in functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,10 +46,11 @@ def find_leaks(
     """One row per ``doc_id`` and leaked ``item_id``, with the exact ``containment``.
 
     Words are runs of letters and digits in lower case, so neither case nor punctuation hides a
-    leak. Whole texts are searched. A text that is null or shorter than one shingle, on either side,
-    matches nothing. Rows equal in id and text count once; a null id is an id like any other, and
-    different texts under one id are judged apart. A containment at the threshold is a leak. Columns
-    other than the ids and ``text`` are ignored.
+    leak. Whole texts are searched. An item shorter than a shingle is one shingle of its own width.
+    A text that is null or has no words, on either side, matches nothing. Rows equal in id and text
+    count once; a null id is an id like any other, and different texts under one id are judged
+    apart. A containment at the threshold is a leak. Columns other than the ids and ``text`` are
+    ignored.
     """
     return _leaks(docs, benchmark, settings).select(
         F.col("doc.id").alias("doc_id"),
@@ -91,14 +93,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     questions = benchmark.select(_identity("item_id").alias("item"), "text")
     size = F.count("*").over(Window.partitionBy("item"))
     items = stored(_shingles(questions, "item", width).distinct().withColumn("size", size))
+    lengths = items.select(F.size(F.split("shingle", " "))).distinct().collect()
+    widths = sorted(length for (length,) in lengths) or [width]
 
-    hits = _shingles(texts, "doc", width).join(lookup(signatures(items, settings)), "hash")
+    def shingles_of(some: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (_shingles(some, "doc", own) for own in widths))
+
+    hits = shingles_of(texts).join(lookup(signatures(items, settings)), "hash")
     votes = hits.groupBy("doc", "item", "needed").agg(F.count_distinct("hash").alias("votes"))
     candidates = stored(votes.where(F.col("votes") >= F.col("needed")).select("doc", "item"))
 
     suspects = texts.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
     known = lookup(items.select("hash").distinct())
-    present = _shingles(suspects, "doc", width).join(known, "hash", "left_semi")
+    present = shingles_of(suspects).join(known, "hash", "left_semi")
     sought = candidates.join(broadcast_if_small(items), "item")
     keys = ["doc", "shingle"]
     found = sought.join(never_broadcast(present.select(*keys).distinct()), keys, "left_semi")
@@ -111,11 +118,14 @@ def _identity(id_column: str) -> Column:
 
 
 def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """One row per run of ``width`` words: its text as ``shingle``, and its ``hash``."""
+    """One row per run of ``width`` words: its text as ``shingle``, and its ``hash``.
+
+    Fewer words make one run. The nulls that pad it change neither its text nor its hash.
+    """
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
     # Generating the one array keeps the optimizer from repeating the split for every use of it.
     split = texts.select(key, F.explode(F.array(words)).alias("words"))
-    count = F.greatest(F.size("words") - width + 1, F.lit(0))
+    count = F.greatest(F.size("words") - width + 1, F.least(F.size("words"), F.lit(1)))
     names = [f"word_{n}" for n in range(width)]
     shifted = [F.slice("words", n + 1, count).alias(name) for n, name in enumerate(names)]
     return split.select(key, F.inline(F.arrays_zip(*shifted))).select(

@@ -9,21 +9,32 @@ def _fold_ascii(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-def _letter_shingles(table: str, key: str) -> str:
+def _letter_words(table: str, key: str) -> str:
+    return f"""(SELECT {key}, {_words("lower(text)", r"[\pL\pN]+")} AS w FROM {table})"""
+
+
+def _letter_shingles(words: str, key: str) -> str:
     return f"""
     SELECT DISTINCT {key},
-        unnest([array_to_string(w[i : i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS shingle
-    FROM (SELECT {key}, {_words("lower(text)", r"[\pL\pN]+")} AS w FROM {table})"""
+        unnest([array_to_string(w[i : i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)])
+            AS shingle
+    FROM {words}"""
 
 
 BENCHMARK_LEAKS = f"""
-WITH items AS (
+WITH item_words AS (
+    SELECT *, least(len(w), 5) AS width
+    FROM {_letter_words("benchmark", "item_id")}
+    WHERE len(w) > 0
+), doc_words AS (
+    FROM {_letter_words("documents", "doc_id")}, (SELECT DISTINCT width FROM item_words)
+), items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS item_shingles
-    FROM ({_letter_shingles("benchmark", "item_id")})
+    FROM ({_letter_shingles("item_words", "item_id")})
 )
 SELECT doc_id, item_id, item_shingles, count(*) AS shared_shingles,
     count(*) / item_shingles AS containment
-FROM ({_letter_shingles("documents", "doc_id")}) JOIN items USING (shingle)
+FROM ({_letter_shingles("doc_words", "doc_id")}) JOIN items USING (shingle)
 GROUP BY doc_id, item_id, item_shingles
 HAVING 100 * count(*) >= 75 * item_shingles
 """

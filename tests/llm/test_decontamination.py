@@ -3,9 +3,11 @@
 import re
 from random import Random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from claimsift.llm import frames, jobs
+from claimsift.llm import frames, jobs, jobs_sql
 from claimsift.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from claimsift.sources import scratch
 from tests.llm.corpus import (
@@ -24,14 +26,15 @@ ITEM_COLUMNS = "item_id long, text string"
 
 
 def all_leaks(texts: dict, items: dict) -> set[tuple]:
-    def shingles(table: dict) -> dict:
-        words = {n: re.findall(r"[^\W_]+", (text or "").lower()) for n, text in table.items()}
-        return {n: set(runs_of(own, 5)) for n, own in words.items()}
+    def shingles(text: str | None, width: int) -> set[tuple]:
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        return set(runs_of(words, min(width, len(words)))) if words else set()
 
-    item_sets = shingles(items)
+    item_sets = {n: shingles(text, 5) for n, text in items.items()}
     return {
         (doc_id, item_id, len(item), len(item & doc))
-        for doc_id, doc in shingles(texts).items()
+        for doc_id, text in texts.items()
+        for doc in [set().union(*(shingles(text, width) for width in range(1, 6)))]
         for item_id, item in item_sets.items()
         if item and 4 * len(item & doc) >= 3 * len(item)
     }
@@ -61,8 +64,9 @@ def test_no_leak_is_missed_at_any_size_or_near_the_threshold(
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     item = prose("item", 14, "abcdefé")
     disguised = item.upper().replace(" ", ",\n")
-    clean = [(1, None), (2, ""), (None, "clean"), (5, "clean"), (5, "clean"), (6, "a b")]
+    clean = [(1, None), (2, ""), (None, "clean"), (5, "clean"), (5, "clean"), (7, "b a")]
     leaking = [(3, f"{prose(0, 150_000)} ({disguised})"), (None, item), (5, item), (5, item)]
+    leaking += [(6, "a b")]
     docs = with_clashes(
         documents(spark, clean + leaking), "leaked", "doc", "item_id", "hash", "size"
     )
@@ -70,10 +74,26 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     benchmark = with_clashes(frame(spark, items, ITEM_COLUMNS), "doc_id", "item")
 
     found = find_leaks(docs, benchmark).orderBy("doc_id").collect()
-    assert found == [(doc_id, None, 10, 10, 1.0) for doc_id in (None, 3, 5)]
+    assert found == [(doc_id, None, 10, 10, 1.0) for doc_id in (None, 3, 5)] + [(6, 3, 1, 1, 1.0)]
     assert drop_contaminated(docs, benchmark).collect() == docs.take(len(clean))
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = {size: prose(("short", size), size) for size in range(1, 7)}
+    texts = {n: f"{prose(n, 20)} {item}, {prose(-n, 20)}" for n, item in items.items()}
+    texts |= {10 + n: item for n, item in items.items()}
+    texts |= {20 + n: edited(item, n - 1) for n, item in items.items()}
+    expected = sorted(all_leaks(texts, items))
+    assert [row[:2] for row in expected] == [(base + n, n) for base in (0, 10) for n in items]
+
+    found = find_leaks(documents(spark, texts.items()), frame(spark, items.items(), ITEM_COLUMNS))
+    assert sorted(row[:4] for row in found.collect()) == expected
+    with duckdb.connect() as sql:
+        sql.register("documents", pa.table({"doc_id": [*texts], "text": [*texts.values()]}))
+        sql.register("benchmark", pa.table({"item_id": [*items], "text": [*items.values()]}))
+        assert sorted(row[:4] for row in sql.sql(jobs_sql.BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(0, 9))]), frame(
         spark, [(1, prose(0, 9))], ITEM_COLUMNS
