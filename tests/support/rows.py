@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimsift.schema import HISTORY_SCHEMA
+
 CLEAN_CLAIM = {
     "payer_id": "P1",
     "payer_type": "Employer Group",
@@ -71,3 +73,20 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+
+
+def varied_history(spark: SparkSession) -> DataFrame:
+    """Claims made up for the tests, with nulls, copies and twins that differ only in their year."""
+    claims = [
+        claim(
+            f"H{n}",
+            payer_id=f"P{n % 3}" if n % 17 else None,
+            total_billed=100.0 + 7 * n if n % 19 else None,
+            service_month="2024-03",
+            is_denied=int(n % 5 == 0),
+            split={0: "validation", 1: "test"}.get(n % 7, "train"),
+        )
+        for n in range(140)
+    ]
+    twins = [c | {"claim_id": f"T{n}", "service_month": "2023-03"} for n, c in enumerate(claims)]
+    return frame(spark, claims + claims[:20] + twins[:30], HISTORY_SCHEMA)

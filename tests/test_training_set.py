@@ -1,7 +1,11 @@
 """How training rows are dealt to the learners."""
 
+import pytest
+
+from claimsift.operators.feature_matrix import FeatureModel
 from claimsift.operators.training_set import MIN_PARTITIONS, TrainingSet
-from tests.support.rows import columns_frame
+from claimsift.sources import scratch
+from tests.support.rows import columns_frame, varied_history
 
 
 def test_a_forest_gets_the_partitions_of_a_small_training_set(spark):
@@ -12,3 +16,13 @@ def test_a_forest_gets_the_partitions_of_a_small_training_set(spark):
         for rows in (train.rows, train.balanced())
     )
     assert len(weighted) == MIN_PARTITIONS and weighted == dealt
+
+
+@pytest.mark.parametrize("broadcast_bytes", [scratch.MAX_BROADCAST_BYTES, 0])
+def test_claims_are_dealt_exactly_as_their_features_are(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    claims = varied_history(spark)
+    features = FeatureModel.fit(claims)
+    from_claims = TrainingSet.of(claims, features).rows
+    from_features = TrainingSet.of(features.examples(claims, ["is_denied"])).rows
+    assert from_claims.rdd.glom().collect() == from_features.rdd.glom().collect()
