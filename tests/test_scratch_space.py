@@ -31,3 +31,8 @@ def stored_columns(spark, monkeypatch) -> list[str]:
 def test_cross_validation_stores_no_feature_vectors(spark, data_dir, stored_columns):
     training.cross_validated_recall(spark, data_dir, QUICK_LINEAR.baseline)
     assert "total_billed" in stored_columns and "features" not in stored_columns
+
+
+def test_relearning_the_features_per_fold_stores_no_vectors(spark, data_dir, stored_columns):
+    training.leak_free_cross_validation(spark, data_dir, QUICK_LINEAR.baseline)
+    assert "total_billed" in stored_columns and "features" not in stored_columns
