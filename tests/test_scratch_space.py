@@ -3,14 +3,21 @@
 import pytest
 
 from claimsift.plans import training
+from claimsift.schema import CLAIM_SCHEMA, DECISION_SCHEMA
 from tests.support.families import QUICK_LINEAR
-from tests.support.rows import varied_history
+from tests.support.rows import claim, decision, frame, varied_history
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("varied")
-    varied_history(spark).write.parquet(f"{folder}/claims_history.parquet")
+    tables = {
+        "claims_history": varied_history(spark),
+        "current_claims": frame(spark, [claim("N1")], CLAIM_SCHEMA),
+        "claim_decisions": frame(spark, [decision(1, "N1", 1, 1)], DECISION_SCHEMA),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -36,3 +43,8 @@ def test_cross_validation_stores_no_feature_vectors(spark, data_dir, stored_colu
 def test_relearning_the_features_per_fold_stores_no_vectors(spark, data_dir, stored_columns):
     training.leak_free_cross_validation(spark, data_dir, QUICK_LINEAR.baseline)
     assert "total_billed" in stored_columns and "features" not in stored_columns
+
+
+def test_retraining_stores_no_feature_vectors(spark, data_dir, stored_columns):
+    training.retrain_on_new_decisions(spark, data_dir, family=QUICK_LINEAR)
+    assert "total_billed" in stored_columns and "features" not in stored_columns
