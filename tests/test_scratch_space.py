@@ -4,6 +4,7 @@ import pytest
 
 from claimsift.plans import training
 from claimsift.schema import CLAIM_SCHEMA, DECISION_SCHEMA
+from claimsift.settings import DEFAULT_SETTINGS
 from tests.support.families import QUICK_LINEAR
 from tests.support.rows import claim, decision, frame, varied_history
 
@@ -48,3 +49,9 @@ def test_relearning_the_features_per_fold_stores_no_vectors(spark, data_dir, sto
 def test_retraining_stores_no_feature_vectors(spark, data_dir, stored_columns):
     training.retrain_on_new_decisions(spark, data_dir, family=QUICK_LINEAR)
     assert "total_billed" in stored_columns and "features" not in stored_columns
+
+
+def test_a_search_stores_no_vectors_and_each_score_once(spark, data_dir, stored_columns):
+    training.search_logistic_parameters(spark, data_dir, [QUICK_LINEAR])
+    assert "features" not in stored_columns
+    assert stored_columns.count("score") == DEFAULT_SETTINGS.folds * DEFAULT_SETTINGS.trials
