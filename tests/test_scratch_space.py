@@ -2,10 +2,13 @@
 
 import pytest
 
+from claimsift.operators import learners
+from claimsift.operators.experiment import Experiment
 from claimsift.plans import training
 from claimsift.schema import CLAIM_SCHEMA, DECISION_SCHEMA
 from claimsift.settings import DEFAULT_SETTINGS
-from tests.support.families import QUICK_LINEAR
+from tests.support.compare import assert_same_rows
+from tests.support.families import QUICK_FOREST, QUICK_LINEAR
 from tests.support.rows import claim, decision, frame, varied_history
 
 
@@ -55,3 +58,12 @@ def test_a_search_stores_no_vectors_and_each_score_once(spark, data_dir, stored_
     training.search_logistic_parameters(spark, data_dir, [QUICK_LINEAR])
     assert "features" not in stored_columns
     assert stored_columns.count("score") == DEFAULT_SETTINGS.folds * DEFAULT_SETTINGS.trials
+
+
+def test_a_large_forest_keeps_no_node_per_row_and_scores_the_same(spark, monkeypatch):
+    experiment = Experiment.prepare(varied_history(spark))
+    [small] = experiment.fit_baselines([QUICK_FOREST])
+    monkeypatch.setattr(learners, "_NODE_IDS_PER_CORE", 1)
+    [large] = experiment.fit_baselines([QUICK_FOREST])
+    assert [m.classifier.model.getCacheNodeIds() for m in (small, large)] == [True, False]
+    assert_same_rows(experiment.score([large], "test"), experiment.score([small], "test"))
