@@ -8,7 +8,7 @@ from claimsift.plans import training
 from claimsift.schema import CLAIM_SCHEMA, DECISION_SCHEMA
 from claimsift.settings import DEFAULT_SETTINGS
 from tests.support.compare import assert_same_rows
-from tests.support.families import QUICK_FOREST, QUICK_LINEAR
+from tests.support.families import QUICK_FAMILIES, QUICK_FOREST, QUICK_LINEAR
 from tests.support.rows import claim, decision, frame, varied_history
 
 
@@ -67,3 +67,8 @@ def test_a_large_forest_keeps_no_node_per_row_and_scores_the_same(spark, monkeyp
     [large] = experiment.fit_baselines([QUICK_FOREST])
     assert [m.classifier.model.getCacheNodeIds() for m in (small, large)] == [True, False]
     assert_same_rows(experiment.score([large], "test"), experiment.score([small], "test"))
+
+
+def test_no_baseline_stores_feature_vectors(spark, data_dir, stored_columns):
+    training.train_baseline_models(spark, data_dir, families=QUICK_FAMILIES)
+    assert "total_billed" in stored_columns and "features" not in stored_columns
