@@ -1,9 +1,12 @@
 """The boosting learner against exhaustive search and plain sequential boosting."""
 
+import weakref
+
 import numpy as np
 import pytest
 
 from claimsift.operators import boosting, tree_shapes
+from claimsift.operators.cross_validation import Fold
 from claimsift.operators.learners import BoostSetting, fit_all
 from claimsift.operators.training_set import TrainingSet
 from claimsift.operators.tree_shapes import Shape, TreeLimits, search_shape, settle_tree
@@ -125,3 +128,33 @@ def test_two_rows_are_enough(spark):
     rows = columns_frame(spark, features=[[0.0], [1.0]], is_denied=[0, 1])
     scored = EVERY_ROW.fit(TrainingSet.of(rows), seed=1).score(rows)
     assert [row.score for row in scored.collect()] == pytest.approx([2 / 3] * 2, abs=0.05)
+
+
+def test_a_fold_gets_the_scores_of_whole_models_without_holding_them(spark, train, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STEP", 2)
+    monkeypatch.setattr(boosting, "STEPS_PER_CHECKPOINT", 2)
+    settings = [EVERY_ROW.with_values({"rounds": rounds}) for rounds in (11, 3)]
+    held_out = columns_frame(
+        spark,
+        claim_id=[f"C{n}" for n in range(50)],
+        is_denied=[0, 1] * 25,
+        features=np.random.default_rng(2).normal(size=(50, 5)).tolist(),
+    )
+    expected = {
+        (place, row.claim_id, row.is_denied, row.score)
+        for place, model in enumerate(fit_all(settings, train, 1))
+        for row in model.score(held_out).collect()
+    }
+    made, held = [], []
+
+    def watched(*arguments):
+        tree = settle_tree(*arguments)
+        made.append(weakref.ref(tree.value))
+        held.append(sum(value() is not None for value in made))
+        return tree
+
+    monkeypatch.setattr(boosting, "settle_tree", watched)
+    scores = Fold(0, train, held_out).score(settings, 1)
+    actual = scores.select("candidate", "claim_id", "is_denied", "score").collect()
+    assert sorted(actual) == sorted(expected)
+    assert len(made) == 14 and max(held) <= 2 * len(settings) * boosting.ROUNDS_PER_STEP
