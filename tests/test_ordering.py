@@ -65,3 +65,14 @@ def test_ranks_with_the_largest_number_of_slices(spark, monkeypatch):
     monkeypatch.setattr(ordering, "KEYS_PER_SLICE", 1)
     ranked = ordering.with_rank(spark.range(1, 2 * ordering.MAX_SLICES), [F.col("id")], "place")
     assert ranked.where("place = id").count() == 2 * ordering.MAX_SLICES - 1
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_more_rows_are_ranked_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(ordering, "KEYS_PER_SLICE", 20)
+    monkeypatch.setattr(ordering, "KEYS_PER_TASK", 250)
+    rows = spark.range(size).selectExpr("id", "id % 2 AS team")
+    ranked = ordering.with_rank(rows, [F.col("id")], "place", ["team"])
+    placed = ranked.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (placed.place == placed.id // 2 + 1).all()
+    assert placed.task.value_counts().max() < 1_000
