@@ -84,6 +84,20 @@ def test_the_histogram_search_finds_the_splits_of_an_exhaustive_one(
     assert len(groups) >= 6
 
 
+def test_branches_that_the_leaf_limit_rules_out_are_not_searched(monkeypatch):
+    def watched(sums, limits):
+        searched.append(sums.shape[1])
+        return best_cuts(sums, limits)
+
+    searched, best_cuts, random = [], tree_shapes._best_cuts, np.random.default_rng(2)
+    monkeypatch.setattr(tree_shapes, "_best_cuts", watched)
+    bins = random.integers(0, 4, (5000, 8)).astype(np.uint8)
+    amounts = np.array([random.normal(size=5000), *np.ones((3, 5000))])
+    shape = search_shape(bins, np.arange(8), amounts, LIMITS._replace(max_depth=12, max_leaves=5))
+    assert len(np.unique(shape.leaves_of(bins))) == 5
+    assert max(searched) <= 2 * 4
+
+
 def test_leaves_that_are_too_small_on_all_rows_are_removed():
     shape = Shape.of({1: (0, 0), 3: (1, 4), 7: (2, 9)})
     sums = np.zeros((4, 7))
