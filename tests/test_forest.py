@@ -47,6 +47,22 @@ def test_without_random_draws_a_tree_is_that_of_spark_ml(train, monkeypatch):
     assert_same_rows(scores, ForestClassifier(expected).score(examples))
 
 
+def test_a_large_forest_caches_nothing_per_row_and_tree(spark, train, monkeypatch):
+    def cached() -> dict[int, int]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {own.id(): own.memSize() + own.diskSize() for own in stored}
+
+    def watched(*arguments):
+        sizes.append(sum(size for number, size in cached().items() if number not in earlier))
+        return passes(*arguments)
+
+    sizes, earlier, passes = [], cached(), forest._passes
+    monkeypatch.setattr(forest, "_passes", watched)
+    fitted = ForestSetting(tree_count=200, max_depth=2).fit(train, 42)
+    assert len(fitted.ensemble.roots) == 200
+    assert 0 < max(sizes) <= 8 * train.size
+
+
 def test_each_tree_has_its_own_bootstrap_of_all_rows(train):
     trees = ForestSetting(tree_count=40, max_depth=1, feature_rule="0.2").fit(train, 42).ensemble
     assert len(set(trees.cover[trees.roots])) == 40
